@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakefeeds.operators import market as M
 from lakefeeds.operators import schedule as C
+from lakefeeds.plans import market as jobs
+from lakefeeds.session import new_run_dir
 from lakefeeds.sources import tables
 
 # First and last scheduled run date of the market loads.
@@ -68,3 +70,46 @@ def fan_out_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.bar_gaps(tables.symbols(spark, tables_dir), tables.bar_feed(spark, tables_dir),
                       tables.market_holidays(spark, tables_dir), RUN_START, RUN_END)
+
+
+# --- jobs writing bar files ---------------------------------------------------------
+
+DAILY_OUTPUT = ["ticker", "run_date", "bar_time", "open", "high", "low", "close", "volume",
+                "dividends", "stock_splits"]
+
+
+def job_stocks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stock load into a fresh lake; returns the bar files read back."""
+    out = jobs.daily_bar_load(spark, tables.bar_feed(spark, tables_dir),
+                              tables.symbols(spark, tables_dir), "stock",
+                              new_run_dir(spark, "market"))
+    return out.select(*DAILY_OUTPUT)
+
+
+def job_crypto_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily coin load into a fresh lake; returns the bar files read back."""
+    out = jobs.daily_bar_load(spark, tables.bar_feed(spark, tables_dir),
+                              tables.symbols(spark, tables_dir), "crypto",
+                              new_run_dir(spark, "market"))
+    return out.select(*DAILY_OUTPUT)
+
+
+def job_bars_range_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One file per symbol for a local-date range; returns the files read back."""
+    return jobs.export_bar_range(spark, tables.bar_feed(spark, tables_dir), EXPORT_START,
+                                 EXPORT_END, new_run_dir(spark, "export"))
+
+
+def job_ticks_to_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ticks to hourly bar files per ticker and local date; files read back."""
+    out = jobs.ticks_to_bar_files(spark, tables.price_ticks(spark, tables_dir),
+                                  tables.symbols(spark, tables_dir), new_run_dir(spark, "bars"))
+    return out.select("ticker", "bar_date", "bar_time", "open", "high", "low", "close",
+                      "volume", "dividends", "stock_splits")
+
+
+def sink_bars_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest-fetch bars written one CSV per ticker and run date, read back."""
+    out = jobs.write_daily_bar_files(spark, tables.bar_feed(spark, tables_dir),
+                                     new_run_dir(spark, "bars"))
+    return out.select(*DAILY_OUTPUT)

@@ -13,7 +13,10 @@ from lakefeeds.functions.timecols import created_date, utc_date, weekday_name
 from lakefeeds.operators import social as S
 from lakefeeds.sources import tables
 from lakefeeds.sources.requests import search_requests as build_search_requests
-from lakefeeds.sinks.lake import page_json_lines, decode_page_lines
+from lakefeeds.plans import social as jobs
+from lakefeeds.session import new_run_dir
+from lakefeeds.sinks import lake
+from lakefeeds.sinks.lake import decode_page_lines, page_json_lines
 
 # Keywords of the search whose daily engagement is reported.
 KEYWORD_QUERY = "data science"
@@ -126,3 +129,123 @@ def lookback_window(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.unix_date(F.date_sub(utc_date("fetched_at"), 1)).cast("long")) * 86400)
     return pages.select("page_id", start.alias("window_start"),
                         F.col("fetched_at").alias("window_end"))
+
+
+# --- lake round trips -----------------------------------------------------------
+# These run the lake's writers into a fresh folder under the session's shared
+# folder and return what reading the lake gives back.
+
+# Process date of the standalone gold job, and the snapshots of the snapshot sink.
+GOLD_PROCESS_DATE = "2024-03-31"
+SNAPSHOT_DATES = ("2024-02-01", "2024-03-31")
+# The silver rerun: one process date rewritten, one partition emptied.
+RERUN_DATE = "2024-02-01"
+EMPTIED_DATE = "2024-01-05"
+
+
+def sink_bronze_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the kept pages as JSON Lines and describe each page read back."""
+    root = new_run_dir(spark, "bronze")
+    jobs.land(tables.search_pages(spark, tables_dir), root)
+    back = lake.read_bronze(spark, root)
+    texts = F.aggregate("data", F.lit(0).cast("long"),
+                        lambda acc, p: acc + F.coalesce(F.length(p["text"]), F.lit(0)).cast("long"))
+    return back.select("query", "extract_date", "page_no",
+                       F.size("data").alias("n_posts"), F.size("includes.users").alias("n_users"),
+                       texts.alias("text_chars"),
+                       F.col("meta.next_token").alias("next_token"),
+                       F.col("meta.result_count").alias("result_count"))
+
+
+def scan_bronze_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, posts and users per bronze partition, read with the declared schema."""
+    root = new_run_dir(spark, "bronze")
+    jobs.land(tables.search_pages(spark, tables_dir), root)
+    back = lake.read_bronze(spark, root)
+    return (back.groupBy("query", "extract_date")
+            .agg(F.count(F.lit(1)).alias("pages"),
+                 F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("long").alias("posts"),
+                 F.sum(F.coalesce(F.size("includes.users"), F.lit(0))).cast("long").alias("users")))
+
+
+def _silver_lake(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    dirs = jobs.lake_dirs(new_run_dir(spark, "lake"))
+    jobs.land(tables.search_pages(spark, tables_dir), dirs["bronze"])
+    jobs.bronze_to_silver(spark, dirs["bronze"], dirs["silver"])
+    return dirs
+
+
+SILVER_POST_OUTPUT = ["query", "process_date", "author_id", "conversation_id", "created_at", "id",
+                      "like_count", "quote_count", "reply_count", "retweet_count", "text"]
+
+
+def job_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the kept pages, flatten bronze to silver, return the silver posts."""
+    dirs = _silver_lake(spark, tables_dir)
+    return lake.read_silver_posts(spark, dirs["silver"]).select(*SILVER_POST_OUTPUT)
+
+
+def silver_user_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver user table written beside the posts."""
+    dirs = _silver_lake(spark, tables_dir)
+    return lake.read_silver_users(spark, dirs["silver"]).select(
+        "query", "process_date", "created_at", "id", "name", "username")
+
+
+def scan_silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver post partition read as one table, counted per partition."""
+    dirs = _silver_lake(spark, tables_dir)
+    posts = lake.read_silver_posts(spark, dirs["silver"])
+    return (posts.groupBy("query", "process_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"),
+                 F.sum(F.col("created_at").isNull().cast("long")).alias("n_null_created")))
+
+
+def sink_silver_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver posts, rewrite one process date, empty one partition, read back."""
+    pages = tables.search_pages(spark, tables_dir)
+    dirs = jobs.lake_dirs(new_run_dir(spark, "lake"))
+    posts = (S.flatten_posts(S.landed_pages(pages), keep=["query", "extract_date"])
+             .withColumnRenamed("extract_date", "process_date"))
+    lake.write_silver(posts, dirs["silver"], "tweet")
+    rerun = posts.where(F.col("process_date") == F.to_date(F.lit(RERUN_DATE)))
+    lake.write_silver(rerun, dirs["silver"], "tweet")
+    first_query = pages.agg(F.min("query")).first()[0]
+    if first_query is not None:
+        lake.clear_silver_partition(spark, dirs["silver"], "tweet", first_query, EMPTIED_DATE)
+    back = lake.read_silver_posts(spark, dirs["silver"])
+    return back.groupBy("query", "process_date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+GOLD_OUTPUT = ["query", "created_date", "n_tweets", "n_likes", "n_quote", "n_reply", "n_retweet",
+               "weekday"]
+
+
+def job_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregate all silver posts into the snapshot of one process date."""
+    dirs = _silver_lake(spark, tables_dir)
+    jobs.silver_to_gold(spark, dirs["silver"], dirs["gold"], GOLD_PROCESS_DATE)
+    return lake.read_gold(spark, dirs["gold"]).select(*GOLD_OUTPUT, "process_date")
+
+
+def sink_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write two snapshots into their own folders, read all gold back."""
+    dirs = _silver_lake(spark, tables_dir)
+    for p in SNAPSHOT_DATES:
+        jobs.silver_to_gold(spark, dirs["silver"], dirs["gold"], p, upto=p)
+    return lake.read_gold(spark, dirs["gold"]).select("process_date", *GOLD_OUTPUT)
+
+
+def job_social_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily workflow for every extract date; return all gold snapshots."""
+    root = new_run_dir(spark, "lake")
+    jobs.backfill(spark, tables.search_pages(spark, tables_dir), root)
+    return lake.read_gold(spark, jobs.lake_dirs(root)["gold"]).select("process_date", *GOLD_OUTPUT)
+
+
+def latest_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query, the rows of its newest gold snapshot only."""
+    root = new_run_dir(spark, "lake")
+    jobs.backfill(spark, tables.search_pages(spark, tables_dir), root)
+    gold = lake.read_gold(spark, jobs.lake_dirs(root)["gold"])
+    return lake.latest_snapshot(gold).select("query", "process_date", *GOLD_OUTPUT[1:])

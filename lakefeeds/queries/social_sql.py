@@ -167,3 +167,110 @@ SELECT query, extract_date,
          || '&end_time=' || strftime(extract_date + INTERVAL 1 DAY, '%Y-%m-%dT%H:%M:%S') || '.00Z' AS url
 FROM (SELECT DISTINCT query, extract_date FROM search_pages)
 """
+
+# Kept pages only, for the lake round trips.
+_LANDED_PAGES = """
+WITH req AS (
+  SELECT query, extract_date, request_id, max(fetched_at) AS t
+  FROM search_pages GROUP BY query, extract_date, request_id
+), win AS (
+  SELECT request_id FROM req
+  QUALIFY row_number() OVER (PARTITION BY query, extract_date ORDER BY t DESC, request_id DESC) = 1
+), landed AS (
+  SELECT * FROM search_pages
+  WHERE page_no <= 100 AND request_id IN (SELECT request_id FROM win)
+)
+"""
+
+SINK_BRONZE_PAGES_SQL = _LANDED_PAGES + """
+SELECT query, extract_date, page_no, CAST(len(data) AS INTEGER) AS n_posts,
+       CAST(len(includes.users) AS INTEGER) AS n_users,
+       CASE WHEN data IS NULL THEN NULL
+            ELSE CAST(coalesce(list_sum(list_transform(data, lambda x: coalesce(length(x.text), 0))), 0)
+                      AS BIGINT) END AS text_chars,
+       meta.next_token AS next_token, meta.result_count AS result_count
+FROM landed
+"""
+
+SCAN_BRONZE_PAGES_SQL = _LANDED_PAGES + """
+SELECT query, extract_date, count(*) AS pages,
+       CAST(sum(coalesce(len(data), 0)) AS BIGINT) AS posts,
+       CAST(sum(coalesce(len(includes.users), 0)) AS BIGINT) AS users
+FROM landed GROUP BY query, extract_date
+"""
+
+JOB_BRONZE_TO_SILVER_SQL = _LANDED_PAGES + """
+SELECT query, extract_date AS process_date, p.author_id, p.conversation_id, p.created_at, p.id,
+       p.public_metrics.like_count AS like_count, p.public_metrics.quote_count AS quote_count,
+       p.public_metrics.reply_count AS reply_count, p.public_metrics.retweet_count AS retweet_count,
+       p.text
+FROM (SELECT query, extract_date, unnest(data) AS p FROM landed)
+"""
+
+SILVER_USER_ROWS_SQL = _LANDED_PAGES + """
+SELECT query, extract_date AS process_date, u.created_at, u.id, u.name, u.username
+FROM (SELECT query, extract_date, unnest(includes.users) AS u FROM landed)
+"""
+
+SCAN_SILVER_HISTORY_SQL = _LANDED_PAGES + """
+SELECT query, extract_date AS process_date, count(*) AS n_rows, count(DISTINCT p.id) AS n_ids,
+       CAST(sum(CASE WHEN p.created_at IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null_created
+FROM (SELECT query, extract_date, unnest(data) AS p FROM landed)
+GROUP BY query, extract_date
+"""
+
+SINK_SILVER_PARTITION_SQL = _LANDED_PAGES + """
+SELECT query, extract_date AS process_date, count(*) AS n_rows
+FROM (SELECT query, extract_date, unnest(data) AS p FROM landed)
+WHERE NOT (query = (SELECT min(query) FROM search_pages) AND extract_date = DATE '2024-01-05')
+GROUP BY query, extract_date
+"""
+
+# Gold rows per (snapshot, query, created_date) for the snapshots in table ``snaps(p)``.
+_GOLD_OF_SNAPSHOTS = LANDED_POSTS + """
+, snaps AS ({snaps})
+SELECT s.p AS process_date, f.query, f.created_date, count(DISTINCT f.author_id) AS n_tweets,
+       CAST(sum(f.like_count) AS BIGINT) AS n_likes, CAST(sum(f.quote_count) AS BIGINT) AS n_quote,
+       CAST(sum(f.reply_count) AS BIGINT) AS n_reply, CAST(sum(f.retweet_count) AS BIGINT) AS n_retweet,
+       strftime(f.created_date, '%a') AS weekday
+FROM flat f JOIN snaps s ON f.extract_date <= s.p
+GROUP BY s.p, f.query, f.created_date
+"""
+
+JOB_SILVER_TO_GOLD_SQL = LANDED_POSTS + """
+SELECT query, created_date, count(DISTINCT author_id) AS n_tweets,
+       CAST(sum(like_count) AS BIGINT) AS n_likes, CAST(sum(quote_count) AS BIGINT) AS n_quote,
+       CAST(sum(reply_count) AS BIGINT) AS n_reply, CAST(sum(retweet_count) AS BIGINT) AS n_retweet,
+       strftime(created_date, '%a') AS weekday, DATE '2024-03-31' AS process_date
+FROM flat GROUP BY query, created_date
+"""
+
+SINK_GOLD_SNAPSHOT_SQL = _GOLD_OF_SNAPSHOTS.format(
+    snaps="SELECT DATE '2024-02-01' AS p UNION ALL SELECT DATE '2024-03-31'")
+
+JOB_SOCIAL_DAILY_SQL = _GOLD_OF_SNAPSHOTS.format(
+    snaps="SELECT DISTINCT extract_date AS p FROM search_pages")
+
+LATEST_GOLD_SNAPSHOT_SQL = LANDED_POSTS + """
+SELECT query, (SELECT max(extract_date) FROM search_pages) AS process_date, created_date,
+       count(DISTINCT author_id) AS n_tweets,
+       CAST(sum(like_count) AS BIGINT) AS n_likes, CAST(sum(quote_count) AS BIGINT) AS n_quote,
+       CAST(sum(reply_count) AS BIGINT) AS n_reply, CAST(sum(retweet_count) AS BIGINT) AS n_retweet,
+       strftime(created_date, '%a') AS weekday
+FROM flat GROUP BY query, created_date
+"""
+
+LIMIT_PAGES_SQL = """
+WITH ends AS (
+  SELECT request_id, min(page_no) FILTER (WHERE meta IS NULL OR meta.next_token IS NULL) AS last_page
+  FROM search_pages GROUP BY request_id
+), reach AS (
+  SELECT p.request_id, p.page_no, p.page_id
+  FROM search_pages p JOIN ends e USING (request_id)
+  WHERE e.last_page IS NULL OR p.page_no <= e.last_page
+)
+SELECT request_id, page_no, page_id,
+       page_no = 100 AND EXISTS (SELECT 1 FROM reach r2 WHERE r2.request_id = reach.request_id
+                                 AND r2.page_no = 101) AS truncated
+FROM reach WHERE page_no <= 100
+"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakefeeds.operators import weather as W
+from lakefeeds.plans import weather as jobs
+from lakefeeds.session import new_run_dir
+from lakefeeds.sinks import csvfiles
 from lakefeeds.sources import tables
 from lakefeeds.sources.requests import weather_requests as build_weather_requests
 
@@ -39,3 +42,27 @@ def weather_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.timeline(tables.weather_days(spark, tables_dir), TIMELINE_START, TIMELINE_END,
                       TIMELINE_COLUMNS)
+
+
+# --- jobs writing weather tables --------------------------------------------------
+
+def job_weather_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly load: raw, temperature and condition tables per city and week."""
+    return jobs.weekly_load(tables.weather_days(spark, tables_dir), new_run_dir(spark, "weather"))
+
+
+def sink_weather_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three tables of each weekly fetch and count what reads back."""
+    root = new_run_dir(spark, "weather")
+    jobs.weekly_load(tables.weather_days(spark, tables_dir), root)
+    return jobs.written_table_counts(spark, root)
+
+
+def scan_weather_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw weekly table written as CSV and read back into typed rows."""
+    root = new_run_dir(spark, "weather")
+    weekly = W.weekly_rows(tables.weather_days(spark, tables_dir))
+    csvfiles.write_weather_table(weekly, root, "raw")
+    back = csvfiles.read_weather_table(spark, root, "raw")
+    return back.select("city", "week", "idx", "datetime", "preciptype", "conditions", "stations",
+                       "description", "uvindex", "sunrise", "sunset")

@@ -55,3 +55,16 @@ SELECT city, CAST(w AS DATE) AS week, CAST(w + INTERVAL 7 DAY AS DATE) AS end_da
 FROM (SELECT DISTINCT city FROM weather_days),
      range(DATE '2024-01-08', DATE '2024-03-26', INTERVAL 7 DAY) r(w)
 """
+
+SINK_WEATHER_TABLES_SQL = WEEKLY_ROWS + """
+SELECT city, week, t.name AS "table", count(*) AS n_rows, max(idx) AS max_idx
+FROM weekly, (SELECT 'raw' AS name UNION ALL SELECT 'temperatures' UNION ALL SELECT 'conditions') t
+GROUP BY city, week, t.name
+"""
+
+SCAN_WEATHER_CSV_SQL = WEEKLY_ROWS + """
+SELECT city, week, idx, datetime, nullif(preciptype, '') AS preciptype,
+       nullif(conditions, '') AS conditions, nullif(stations, '') AS stations,
+       nullif(description, '') AS description, uvindex, sunrise, sunset
+FROM weekly
+"""
