@@ -110,15 +110,27 @@ def bar_measures() -> list[Column]:
             F.lit(0.0).alias("stock_splits")]
 
 
+def distinct_prints(ticks: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per print (``seq``) with its ``keys`` and ``values``.
+
+    Rows sharing a ``seq`` are copies, so any copy's values serve. Grouping on
+    the keys plus ``seq`` keeps the aggregate buffers fixed-width (a hash
+    aggregate rather than a sort), and hashing on ``seq`` spreads a hot
+    ticker evenly.
+    """
+    return ticks.groupBy(*keys, "seq").agg(*[F.first(v).alias(v) for v in values])
+
+
 def hourly_bars(ticks: DataFrame, symbols: DataFrame, asset_class: str | None = None) -> DataFrame:
     """Hourly bars per (ticker, bar_start) from trade ticks.
 
     Repeated prints (same ``seq``) count once. Columns: ticker,
     exchange_zone, bar_start and the seven bar values.
     """
+    keys = ["ticker", "exchange_zone", "bar_start"]
     t = with_bar_start(ticks_with_symbols(ticks, symbols, asset_class))
-    return (t.dropDuplicates(["seq"])
-            .groupBy("ticker", "exchange_zone", "bar_start").agg(*bar_measures()))
+    return (distinct_prints(t, keys, ["ts", "price", "size"])
+            .groupBy(*keys).agg(*bar_measures()))
 
 
 def provider_layout(bars: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def filter_trading_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock ticks of the pre-market, regular and post-market sessions, labelled."""
     ticks = M.ticks_with_symbols(tables.price_ticks(spark, tables_dir),
                                  tables.symbols(spark, tables_dir), "stock")
-    return (M.label_sessions(ticks, prepost=True).dropDuplicates(["seq"])
+    return (M.distinct_prints(M.label_sessions(ticks, prepost=True), ["ticker", "session"],
+                              ["ts", "price"])
             .select("seq", "ticker", "ts", "price", "session"))
 
 
@@ -54,8 +55,8 @@ def filter_symbol_range(spark: SparkSession, tables_dir: str) -> DataFrame:
              .where(F.col("ticker") == RANGE_TICKER))
     joined = M.ticks_with_symbols(ticks, tables.symbols(spark, tables_dir),
                                   drop_null_price=False)
-    return (M.filter_local_date_range(joined, RANGE_START, RANGE_END)
-            .dropDuplicates(["seq"])
+    return (M.distinct_prints(M.filter_local_date_range(joined, RANGE_START, RANGE_END),
+                              ["ticker", "local_date"], ["ts", "price"])
             .select("seq", "ticker", "ts", "local_date", "price"))
 
 
