@@ -69,28 +69,45 @@ def label_sessions(ticks: DataFrame, prepost: bool = True) -> DataFrame:
 
     ``prepost=False`` keeps only the regular session. Needs ``exchange_zone``.
     """
-    labelled = ticks.withColumn("session",
-                                session_of(local_minute_of_day("ts", "exchange_zone")))
+    labelled = (ticks.withColumn("_minute", local_minute_of_day("ts", "exchange_zone"))
+                .withColumn("session", session_of("_minute")).drop("_minute"))
     keep = ["pre", "regular", "post"] if prepost else ["regular"]
     return labelled.where(F.col("session").isin(keep))
 
 
-def with_bar_start(ticks: DataFrame) -> DataFrame:
-    """Adds ``bar_start`` (an instant): session bars for stocks, UTC hours otherwise.
+def with_bar_key(ticks: DataFrame) -> DataFrame:
+    """Adds ``bar_key``: the bar's start as epoch microseconds of the local
+    wall clock (stocks: session bars) or of UTC (coins: whole hours).
 
-    Stock ticks before 04:00 or from 19:00 local get a null bar and are
-    dropped. Needs ``asset_class`` and ``exchange_zone``.
+    The zone conversion runs once per tick, in its own projection (Catalyst
+    does not inline an expensive expression that is used several times).
+    Stock ticks before 04:00 or from 19:00 local get a null key. Needs
+    ``asset_class`` and ``exchange_zone``.
     """
-    wall = local_wall_micros("ts", "exchange_zone")
-    minute = local_minute_of_day("ts", "exchange_zone")
-    day_start = F.floor(wall / MICROS_PER_DAY) * MICROS_PER_DAY
-    stock_local = day_start + session_bar_start_minute(minute).cast("long") * MICROS_PER_MINUTE
-    stock_start = local_to_instant(stock_local, "exchange_zone")
+    stock = F.col("asset_class") == "stock"
+    t = ticks.withColumn("_wall", F.when(stock, local_wall_micros("ts", "exchange_zone")))
+    wall = F.col("_wall")
+    minute = (F.pmod(wall, F.lit(MICROS_PER_DAY)) / MICROS_PER_MINUTE).cast("int")
+    day_start = wall - F.pmod(wall, F.lit(MICROS_PER_DAY))
     in_hours = (minute >= PRE_OPEN) & (minute < POST_CLOSE)
-    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
-    bar = (F.when(F.col("asset_class") == "stock", F.when(in_hours, stock_start))
-           .otherwise(hour_start))
-    return ticks.withColumn("bar_start", bar).where(F.col("bar_start").isNotNull())
+    stock_key = day_start + session_bar_start_minute(minute).cast("long") * MICROS_PER_MINUTE
+    utc = F.unix_micros("ts")
+    hour_key = utc - F.pmod(utc, F.lit(BAR_MINUTES * MICROS_PER_MINUTE))
+    key = F.when(stock, F.when(in_hours, stock_key)).otherwise(hour_key)
+    return t.withColumn("bar_key", key).drop("_wall")
+
+
+def bar_start_of_key() -> Column:
+    """The instant a ``bar_key`` denotes (local wall time back through the zone)."""
+    local = F.timestamp_micros(F.col("bar_key"))
+    return F.when(F.col("asset_class") == "stock",
+                  F.to_utc_timestamp(local, F.col("exchange_zone"))).otherwise(local)
+
+
+def with_bar_start(ticks: DataFrame) -> DataFrame:
+    """Adds ``bar_start`` (an instant) per tick and drops out-of-hours stock ticks."""
+    return (with_bar_key(ticks).withColumn("bar_start", bar_start_of_key())
+            .where(F.col("bar_key").isNotNull()).drop("bar_key"))
 
 
 def bar_measures() -> list[Column]:
@@ -127,10 +144,15 @@ def hourly_bars(ticks: DataFrame, symbols: DataFrame, asset_class: str | None =
     Repeated prints (same ``seq``) count once. Columns: ticker,
     exchange_zone, bar_start and the seven bar values.
     """
-    keys = ["ticker", "exchange_zone", "bar_start"]
-    t = with_bar_start(ticks_with_symbols(ticks, symbols, asset_class))
-    return (distinct_prints(t, keys, ["ts", "price", "size"])
-            .groupBy(*keys).agg(*bar_measures()))
+    keys = ["ticker", "exchange_zone", "asset_class", "bar_key"]
+    t = with_bar_key(ticks_with_symbols(ticks, symbols, asset_class))
+    bars = (distinct_prints(t, keys, ["ts", "price", "size"])
+            .groupBy(*keys).agg(*bar_measures(), F.count("bar_key").alias("_keyed")))
+    # Out-of-hours ticks share a null key; dropping that group after the
+    # aggregate keeps the filter from being pushed under the key projection.
+    return (bars.where(F.col("_keyed") > 0)
+            .select("ticker", "exchange_zone", bar_start_of_key().alias("bar_start"),
+                    "open", "high", "low", "close", "volume", "dividends", "stock_splits"))
 
 
 def provider_layout(bars: DataFrame) -> DataFrame:

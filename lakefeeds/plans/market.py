@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from lakefeeds.operators import market as M
 from lakefeeds.operators import schedule as C
+from lakefeeds.session import materialize
 from lakefeeds.sinks import csvfiles
 
 COMPLETION_LOG = T.StructType([
@@ -23,6 +24,8 @@ COMPLETION_LOG = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+BAR_COLUMNS = ["bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
+
 DAILY_KEYS = [T.StructField("ticker", T.StringType()), T.StructField("run_date", T.DateType())]
 
 
@@ -68,43 +71,38 @@ def daily_bar_load(spark: SparkSession, fetched: DataFrame, symbols: DataFrame,
     bar, several fetches per pair possible). The newest fetch of each pair is
     kept, values pass through uncleaned, and each pair becomes one CSV under
     ``<root>/<feed>/ticker=T/run_date=D/``. Pairs recorded in the completion
-    log are skipped; written pairs are recorded. Returns the bars as read
-    back from the files.
+    log are skipped; written pairs are recorded after the files. Returns the
+    loaded bars (checkpointed, so the files and the result come from one
+    computation).
     """
     feed = "stocks" if asset_class == "stock" else "crypto"
     log_root = f"{root.rstrip('/')}/_loads"
     todo = scheduled_feed_rows(fetched, symbols, asset_class).join(
         completed_loads(spark, log_root, feed), ["ticker", "run_date"], "left_anti")
-    bars = M.latest_bar_rows(todo)
-    out = f"{root.rstrip('/')}/{feed}"
-    csvfiles.write_bar_files(bars, out, ["ticker", "run_date"])
-    written = csvfiles.read_bar_files(spark, out, DAILY_KEYS)
-    record_completions(written.select("ticker", "run_date").distinct(), log_root, feed)
-    return csvfiles.read_bar_files(spark, out, DAILY_KEYS)
+    bars = materialize(M.latest_bar_rows(todo).select("ticker", "run_date", *BAR_COLUMNS))
+    csvfiles.write_bar_files(bars, f"{root.rstrip('/')}/{feed}", ["ticker", "run_date"])
+    record_completions(bars.select("ticker", "run_date").distinct(), log_root, feed)
+    return bars
 
 
 def export_bar_range(spark: SparkSession, fetched: DataFrame, start: str, end: str,
                      root: str) -> DataFrame:
     """Export each symbol's bars with local date in ``[start, end)`` into one
     CSV per symbol under ``<root>/ticker=T/``; a new range replaces the
-    symbol's earlier file. Returns the files read back, with ``bar_start``."""
-    bars = M.bars_in_local_range(fetched, start, end)
+    symbol's earlier file. Returns the exported bars with ``bar_start``."""
+    bars = materialize(M.bars_in_local_range(fetched, start, end))
     csvfiles.write_bar_files(bars, root, ["ticker"])
-    back = csvfiles.read_bar_files(spark, root, [T.StructField("ticker", T.StringType())])
-    return M.with_bar_instant(back).select(
-        "ticker", "bar_start", "open", "high", "low", "close", "volume", "dividends",
-        "stock_splits")
+    return bars.select("ticker", "bar_start", *BAR_COLUMNS[1:])
 
 
 def ticks_to_bar_files(spark: SparkSession, ticks: DataFrame, symbols: DataFrame,
                        root: str) -> DataFrame:
     """Build hourly bars from all ticks and write them per (ticker, local
     bar date) in the provider's layout; only the written partitions are
-    replaced. Returns the files read back."""
-    bars = M.provider_layout(M.hourly_bars(ticks, symbols))
-    keys = [T.StructField("ticker", T.StringType()), T.StructField("bar_date", T.DateType())]
+    replaced. Returns the bars written."""
+    bars = materialize(M.provider_layout(M.hourly_bars(ticks, symbols)))
     csvfiles.write_bar_files(bars, root, ["ticker", "bar_date"])
-    return csvfiles.read_bar_files(spark, root, keys)
+    return bars
 
 
 def write_daily_bar_files(spark: SparkSession, fetched: DataFrame, root: str) -> DataFrame:

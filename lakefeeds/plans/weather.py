@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeeds.operators import weather as W
+from lakefeeds.session import materialize
 from lakefeeds.sinks import csvfiles
 
 
@@ -14,17 +14,14 @@ def weekly_load(days: DataFrame, root: str) -> DataFrame:
     """Write the raw, temperature and condition tables of every (city, week)
     under ``<root>/<table>/city=C/week=W/``, index column first.
 
-    The weekly rows are computed once and kept (memory, spilling to disk)
-    for the three writes; a rerun replaces only the weeks it writes.
-    Returns the raw weekly rows.
+    The weekly rows are computed once into the shared checkpoint folder and
+    all three writes read them from there; a rerun replaces only the weeks it
+    writes. Returns the raw weekly rows.
     """
-    weekly = W.weekly_rows(days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for table in csvfiles.WEATHER_TABLES:
-            csvfiles.write_weather_table(weekly, root, table)
-    finally:
-        weekly.unpersist()
-    return W.weekly_rows(days)
+    weekly = materialize(W.weekly_rows(days))
+    for table in csvfiles.WEATHER_TABLES:
+        csvfiles.write_weather_table(weekly, root, table)
+    return weekly
 
 
 def written_table_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library benefits from. AQE re-plans joins
 # from measured sizes (a small side is broadcast only once its real size is
@@ -49,6 +49,29 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks to spread a partitioned file write over.
+
+    An explicit count keeps adaptive execution from coalescing a write of
+    many small folders into a few tasks: the cost of such a write is per
+    file, not per byte.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later actions (several writes, returning the result) read the checkpoint
+    instead of recomputing, and survive the loss of the executors that
+    computed it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from lakefeeds import schemas
 from lakefeeds.functions.timecols import parse_bar_time
+from lakefeeds.session import write_parallelism
 
 # Lake column -> provider CSV header, in file order.
 BAR_HEADER_OF = dict(zip(["bar_time", *schemas.BAR_VALUES], schemas.BAR_CSV_HEADER))
@@ -22,7 +23,7 @@ CSV_WRITE_OPTIONS = {"header": "true", "emptyValue": ""}
 
 
 def _partitioned_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:
-    (df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    (df.repartition(write_parallelism(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
      .drop(*[c for c in order if isinstance(c, str) and c.startswith("_")])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy(*keys).csv(root))

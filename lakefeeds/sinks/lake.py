@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakefeeds import schemas
+from lakefeeds.session import write_parallelism
 
 # A landed page: the provider's body plus the envelope that says which
 # request and page it was. query and extract_date come from the folders.
@@ -50,7 +51,7 @@ def write_partitions(df: DataFrame, root: str, partition_cols: list[str],
     Rows are clustered by the partition keys first, so each partition folder
     gets files from few tasks rather than one file per task.
     """
-    (df.repartition(*partition_cols)
+    (df.repartition(write_parallelism(df.sparkSession), *partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(*partition_cols).format(fmt).save(root))
 
@@ -145,7 +146,7 @@ def write_gold_snapshot(gold: DataFrame, root: str, process_date) -> None:
 def write_gold_snapshots(gold: DataFrame, root: str) -> None:
     """Write many snapshots at once (column ``process_date``), one file each."""
     (gold.select(*[f.name for f in GOLD_ROW.fields], "process_date")
-     .repartition("process_date")
+     .repartition(write_parallelism(gold.sparkSession), "process_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("process_date").json(root))
 
