@@ -28,13 +28,6 @@ def _date(value) -> Column:
     return value if isinstance(value, Column) else F.to_date(F.lit(str(value)))
 
 
-def next_run(ds, weekdays) -> Column:
-    """The first date after ``ds`` whose weekday is in ``weekdays``."""
-    days = F.array(*[F.lit(d) for d in weekdays])
-    candidates = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda k: F.date_add(ds, k))
-    return F.array_min(F.filter(candidates, lambda d: F.array_contains(days, F.dayofweek(d))))
-
-
 def run_dates(start, end, weekdays) -> Column:
     """Array of the dates in ``[start, end]`` whose weekday is in ``weekdays``."""
     days = F.array(*[F.lit(d) for d in weekdays])
@@ -131,7 +124,7 @@ def bar_gaps(symbols: DataFrame, bars: DataFrame, holidays: DataFrame, start, en
                    .join(closed, ["exchange_zone", "data_day"], "left_anti"))
     coins = requests.where(F.col("asset_class") != "stock")
     expected = stocks_open.unionByName(coins).select("ticker", "run_date", "data_day")
-    present = bars.select("ticker", "run_date")
+    present = bars.select("ticker", "run_date").distinct()
     return expected.join(present, ["ticker", "run_date"], "left_anti")
 
 

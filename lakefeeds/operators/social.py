@@ -155,18 +155,17 @@ def with_created_date(posts: DataFrame, created_col: str = "created_at") -> Data
 def expand_authors(pages: DataFrame) -> DataFrame:
     """Per page, the included user record of each distinct author of its posts.
 
-    When a page lists an id more than once the first element wins. Both sides
-    are keyed by (page_id, id) and stay small per page, so the join needs no
-    broadcast of data that grows with the feed.
+    When a page lists an id more than once the first element wins. Posts and
+    users of a page sit in the same row, so the match runs inside each row
+    with array functions: no shuffle and no join, however many pages.
     """
-    authors = (explode_posts(pages).select("page_id", F.col("post.author_id").alias("id"))
-               .where(F.col("id").isNotNull()).distinct())
-    first_user = F.min(F.struct(F.col("pos"), F.col("name"), F.col("username"),
-                                F.col("created_at")))
-    users = (flatten_users(pages).where(F.col("id").isNotNull())
-             .groupBy("page_id", "id").agg(first_user.alias("u"))
-             .select("page_id", "id", "u.name", "u.username", "u.created_at"))
-    return users.join(authors, ["page_id", "id"], "left_semi")
+    authors = F.array_distinct(F.filter(F.col("data.author_id"), lambda a: a.isNotNull()))
+    users = F.coalesce(F.col("includes.users"), F.array())
+    ids = F.array_distinct(F.filter(users.getField("id"),
+                                    lambda i: F.array_contains(authors, i)))
+    matched = F.transform(ids, lambda i: F.filter(users, lambda u: u["id"] == i)[0])
+    return (pages.select("page_id", F.explode(matched).alias("u"))
+            .select("page_id", "u.id", "u.name", "u.username", "u.created_at"))
 
 
 # --- aggregations -----------------------------------------------------------

@@ -26,12 +26,15 @@ def weekly_rows(days: DataFrame) -> DataFrame:
     window, repeats once, with ``idx``: the 0-based position in date order.
 
     The newest fetch is chosen on a one-row-per-week aggregate and applied
-    with a semi join; the index window then sees at most eight rows per
-    (city, week). Columns: city, week, idx, the 33 provider columns.
+    with a semi join. The kept rows are then clustered once by (city, week):
+    the deduplication and the index window both reuse that partitioning, and
+    the window sees at most eight rows per (city, week).
+    Columns: city, week, idx, the 33 provider columns.
     """
     chosen = latest_fetch_ids(days, ["city", "week"], "fetch_id", "fetched_at").drop("fetches")
     kept = (days.where(in_fetch_window())
             .join(chosen, ["city", "week", "fetch_id"], "left_semi")
+            .repartition("city", "week")
             .dropDuplicates(["city", "week", "fetch_id", "datetime"]))
     idx = F.row_number().over(Window.partitionBy("city", "week").orderBy("datetime")) - 1
     return kept.select("city", "week", idx.cast("int").alias("idx"), *WEATHER_COLUMNS)

@@ -45,14 +45,17 @@ GOLD_READ = T.StructType([*GOLD_ROW.fields, T.StructField("process_date", T.Date
 
 
 def write_partitions(df: DataFrame, root: str, partition_cols: list[str],
-                     fmt: str = "json", **options) -> None:
+                     fmt: str = "json", cluster: bool = False, **options) -> None:
     """Replace the partitions of ``root`` that ``df`` holds rows for.
 
-    Rows are clustered by the partition keys first, so each partition folder
-    gets files from few tasks rather than one file per task.
+    By default rows are written where they are: pages and posts of one
+    (query, date) arrive together from their source files, and shuffling
+    whole page bodies only to cluster folders would cost a full exchange.
+    ``cluster=True`` hash-partitions by the folder keys first, so each folder
+    gets one file.
     """
-    (df.repartition(write_parallelism(df.sparkSession), *partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.repartition(write_parallelism(df.sparkSession), *partition_cols) if cluster else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(*partition_cols).format(fmt).save(root))
 
 
