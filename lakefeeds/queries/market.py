@@ -114,3 +114,30 @@ def sink_bars_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.write_daily_bar_files(spark, tables.bar_feed(spark, tables_dir),
                                      new_run_dir(spark, "bars"))
     return out.select(*DAILY_OUTPUT)
+
+
+# --- reconciliation -----------------------------------------------------------------
+
+def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider bars against bars built from the trade prints, per (ticker, bar_start).
+
+    Provider side: the newest fetch of each (ticker, run date); when two run
+    dates hold a bar, the later run wins. Every bar present on either side
+    appears once, with flags for each side and the differences
+    (provider minus ticks) of open, high, low, close and volume.
+    """
+    feed = M.with_bar_instant(M.latest_bar_rows(tables.bar_feed(spark, tables_dir)))
+    newest = F.max_by(F.struct("open", "high", "low", "close", "volume"),
+                      F.struct("run_date", "fetch_id"))
+    provider = (feed.where(F.col("bar_start").isNotNull())
+                .groupBy("ticker", "bar_start").agg(newest.alias("p")))
+    built = M.hourly_bars(tables.price_ticks(spark, tables_dir),
+                          tables.symbols(spark, tables_dir))
+    built = built.select("ticker", "bar_start",
+                         F.struct("open", "high", "low", "close", "volume").alias("t"))
+    both = provider.join(built, ["ticker", "bar_start"], "full_outer")
+    return both.select(
+        "ticker", "bar_start", F.col("p").isNotNull().alias("in_feed"),
+        F.col("t").isNotNull().alias("in_ticks"),
+        *[(F.col(f"p.{c}") - F.col(f"t.{c}")).alias(f"{c}_diff")
+          for c in ("open", "high", "low", "close", "volume")])

@@ -148,3 +148,32 @@ SELECT ticker, CAST(lbar AS DATE) AS bar_date,
        open, high, low, close, volume, 0.0::DOUBLE AS dividends, 0.0::DOUBLE AS stock_splits
 FROM fmt
 """
+
+BAR_RECONCILIATION_SQL = _TICKS + """
+, built AS (
+  SELECT ticker, bar_start,
+         first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, seq) AS close, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume
+  FROM bars GROUP BY ticker, bar_start
+), fetches AS (
+  SELECT ticker, run_date, fetch_id, max(fetched_at) AS t FROM bar_feed GROUP BY ALL
+), chosen AS (
+  SELECT ticker, run_date, fetch_id FROM fetches
+  QUALIFY row_number() OVER (PARTITION BY ticker, run_date ORDER BY t DESC, fetch_id DESC) = 1
+), latest AS (
+  SELECT DISTINCT ON (b.ticker, b.run_date, b.fetch_id, b.bar_time) b.*,
+         timezone('UTC', CAST(strptime(substr(b.bar_time, 1, 19), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)
+           - to_minutes(CAST((CASE WHEN substr(b.bar_time, 20, 1) = '-' THEN -1 ELSE 1 END)
+               * (CAST(substr(b.bar_time, 21, 2) AS INT) * 60 + CAST(substr(b.bar_time, 24, 2) AS INT))
+               AS BIGINT))) AS bar_start
+  FROM bar_feed b JOIN chosen c USING (ticker, run_date, fetch_id)
+), provider AS (
+  SELECT ticker, bar_start, open, high, low, close, volume FROM latest
+  QUALIFY row_number() OVER (PARTITION BY ticker, bar_start ORDER BY run_date DESC, fetch_id DESC) = 1
+)
+SELECT coalesce(p.ticker, t.ticker) AS ticker, coalesce(p.bar_start, t.bar_start) AS bar_start,
+       p.ticker IS NOT NULL AS in_feed, t.ticker IS NOT NULL AS in_ticks,
+       p.open - t.open AS open_diff, p.high - t.high AS high_diff, p.low - t.low AS low_diff,
+       p.close - t.close AS close_diff, p.volume - t.volume AS volume_diff
+FROM provider p FULL OUTER JOIN built t ON p.ticker = t.ticker AND p.bar_start = t.bar_start
+"""

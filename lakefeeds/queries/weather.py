@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakefeeds.operators import weather as W
 from lakefeeds.plans import weather as jobs
@@ -66,3 +67,24 @@ def scan_weather_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = csvfiles.read_weather_table(spark, root, "raw")
     return back.select("city", "week", "idx", "datetime", "preciptype", "conditions", "stations",
                        "description", "uvindex", "sunrise", "sunset")
+
+
+def weather_overlap_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a day changed between the two weekly fetches that hold it.
+
+    Consecutive weeks share a day: the last day of week W is the first of
+    week W+7. For each such (city, day) kept in both weeks' newest fetches,
+    the later fetch's values minus the earlier's (temperatures, precipitation).
+    """
+    weekly = W.weekly_rows(tables.weather_days(spark, tables_dir))
+    measures = ["tempmax", "tempmin", "temp", "precip"]
+    early = weekly.select("city", "datetime", F.col("week").alias("earlier_week"),
+                          *[F.col(m).alias(f"e_{m}") for m in measures])
+    late = weekly.where(F.col("datetime") == F.col("week")).select(
+        "city", "datetime", F.col("week").alias("later_week"),
+        *[F.col(m).alias(f"l_{m}") for m in measures])
+    pairs = early.join(late, ["city", "datetime"]).where(
+        F.col("earlier_week") == F.date_sub("later_week", 7))
+    return pairs.select("city", "datetime", "earlier_week", "later_week",
+                        *[(F.col(f"l_{m}") - F.col(f"e_{m}")).alias(f"{m}_change")
+                          for m in measures])

@@ -68,3 +68,12 @@ SELECT city, week, idx, datetime, nullif(preciptype, '') AS preciptype,
        nullif(description, '') AS description, uvindex, sunrise, sunset
 FROM weekly
 """
+
+WEATHER_OVERLAP_DRIFT_SQL = WEEKLY_ROWS + """
+SELECT e.city, e.datetime, e.week AS earlier_week, l.week AS later_week,
+       l.tempmax - e.tempmax AS tempmax_change, l.tempmin - e.tempmin AS tempmin_change,
+       l.temp - e.temp AS temp_change, l.precip - e.precip AS precip_change
+FROM weekly e JOIN weekly l
+  ON e.city = l.city AND e.datetime = l.datetime AND l.datetime = l.week
+ AND e.week = l.week - INTERVAL 7 DAY
+"""

@@ -59,6 +59,9 @@ CASES = {
     "job_weather_weekly": (weather.job_weather_weekly, weather_sql.JOB_WEATHER_WEEKLY_SQL),
     "sink_weather_tables": (weather.sink_weather_tables, weather_sql.SINK_WEATHER_TABLES_SQL),
     "scan_weather_csv": (weather.scan_weather_csv, weather_sql.SCAN_WEATHER_CSV_SQL),
+    "bar_reconciliation": (market.bar_reconciliation, market_sql.BAR_RECONCILIATION_SQL),
+    "weather_overlap_drift": (weather.weather_overlap_drift,
+                              weather_sql.WEATHER_OVERLAP_DRIFT_SQL),
 }
 
 
