@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakefeeds.functions.text import matches_all_keywords
 from lakefeeds.functions.timecols import created_date, parse_utc_instant, weekday_name
@@ -223,23 +222,35 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Reachable pages of each request's cursor chain, at most ``max_pages``.
 
     A chain runs from page 1 to the first page whose ``meta`` or
-    ``meta.next_token`` is null. ``truncated`` marks page ``max_pages`` of a
-    chain that goes on. The window is per request, which the fetcher bounds.
+    ``meta.next_token`` is null; a missing page also breaks it. ``truncated``
+    marks page ``max_pages`` of a chain whose next page is reachable.
+
+    No step sorts a whole chain in one task: each page finds its predecessor
+    with a join keyed by (request, page), the cut-off of each chain is a
+    map-side combined aggregate, and applying it is a join on the request.
     """
-    w = Window.partitionBy("request_id").orderBy("page_no")
-    ends = F.col("meta").isNull() | F.col("meta.next_token").isNull()
-    reach = (pages.select("request_id", "page_no", "page_id", ends.alias("_end"))
-             .withColumn("_ends_before", F.coalesce(
-                 F.max(F.col("_end").cast("int")).over(
-                     w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .withColumn("_expected", F.row_number().over(w))
-             .where((F.col("_ends_before") == 0) & (F.col("page_no") == F.col("_expected"))))
-    return (reach.where(F.col("page_no") <= max_pages + 1)
-            .withColumn("_has_next", F.max("page_no").over(Window.partitionBy("request_id"))
-                        > max_pages)
-            .where(F.col("page_no") <= max_pages)
+    p = pages.select("request_id", "page_no", "page_id",
+                     (F.col("meta").isNull() | F.col("meta.next_token").isNull()).alias("_end"))
+    prev = p.select("request_id", (F.col("page_no") + 1).alias("page_no"),
+                    F.lit(True).alias("_has_prev")).distinct()
+    linked = p.join(prev, ["request_id", "page_no"], "left")
+    breaks = (F.col("page_no") < 1) | ((F.col("page_no") > 1) & F.col("_has_prev").isNull())
+    cut = (linked.groupBy("request_id")
+           .agg(F.min(F.when(F.col("_end"), F.col("page_no"))).alias("_first_end"),
+                F.min(F.when(breaks, F.col("page_no") - 1)).alias("_first_break"),
+                F.min("page_no").alias("_first_page"))
+           .select("request_id", F.when(F.col("_first_page") == 1, F.least(
+               F.coalesce("_first_end", F.lit(2 ** 62)),
+               F.coalesce("_first_break", F.lit(2 ** 62)))).alias("_last")))
+    reach = (p.join(cut, "request_id").where(
+        (F.col("page_no") >= 1) & (F.col("page_no") <= F.col("_last"))))
+    has_next = (reach.where(F.col("page_no") == max_pages + 1)
+                .select("request_id", F.lit(True).alias("_next")).distinct())
+    return (reach.where(F.col("page_no") <= max_pages)
+            .join(has_next, "request_id", "left")
             .select("request_id", "page_no", "page_id",
-                    ((F.col("page_no") == max_pages) & F.col("_has_next")).alias("truncated")))
+                    ((F.col("page_no") == max_pages) & F.col("_next").isNotNull())
+                    .alias("truncated")))
 
 
 def fetch_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

@@ -125,3 +125,12 @@ def test_approx_authors_close_to_exact(spark):
     exact = {r[0]: r[1] for r in S.daily_distinct_authors(posts).collect()}
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.05 * n
+
+
+def test_missing_page_breaks_chain(spark):
+    bodies = chain(5, 9, 0)
+    pages = page_table(spark, bodies, request_id=9).where("page_no != 3")
+    out = S.limit_pages(pages)
+    assert sorted(r["page_no"] for r in out.collect()) == [1, 2]
+    no_first = page_table(spark, chain(3, 8, 50), request_id=8).where("page_no != 1")
+    assert S.limit_pages(no_first).count() == 0
