@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakefeeds.functions.timecols import created_date, parse_utc_instant, utc_date, weekday_name
 from lakefeeds.operators import social as S
 from lakefeeds.schemas import METRIC_NAMES, PAGE_BODY
+from lakefeeds.session import materialize, write_parallelism
 from lakefeeds.sinks import lake
 
 # A page as it arrives in the landing folder: envelope, folder keys and body.
@@ -82,10 +83,16 @@ def _batch_partials(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return authors, sums
 
 
-def gold_from_state(spark: SparkSession, state: str) -> DataFrame:
-    """The engagement snapshot from all batch partials written so far."""
+def gold_from_state(spark: SparkSession, state: str, days: list | None = None) -> DataFrame:
+    """The engagement snapshot from the batch partials written so far.
+
+    With ``days``, only those creation dates are read (the state is
+    partitioned by ``created_date``, so the other dates' files are pruned).
+    """
     authors = spark.read.parquet(f"{state}/authors")
     sums = spark.read.parquet(f"{state}/sums")
+    if days is not None:
+        authors, sums = (_only_days(authors, days), _only_days(sums, days))
     n_authors = authors.groupBy("query", "created_date").agg(
         F.count_distinct("author_id").alias("n_tweets"))
     totals = sums.groupBy("query", "created_date").agg(
@@ -102,22 +109,45 @@ def gold_from_state(spark: SparkSession, state: str) -> DataFrame:
                     weekday_name(totals["created_date"]).alias("weekday")))
 
 
+def _only_days(df: DataFrame, days: list) -> DataFrame:
+    known = [d for d in days if d is not None]
+    cond = F.col("created_date").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("created_date").isNull()
+    return df.where(cond)
+
+
 def start_gold_refresh(spark: SparkSession, silver_root: str, gold_root: str, state: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stream silver posts into a gold snapshot rewritten after each batch.
-
-    Each micro-batch writes its partials under ``batch=<id>`` (overwritten
-    if the batch is replayed after a failure, so nothing is counted twice),
-    then the snapshot ``<gold_root>/current`` is rebuilt from all partials.
+    """Stream silver posts into a gold snapshot kept current after each batch.
+
+    Each micro-batch writes its partials (distinct authors and metric sums
+    per query and creation date) into the state folders, partitioned by
+    (created_date, batch): a batch replayed after a failure replaces its own
+    files, so nothing is counted twice. Then only the creation dates the
+    batch touched are recomputed from the state of those dates and replaced
+    in the snapshot (``<gold_root>/current``, partitioned by creation date).
+    Per-batch work grows with the dates it touches, not with the history.
     """
     posts = spark.readStream.schema(lake.SILVER_POST_READ).json(f"{silver_root.rstrip('/')}/tweet")
+    current = f"{gold_root.rstrip('/')}/current"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         authors, sums = _batch_partials(batch)
-        authors.write.mode("overwrite").parquet(f"{state}/authors/batch={batch_id}")
-        sums.write.mode("overwrite").parquet(f"{state}/sums/batch={batch_id}")
-        lake.overwrite_leaf(gold_from_state(batch.sparkSession, state),
-                            f"{gold_root.rstrip('/')}/current", single_file=True)
+        sums = materialize(sums.withColumn("batch", F.lit(batch_id)))
+        for name, df in (("authors", authors.withColumn("batch", F.lit(batch_id))),
+                         ("sums", sums)):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("created_date", "batch").parquet(f"{state}/{name}"))
+        # The dates of one batch: a short list (the batch's sums hold one row per
+        # query and date).
+        days = [r[0] for r in sums.select("created_date").distinct().collect()]
+        if not days:
+            return
+        gold = gold_from_state(batch.sparkSession, state, days)
+        (gold.repartition(write_parallelism(batch.sparkSession), "created_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("created_date").json(current))
 
     writer = (posts.writeStream.foreachBatch(refresh)
               .option("checkpointLocation", checkpoint))
@@ -126,8 +156,10 @@ def start_gold_refresh(spark: SparkSession, silver_root: str, gold_root: str, st
 
 
 def read_current_gold(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The current snapshot: one row per (query, created_date)."""
     schema = T.StructType([*lake.GOLD_ROW.fields])
-    return spark.read.schema(schema).json(f"{gold_root.rstrip('/')}/current")
+    cols = [f.name for f in lake.GOLD_ROW.fields]
+    return spark.read.schema(schema).json(f"{gold_root.rstrip('/')}/current").select(*cols)
 
 
 # --- bounded state ----------------------------------------------------------------
