@@ -110,3 +110,32 @@ def write_daily_bar_files(spark: SparkSession, fetched: DataFrame, root: str) ->
     read all files back."""
     csvfiles.write_bar_files(M.latest_bar_rows(fetched), root, ["ticker", "run_date"])
     return csvfiles.read_bar_files(spark, root, DAILY_KEYS)
+
+
+def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str, start, end,
+                       transport, root: str, concurrency: int | None = None,
+                       min_interval_s: float = 0.0) -> DataFrame:
+    """The daily load of one asset class for run dates ``start`` .. ``end``,
+    fetching from the provider.
+
+    Fan-out (one request per symbol and scheduled run date, after listing)
+    -> skip pairs already recorded as loaded -> fetch the previous day's bars
+    on the executors, paced per task -> land the answers once (Parquet under
+    ``<root>/_fetched``) -> :func:`daily_bar_load` from the landed rows.
+    """
+    from lakefeeds.sources.fetch import fetch_price_history
+
+    feed = "stocks" if asset_class == "stock" else "crypto"
+    requests = (C.fan_out_symbols(symbols.where(F.col("asset_class") == asset_class), start, end)
+                .withColumnRenamed("ds", "run_date")
+                .join(completed_loads(spark, f"{root.rstrip('/')}/_loads", feed),
+                      ["ticker", "run_date"], "left_anti")
+                .withColumnRenamed("run_date", "ds"))
+    fetched = fetch_price_history(requests, transport, concurrency=concurrency,
+                                  min_interval_s=min_interval_s)
+    landing = f"{root.rstrip('/')}/_fetched/{feed}"
+    (fetched.withColumn("fetch_id", F.xxhash64("ticker", "run_date"))
+     .withColumn("fetched_at", F.current_timestamp())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(landing))
+    return daily_bar_load(spark, spark.read.parquet(landing), symbols, asset_class, root)

@@ -129,14 +129,16 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
                     weekday_name("created_date").alias("weekday")))
 
 
-def backfill(spark: SparkSession, pages: DataFrame, root: str) -> None:
+def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = False) -> None:
     """Run the workflow for every extract date of ``pages``, as if in date order.
 
-    Lands all dates in one write, flattens them in one, and writes one gold
-    snapshot per run date from the running totals of :func:`cumulative_snapshots`.
+    Lands all dates in one write (skipped when ``landed``: the pages already
+    are the bronze layer), flattens them in one, and writes one gold snapshot
+    per run date from the running totals of :func:`cumulative_snapshots`.
     """
     dirs = lake_dirs(root)
-    land(pages, dirs["bronze"])
+    if not landed:
+        land(pages, dirs["bronze"])
     bronze_to_silver(spark, dirs["bronze"], dirs["silver"])
     posts = lake.read_silver_posts(spark, dirs["silver"]).withColumnRenamed(
         "process_date", "extract_date")
@@ -147,6 +149,32 @@ def backfill(spark: SparkSession, pages: DataFrame, root: str) -> None:
     lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, last_run), dirs["gold"])
 
 
+def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_url: str,
+                      transport, root: str, max_pages: int = S.MAX_PAGES,
+                      concurrency: int | None = None) -> None:
+    """The daily search workflow for every run date in ``[start, end]``,
+    fetching from the provider.
+
+    Run calendar -> request table (one URL per query and day) -> fetch on the
+    executors (cursor chains capped at ``max_pages``) -> land bronze -> silver
+    -> one gold snapshot per run date. The fetch is landed once and every
+    later step reads the landed files, so no request is sent twice.
+    """
+    from lakefeeds.sources.fetch import decode_fetched_pages, fetch_search_pages
+    from lakefeeds.sources.requests import search_requests
+
+    days = spark.createDataFrame([(q,) for q in queries], "query string").select(
+        "query", F.explode(F.sequence(F.to_date(F.lit(str(start))),
+                                      F.to_date(F.lit(str(end))))).alias("extract_date"))
+    requests = search_requests(days, base_url).withColumn(
+        "request_id", F.xxhash64("query", "extract_date"))
+    pages = decode_fetched_pages(fetch_search_pages(requests, transport, max_pages=max_pages,
+                                                    concurrency=concurrency))
+    dirs = lake_dirs(root)
+    lake.write_bronze(pages, dirs["bronze"])
+    backfill(spark, lake.read_bronze(spark, dirs["bronze"]), root, landed=True)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m lakefeeds.plans.social silver|gold --src --destiny --process-date``."""
     parser = argparse.ArgumentParser(description="Social feed lake steps")

@@ -36,3 +36,25 @@ def written_table_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_from_provider(spark: SparkSession, cities: DataFrame, first_week, last_week,
+                       base_url: str, transport, root: str,
+                       concurrency: int | None = None) -> DataFrame:
+    """The weekly weather load for Monday runs ``first_week`` .. ``last_week``,
+    fetching from the provider.
+
+    Request table (one timeline URL per city and week, ``week`` .. ``week+7``)
+    -> fetch on the executors -> land the answers once -> :func:`weekly_load`.
+    """
+    from lakefeeds.sources.fetch import fetch_weather_timeline
+    from lakefeeds.sources.requests import weather_requests
+
+    requests = weather_requests(cities, first_week, last_week, base_url)
+    fetched = fetch_weather_timeline(requests, transport, concurrency=concurrency)
+    landing = f"{root.rstrip('/')}/_fetched"
+    (fetched.withColumn("fetch_id", F.xxhash64("city", "week"))
+     .withColumn("fetched_at", F.current_timestamp())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week").parquet(landing))
+    return weekly_load(spark.read.parquet(landing), root)
