@@ -20,9 +20,12 @@ def latest_fetch_ids(df: DataFrame, keys: list[str], fetch_col: str,
     Ties on time go to the larger fetch id. Columns: keys, ``fetch_col``,
     ``fetches`` (distinct fetch ids of the key).
     """
-    best = F.max(F.struct(F.col(time_col).alias("t"), F.col(fetch_col).alias("f")))
-    return (df.groupBy(*keys)
-            .agg(best.alias("_best"), F.count_distinct(fetch_col).alias("fetches"))
+    # First one row per fetch: a hash aggregate over the wide input with a
+    # fixed-width buffer. The struct maximum then only sees that small table.
+    per_fetch = df.groupBy(*keys, fetch_col).agg(F.max(time_col).alias("_t"))
+    best = F.max(F.struct(F.col("_t").alias("t"), F.col(fetch_col).alias("f")))
+    return (per_fetch.groupBy(*keys)
+            .agg(best.alias("_best"), F.count(F.lit(1)).alias("fetches"))
             .select(*keys, F.col("_best.f").alias(fetch_col), "fetches"))
 
 

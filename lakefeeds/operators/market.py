@@ -177,12 +177,11 @@ def filter_local_date_range(ticks: DataFrame, start: str, end: str) -> DataFrame
 def latest_bar_rows(bars: DataFrame) -> DataFrame:
     """Rows of the newest fetch of each (ticker, run_date), repeated rows once.
 
-    Rows equal in (fetch_id, bar_time) are copies, so deduplicating on those
-    keys keeps one of each.
+    Rows equal in (fetch_id, bar_time) are identical copies, so a whole-row
+    ``distinct`` (a hash aggregate, combined map-side) keeps one of each.
     """
     chosen = latest_fetch_ids(bars, ["ticker", "run_date"], "fetch_id", "fetched_at").drop("fetches")
-    return (bars.join(chosen, ["ticker", "run_date", "fetch_id"], "left_semi")
-            .dropDuplicates(["ticker", "run_date", "fetch_id", "bar_time"]))
+    return bars.join(chosen, ["ticker", "run_date", "fetch_id"], "left_semi").distinct()
 
 
 def latest_fetch_summary(bars: DataFrame) -> DataFrame:

@@ -26,15 +26,16 @@ def weekly_rows(days: DataFrame) -> DataFrame:
     window, repeats once, with ``idx``: the 0-based position in date order.
 
     The newest fetch is chosen on a one-row-per-week aggregate and applied
-    with a semi join. Repeated rows collapse map-side in the deduplication
-    (however many copies one row has), so the index window sees at most
+    with a semi join. Repeated rows are identical copies, so a whole-row
+    ``distinct`` removes them: a hash aggregate that collapses copies
+    map-side however many there are. The index window then sees at most
     eight rows per (city, week).
     Columns: city, week, idx, the 33 provider columns.
     """
     chosen = latest_fetch_ids(days, ["city", "week"], "fetch_id", "fetched_at").drop("fetches")
     kept = (days.where(in_fetch_window())
             .join(chosen, ["city", "week", "fetch_id"], "left_semi")
-            .dropDuplicates(["city", "week", "fetch_id", "datetime"]))
+            .select("city", "week", "fetch_id", *WEATHER_COLUMNS).distinct())
     idx = F.row_number().over(Window.partitionBy("city", "week").orderBy("datetime")) - 1
     return kept.select("city", "week", idx.cast("int").alias("idx"), *WEATHER_COLUMNS)
 
