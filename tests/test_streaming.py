@@ -61,3 +61,40 @@ def test_tick_stream_counts_redelivered_tick_once(spark, scratch):
     assert (b["open"], b["close"], b["volume"]) == (10.0, 15.0, 12)
     batch = M.hourly_bars(spark.createDataFrame(rows, schema), symbols).first()
     assert (batch["open"], batch["close"], batch["volume"]) == (10.0, 15.0, 12)
+
+
+def test_watermarked_daily_authors_drop_posts_behind_the_watermark(spark, scratch):
+    silver_schema = lake.SILVER_POST_READ
+    def post(day, hour, author, likes):
+        return (author, "c", f"2024-01-{day:02d}T{hour:02d}:00:00.000Z", f"{day}-{author}", likes,
+                0, 0, 0, "t", "q", date(2024, 1, day))
+    silver = f"{scratch}/silver/tweet"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    first = [post(1, 10, "a", 1), post(1, 11, "a", 2), post(1, 12, "b", 3), post(5, 9, "c", 1)]
+    spark.createDataFrame(first, silver_schema).write.json(f"{silver}/part=1")
+    SS.start_gold_watermarked(spark, f"{scratch}/silver", out, ck, delay="1 day").awaitTermination()
+    late = [post(1, 13, "z", 100), post(9, 9, "d", 1)]  # day 1 is long closed by now
+    spark.createDataFrame(late, silver_schema).write.json(f"{silver}/part=2")
+    SS.start_gold_watermarked(spark, f"{scratch}/silver", out, ck, delay="1 day").awaitTermination()
+    rows = {r["created_date"]: r for r in spark.read.json(out).collect()}
+    day1 = rows[date(2024, 1, 1).isoformat()] if date(2024, 1, 1).isoformat() in rows else None
+    assert day1 is not None
+    assert (day1["n_tweets"], day1["n_likes"]) == (2, 6)
+
+
+def test_watermarked_bars_emit_closed_bars_only(spark, scratch):
+    symbols = spark.createDataFrame([("COIN", "crypto", "UTC")],
+                                    "ticker string, asset_class string, exchange_zone string")
+    schema = "ticker string, ts timestamp, seq long, price double, size long, received_at timestamp"
+    t0 = datetime(2024, 1, 3, 10, 5, tzinfo=timezone.utc)
+    rows = [("COIN", t0 + timedelta(minutes=20 * i), i, 10.0 + i, 1, t0) for i in range(9)]
+    rows.append(rows[0])  # a redelivered print
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/bars", f"{scratch}/ck"
+    spark.createDataFrame(rows, schema).write.parquet(f"{landing}/c0")
+    SM.start_watermarked_bars(spark, f"{landing}/*", symbols, out, ck,
+                              delay="30 minutes").awaitTermination()
+    bars = sorted(spark.read.parquet(out).collect(), key=lambda r: r["bar_start"])
+    # ticks run to 12:45; with a 30-minute delay on bar ends, only bars ending
+    # by 12:15 are closed: 10:00 and 11:00
+    assert [r["bar_start"].hour for r in bars] == [10, 11]
+    assert bars[0]["volume"] == 3 and bars[0]["open"] == 10.0
