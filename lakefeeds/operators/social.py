@@ -20,6 +20,10 @@ from lakefeeds.schemas import METRIC_NAMES
 MAX_PAGES = 100
 
 POST_FIELDS = ["author_id", "conversation_id", "created_at", "id", "in_reply_to_user_id", "lang"]
+# Element fields a silver post keeps (lang and in_reply_to_user_id are dropped).
+SILVER_FIELDS = ["author_id", "conversation_id", "created_at", "id", "public_metrics", "text"]
+# Element fields the engagement aggregates read.
+ENGAGEMENT_FIELDS = ["author_id", "created_at", "public_metrics"]
 USER_FIELDS = ["created_at", "id", "name", "username"]
 
 
@@ -52,14 +56,22 @@ def first_requests(pages: DataFrame) -> DataFrame:
 
 # --- generators ---------------------------------------------------------------
 
-def explode_posts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_posts(pages: DataFrame, keep: list[str] | None = None,
+                  fields: list[str] | None = None, with_pos: bool = True) -> DataFrame:
     """One row per element of ``data`` with its 0-based ``pos`` and ``post`` struct.
 
     Null or empty arrays give no rows; repeated elements give one row each.
     ``keep`` names page columns carried along (default: ``page_id``).
+    ``fields`` narrows ``post`` to the named element fields: the array is
+    rebuilt from per-field projections, which Parquet nested-column pruning
+    can see, so unused fields (long texts above all) are never read.
     """
     keep = keep or ["page_id"]
-    return pages.select(*keep, F.posexplode("data").alias("pos", "post"))
+    arr = F.col("data") if fields is None else F.arrays_zip(
+        *[F.col(f"data.{f}").alias(f) for f in fields])
+    gen = (F.posexplode(arr).alias("pos", "post") if with_pos
+           else F.explode(arr).alias("post"))
+    return pages.select(*keep, gen)
 
 
 def post_columns(post: str = "post", with_flag: bool = False) -> list[Column]:
@@ -83,8 +95,8 @@ def flatten_posts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``in_reply_to_user_id`` are left out.
     """
     keep = keep or ["page_id"]
-    exploded = explode_posts(pages, keep)
     pos = ["pos"] if "page_id" in keep else []
+    exploded = explode_posts(pages, keep, fields=SILVER_FIELDS, with_pos=bool(pos))
     return exploded.select(
         *keep, *pos,
         *[F.col(f"post.{f}").alias(f) for f in ("author_id", "conversation_id", "created_at", "id")],
@@ -169,6 +181,28 @@ def expand_authors(pages: DataFrame) -> DataFrame:
 
 # --- aggregations -----------------------------------------------------------
 
+def with_post_fields(pages: DataFrame, fields: list[str]) -> DataFrame:
+    """Pages whose ``data`` elements carry only ``fields``.
+
+    Applied right on a scan, before any join, so that Parquet reads only
+    those nested fields of the posts.
+    """
+    return pages.withColumn("data", F.arrays_zip(*[F.col(f"data.{f}").alias(f) for f in fields]))
+
+
+def engagement_posts(pages: DataFrame, keep: list[str] | None = None,
+                     extra_fields: list[str] | None = None) -> DataFrame:
+    """Post rows with only what the engagement aggregates read: author_id,
+    created_at and the four metrics (plus ``extra_fields``)."""
+    fields = ENGAGEMENT_FIELDS + (extra_fields or [])
+    rows = explode_posts(pages, keep or ["query", "extract_date"], fields=fields, with_pos=False)
+    return rows.select(
+        *(keep or ["query", "extract_date"]), F.col("post.author_id").alias("author_id"),
+        F.col("post.created_at").alias("created_at"),
+        *[F.col(f"post.public_metrics.{m}").alias(m) for m in METRIC_NAMES],
+        *[F.col(f"post.{f}").alias(f) for f in (extra_fields or [])])
+
+
 def engagement_measures() -> list[Column]:
     """Distinct authors and the four metric sums, as one aggregate list."""
     return [F.count_distinct("author_id").alias("n_tweets"),

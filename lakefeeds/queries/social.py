@@ -27,9 +27,10 @@ WINDOW_END = "2024-02-08T00:00:00Z"
 SEARCH_BASE_URL = "https://search.example"
 
 
-def _landed_posts(spark: SparkSession, tables_dir: str, keep=None) -> DataFrame:
-    pages = S.landed_pages(tables.search_pages(spark, tables_dir))
-    return S.flatten_posts(pages, keep=keep or ["query", "extract_date"])
+def _landed_posts(spark: SparkSession, tables_dir: str, extra_fields=None) -> DataFrame:
+    fields = S.ENGAGEMENT_FIELDS + (extra_fields or [])
+    pages = S.with_post_fields(tables.search_pages(spark, tables_dir), fields)
+    return S.engagement_posts(S.landed_pages(pages), extra_fields=extra_fields)
 
 
 def daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def daily_metric_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily engagement of landed posts holding every keyword of the search."""
-    posts = S.filter_keywords(_landed_posts(spark, tables_dir), KEYWORD_QUERY)
+    posts = S.filter_keywords(_landed_posts(spark, tables_dir, ["text"]), KEYWORD_QUERY)
     return S.daily_engagement(posts)
 
 
@@ -72,13 +73,14 @@ def project_requested_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = S.explode_posts(tables.search_pages(spark, tables_dir)).select(
+    posts = S.explode_posts(tables.search_pages(spark, tables_dir), fields=["id", "text"]).select(
         "page_id", "pos", F.col("post.id").alias("id"), F.col("post.text").alias("text"))
     return S.filter_keywords(posts, KEYWORD_QUERY)
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = S.explode_posts(tables.search_pages(spark, tables_dir)).select(
+    posts = S.explode_posts(tables.search_pages(spark, tables_dir),
+                            fields=["id", "created_at"]).select(
         "page_id", "pos", F.col("post.id").alias("id"),
         F.col("post.created_at").alias("created_at"))
     return S.filter_time_window(posts, WINDOW_START, WINDOW_END)
@@ -89,7 +91,7 @@ def expand_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def created_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = S.explode_posts(tables.search_pages(spark, tables_dir)).select(
+    posts = S.explode_posts(tables.search_pages(spark, tables_dir), fields=["created_at"]).select(
         "page_id", "pos", F.col("post.created_at").alias("created_at"))
     return (posts.withColumn("created_date", created_date("created_at"))
             .withColumn("weekday", weekday_name("created_date")))

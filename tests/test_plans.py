@@ -29,3 +29,18 @@ def test_bars_aggregate_partially_before_shuffle(spark, data_dir):
     assert "HashAggregate(keys=[ticker" in plan and "partial_first" in plan
     # ... and open/close/high/low/volume are combined map-side before the final merge
     assert "partial_min_by" in plan and "partial_sum" in plan
+
+
+def test_engagement_scan_skips_post_text(spark, data_dir):
+    plan = _plan(social.daily_engagement(spark, f"{data_dir}/sf0.001"))
+    page_scans = [line for line in plan.splitlines()
+                  if "search_pages" in line and "ReadSchema" in line and "data:" in line]
+    assert page_scans
+    for line in page_scans:
+        schema = line.split("ReadSchema: ")[1]
+        assert "author_id" in schema and "text" not in schema and "conversation_id" not in schema
+
+
+def test_keyword_filter_reads_only_id_and_text(spark, data_dir):
+    plan = _plan(social.filter_keywords(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<page_id:bigint,data:array<struct<id:string,text:string>>>" in plan
