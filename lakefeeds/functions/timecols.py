@@ -34,7 +34,7 @@ def weekday_name(date) -> Column:
 
 def parse_utc_instant(text) -> Column:
     """An ISO-8601 instant such as ``2024-01-01T00:00:00.000Z``; null if unparseable."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
+    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
 
 
 def utc_midnight(date) -> Column:
