@@ -75,21 +75,23 @@ def label_sessions(ticks: DataFrame, prepost: bool = True) -> DataFrame:
     return labelled.where(F.col("session").isin(keep))
 
 
-def with_bar_key(ticks: DataFrame) -> DataFrame:
+def with_bar_key(ticks: DataFrame, prepost: bool = True) -> DataFrame:
     """Adds ``bar_key``: the bar's start as epoch microseconds of the local
     wall clock (stocks: session bars) or of UTC (coins: whole hours).
 
     The zone conversion runs once per tick, in its own projection (Catalyst
     does not inline an expensive expression that is used several times).
-    Stock ticks before 04:00 or from 19:00 local get a null key. Needs
-    ``asset_class`` and ``exchange_zone``.
+    Stock ticks before 04:00 or from 19:00 local get a null key, and with
+    ``prepost=False`` so do pre- and post-market ticks. Needs ``asset_class``
+    and ``exchange_zone``.
     """
     stock = F.col("asset_class") == "stock"
     t = ticks.withColumn("_wall", F.when(stock, local_wall_micros("ts", "exchange_zone")))
     wall = F.col("_wall")
     minute = (F.pmod(wall, F.lit(MICROS_PER_DAY)) / MICROS_PER_MINUTE).cast("int")
     day_start = wall - F.pmod(wall, F.lit(MICROS_PER_DAY))
-    in_hours = (minute >= PRE_OPEN) & (minute < POST_CLOSE)
+    in_hours = ((minute >= PRE_OPEN) & (minute < POST_CLOSE) if prepost
+                else (minute >= REGULAR_OPEN) & (minute < POST_OPEN))
     stock_key = day_start + session_bar_start_minute(minute).cast("long") * MICROS_PER_MINUTE
     utc = F.unix_micros("ts")
     hour_key = utc - F.pmod(utc, F.lit(BAR_MINUTES * MICROS_PER_MINUTE))
@@ -138,14 +140,16 @@ def distinct_prints(ticks: DataFrame, keys: list[str], values: list[str]) -> Dat
     return ticks.groupBy(*keys, "seq").agg(*[F.first(v).alias(v) for v in values])
 
 
-def hourly_bars(ticks: DataFrame, symbols: DataFrame, asset_class: str | None = None) -> DataFrame:
+def hourly_bars(ticks: DataFrame, symbols: DataFrame, asset_class: str | None = None,
+                prepost: bool = True) -> DataFrame:
     """Hourly bars per (ticker, bar_start) from trade ticks.
 
-    Repeated prints (same ``seq``) count once. Columns: ticker,
-    exchange_zone, bar_start and the seven bar values.
+    Repeated prints (same ``seq``) count once; ``prepost=False`` builds stock
+    bars from the regular session only. Columns: ticker, exchange_zone,
+    bar_start and the seven bar values.
     """
     keys = ["ticker", "exchange_zone", "asset_class", "bar_key"]
-    t = with_bar_key(ticks_with_symbols(ticks, symbols, asset_class))
+    t = with_bar_key(ticks_with_symbols(ticks, symbols, asset_class), prepost)
     bars = (distinct_prints(t, keys, ["ts", "price", "size"])
             .groupBy(*keys).agg(*bar_measures(), F.count("bar_key").alias("_keyed")))
     # Out-of-hours ticks share a null key; dropping that group after the

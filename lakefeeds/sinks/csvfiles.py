@@ -94,3 +94,16 @@ def read_weather_table(spark: SparkSession, root: str, table: str) -> DataFrame:
                            T.StructField("week", T.DateType())])
     return (spark.read.option("header", "true").schema(schema)
             .csv(f"{root.rstrip('/')}/{table}"))
+
+
+def read_weather_week_files(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Weather files in the provider's layout, ``<root>/week=<date>/<table>.csv``
+    with a blank-named index column first (raw table: ``raw_data.csv``); the
+    week comes from the folder. Such folders hold one city and name none."""
+    by_name = {f.name: f for f in schemas.WEATHER_DAY.fields}
+    schema = T.StructType([T.StructField("idx", T.IntegerType()),
+                           *[by_name[c] for c in WEATHER_TABLES[table]],
+                           T.StructField("week", T.DateType())])
+    name = "raw_data" if table == "raw" else table
+    return (spark.read.option("header", "true").option("basePath", root).schema(schema)
+            .csv(f"{root.rstrip('/')}/week=*/{name}.csv"))

@@ -71,3 +71,12 @@ def test_bar_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, M.hourly_bars(ticks, _symbols(spark)).collect()))
     b = sorted(map(tuple, M.hourly_bars(ticks.repartition(7), _symbols(spark)).collect()))
     assert a == b
+
+
+def test_regular_session_only_bars(spark):
+    rows = [("ACME", _local(2024, 1, 3, 8, 0), 1, 1.0, 1),
+            ("ACME", _local(2024, 1, 3, 9, 45), 2, 2.0, 1),
+            ("ACME", _local(2024, 1, 3, 17, 0), 3, 3.0, 1)]
+    bars = M.provider_layout(M.hourly_bars(_ticks(spark, rows), _symbols(spark),
+                                           prepost=False)).collect()
+    assert [r["bar_time"][11:16] for r in bars] == ["09:30"]

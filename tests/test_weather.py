@@ -69,3 +69,15 @@ def test_rerun_replaces_only_its_week(spark, scratch):
               for r in jobs.written_table_counts(spark, scratch).collect()}
     assert counts[(date(2024, 1, 8), "raw")] == 8
     assert counts[(date(2024, 1, 15), "raw")] == 4
+
+
+def test_reads_provider_week_folders(spark, scratch):
+    root = scratch.removeprefix("file:")
+    import os
+    os.makedirs(f"{root}/week=2023-01-04")
+    with open(f"{root}/week=2023-01-04/temperatures.csv", "w", newline="") as fh:
+        fh.write(",datetime,tempmin,temp,tempmax\r\n0,2023-01-04,-1.5,0.8,3.0\r\n"
+                 "1,2023-01-05,-6.0,-3.1,-0.5\r\n")
+    rows = csvfiles.read_weather_week_files(spark, scratch, "temperatures").orderBy("idx").collect()
+    assert [(r["idx"], r["week"], r["tempmin"]) for r in rows] == [
+        (0, date(2023, 1, 4), -1.5), (1, date(2023, 1, 4), -6.0)]
