@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakefeeds.functions.timecols import created_date, parse_utc_instant, utc_date, weekday_name
 from lakefeeds.operators import social as S
 from lakefeeds.schemas import METRIC_NAMES, PAGE_BODY
-from lakefeeds.session import materialize, write_parallelism
+from lakefeeds.session import write_parallelism
 from lakefeeds.sinks import lake
 
 # A page as it arrives in the landing folder: envelope, folder keys and body.
@@ -71,28 +71,34 @@ def start_pages_to_silver(spark: SparkSession, landing: str, silver_root: str, c
 
 # --- gold refresh ---------------------------------------------------------------
 
+def _month(date_col):
+    return F.trunc(date_col, "month")
+
+
 def _batch_partials(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-batch distinct authors and metric partial sums per (query, created_date)."""
-    g = posts.withColumn("created_date", created_date("created_at"))
+    """Per-batch distinct authors and metric partial sums per (query, created_date),
+    with the ``created_month`` the state is partitioned by."""
+    g = (posts.withColumn("created_date", created_date("created_at"))
+         .withColumn("created_month", _month(F.col("created_date"))))
     authors = (g.where(F.col("author_id").isNotNull())
-               .select("query", "created_date", "author_id").distinct())
-    sums = g.groupBy("query", "created_date").agg(
+               .select("query", "created_month", "created_date", "author_id").distinct())
+    sums = g.groupBy("query", "created_month", "created_date").agg(
         *[F.sum(m).alias(f"s_{m}") for m in METRIC_NAMES],
         *[F.count(m).alias(f"c_{m}") for m in METRIC_NAMES],
         F.count(F.lit(1)).alias("posts"))
     return authors, sums
 
 
-def gold_from_state(spark: SparkSession, state: str, days: list | None = None) -> DataFrame:
+def gold_from_state(spark: SparkSession, state: str, months: list | None = None) -> DataFrame:
     """The engagement snapshot from the batch partials written so far.
 
-    With ``days``, only those creation dates are read (the state is
-    partitioned by ``created_date``, so the other dates' files are pruned).
+    With ``months``, only creation dates in those months are read (the state
+    is partitioned by ``created_month``, so other months' files are pruned).
     """
     authors = spark.read.parquet(f"{state}/authors")
     sums = spark.read.parquet(f"{state}/sums")
-    if days is not None:
-        authors, sums = (_only_days(authors, days), _only_days(sums, days))
+    if months is not None:
+        authors, sums = (_only_months(authors, months), _only_months(sums, months))
     n_authors = authors.groupBy("query", "created_date").agg(
         F.count_distinct("author_id").alias("n_tweets"))
     totals = sums.groupBy("query", "created_date").agg(
@@ -102,18 +108,19 @@ def gold_from_state(spark: SparkSession, state: str, days: list | None = None) -
           totals["created_date"].eqNullSafe(n_authors["created_date"])]
     names = dict(zip(METRIC_NAMES, ["n_likes", "n_quote", "n_reply", "n_retweet"]))
     return (totals.join(n_authors, on, "left")
-            .select(totals["query"], totals["created_date"],
+            .select(totals["query"], _month(totals["created_date"]).alias("created_month"),
+                    totals["created_date"],
                     F.coalesce(n_authors["n_tweets"], F.lit(0)).alias("n_tweets"),
                     *[F.when(F.col(f"c_{m}") > 0, F.col(f"s_{m}")).alias(n)
                       for m, n in names.items()],
                     weekday_name(totals["created_date"]).alias("weekday")))
 
 
-def _only_days(df: DataFrame, days: list) -> DataFrame:
-    known = [d for d in days if d is not None]
-    cond = F.col("created_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("created_date").isNull()
+def _only_months(df: DataFrame, months: list) -> DataFrame:
+    known = [m for m in months if m is not None]
+    cond = F.col("created_month").isin(known) if known else F.lit(False)
+    if any(m is None for m in months):
+        cond = cond | F.col("created_month").isNull()
     return df.where(cond)
 
 
@@ -123,31 +130,35 @@ def start_gold_refresh(spark: SparkSession, silver_root: str, gold_root: str, st
 
     Each micro-batch writes its partials (distinct authors and metric sums
     per query and creation date) into the state folders, partitioned by
-    (created_date, batch): a batch replayed after a failure replaces its own
-    files, so nothing is counted twice. Then only the creation dates the
-    batch touched are recomputed from the state of those dates and replaced
-    in the snapshot (``<gold_root>/current``, partitioned by creation date).
-    Per-batch work grows with the dates it touches, not with the history.
+    (created_month, batch): a batch replayed after a failure replaces its own
+    files, so nothing is counted twice. Then only the creation months the
+    batch touched are recomputed from the state of those months and replaced
+    in the snapshot (``<gold_root>/current``, partitioned by creation month).
+    Per-batch work grows with the months it touches, not with the history;
+    months keep the number of small files low when a batch spans many days.
     """
     posts = spark.readStream.schema(lake.SILVER_POST_READ).json(f"{silver_root.rstrip('/')}/tweet")
     current = f"{gold_root.rstrip('/')}/current"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        authors, sums = _batch_partials(batch)
-        sums = materialize(sums.withColumn("batch", F.lit(batch_id)))
-        for name, df in (("authors", authors.withColumn("batch", F.lit(batch_id))),
-                         ("sums", sums)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("created_date", "batch").parquet(f"{state}/{name}"))
-        # The dates of one batch: a short list (the batch's sums hold one row per
-        # query and date).
-        days = [r[0] for r in sums.select("created_date").distinct().collect()]
-        if not days:
+        batch.persist()
+        try:
+            authors, sums = _batch_partials(batch)
+            for name, df in (("authors", authors), ("sums", sums)):
+                (df.withColumn("batch", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("created_month", "batch").parquet(f"{state}/{name}"))
+            # The creation months of one batch: a short list, bounded by the calendar.
+            months = [r[0] for r in batch.select(_month(created_date("created_at")).alias("m"))
+                      .distinct().collect()]
+        finally:
+            batch.unpersist()
+        if not months:
             return
-        gold = gold_from_state(batch.sparkSession, state, days)
-        (gold.repartition(write_parallelism(batch.sparkSession), "created_date")
+        gold = gold_from_state(batch.sparkSession, state, months)
+        (gold.repartition(write_parallelism(batch.sparkSession), "created_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("created_date").json(current))
+         .partitionBy("created_month").json(current))
 
     writer = (posts.writeStream.foreachBatch(refresh)
               .option("checkpointLocation", checkpoint))
