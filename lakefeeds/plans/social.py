@@ -24,7 +24,7 @@ from lakefeeds.schemas import METRIC_NAMES
 
 
 def bronze_to_silver(spark: SparkSession, src: str, dest: str,
-                     process_date: str | date | None = None) -> None:
+                     process_date: str | date | None = None, fmt: str = "json") -> None:
     """Flatten bronze pages into the silver ``tweet`` and ``user`` tables.
 
     Reads with the declared page schema (a day whose pages all lack ``data``
@@ -39,8 +39,8 @@ def bronze_to_silver(spark: SparkSession, src: str, dest: str,
     keep = ["query", "extract_date"]
     posts = S.flatten_posts(pages, keep=keep).withColumnRenamed("extract_date", "process_date")
     users = S.flatten_users(pages, keep=keep).withColumnRenamed("extract_date", "process_date")
-    lake.write_silver(posts, dest, "tweet")
-    lake.write_silver(users, dest, "user")
+    lake.write_silver(posts, dest, "tweet", fmt)
+    lake.write_silver(users, dest, "user", fmt)
 
 
 def gold_snapshot(posts: DataFrame) -> DataFrame:
@@ -49,17 +49,17 @@ def gold_snapshot(posts: DataFrame) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, src: str, dest: str, process_date: str | date,
-                   upto: str | date | None = None) -> None:
+                   upto: str | date | None = None, fmt: str = "json") -> None:
     """Aggregate every silver post into the gold snapshot ``process_date``.
 
     The snapshot covers all silver (optionally only extract dates up to
     ``upto``), so rerunning an old date gives the same numbers as a new one.
     Only folder ``process_date=P`` is replaced, as one file.
     """
-    posts = lake.read_silver_posts(spark, src)
+    posts = lake.read_silver_posts(spark, src, fmt)
     if upto is not None:
         posts = posts.where(F.col("process_date") <= F.to_date(F.lit(str(upto))))
-    lake.write_gold_snapshot(gold_snapshot(posts), dest, process_date)
+    lake.write_gold_snapshot(gold_snapshot(posts), dest, process_date, fmt)
 
 
 def lake_dirs(root: str) -> dict[str, str]:
@@ -129,7 +129,8 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
                     weekday_name("created_date").alias("weekday")))
 
 
-def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = False) -> None:
+def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = False,
+             fmt: str = "json") -> None:
     """Run the workflow for every extract date of ``pages``, as if in date order.
 
     Lands all dates in one write (skipped when ``landed``: the pages already
@@ -139,14 +140,14 @@ def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = Fa
     dirs = lake_dirs(root)
     if not landed:
         land(pages, dirs["bronze"])
-    bronze_to_silver(spark, dirs["bronze"], dirs["silver"])
-    posts = lake.read_silver_posts(spark, dirs["silver"]).withColumnRenamed(
+    bronze_to_silver(spark, dirs["bronze"], dirs["silver"], fmt=fmt)
+    posts = lake.read_silver_posts(spark, dirs["silver"], fmt).withColumnRenamed(
         "process_date", "extract_date")
     run_dates = pages.select(F.col("extract_date").alias("process_date")).distinct()
     last_run = pages.agg(F.max("extract_date")).first()[0]
     if last_run is None:
         return
-    lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, last_run), dirs["gold"])
+    lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, last_run), dirs["gold"], fmt)
 
 
 def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_url: str,
@@ -182,12 +183,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--src", required=True)
     parser.add_argument("--destiny", required=True)
     parser.add_argument("--process-date", required=True)
+    parser.add_argument("--format", default="json", choices=["json", "parquet"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"lakefeeds_{args.step}").getOrCreate()
     if args.step == "silver":
-        bronze_to_silver(spark, args.src, args.destiny, args.process_date)
+        bronze_to_silver(spark, args.src, args.destiny, args.process_date, args.format)
     else:
-        silver_to_gold(spark, args.src, args.destiny, args.process_date)
+        silver_to_gold(spark, args.src, args.destiny, args.process_date, fmt=args.format)
 
 
 if __name__ == "__main__":

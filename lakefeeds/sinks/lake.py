@@ -110,32 +110,36 @@ def decode_page_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
 
 # --- silver ----------------------------------------------------------------
 
-def write_silver(df: DataFrame, root: str, table: str) -> None:
-    """Replace the (query, process_date) partitions of a silver table."""
-    write_partitions(df, f"{root.rstrip('/')}/{table}", ["query", "process_date"], fmt="json")
+def write_silver(df: DataFrame, root: str, table: str, fmt: str = "json") -> None:
+    """Replace the (query, process_date) partitions of a silver table.
+
+    JSON Lines by default; ``fmt="parquet"`` gives columnar silver, which
+    later scans read vectorized and prune by column.
+    """
+    write_partitions(df, f"{root.rstrip('/')}/{table}", ["query", "process_date"], fmt=fmt)
 
 
 def clear_silver_partition(spark: SparkSession, root: str, table: str, query: str,
-                           process_date: str) -> None:
+                           process_date: str, fmt: str = "json") -> None:
     """Overwrite one silver partition with no rows, so it reads as absent."""
     schema = schemas.SILVER_POST if table == "tweet" else schemas.SILVER_USER
     empty = spark.createDataFrame([], schema)
     overwrite_leaf(empty, partition_leaf(f"{root.rstrip('/')}/{table}", query=query,
-                                         process_date=process_date))
+                                         process_date=process_date), fmt=fmt)
 
 
-def read_silver_posts(spark: SparkSession, root: str) -> DataFrame:
+def read_silver_posts(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
     """Every silver post partition as one table, partition values as columns."""
-    return spark.read.schema(SILVER_POST_READ).json(f"{root.rstrip('/')}/tweet")
+    return spark.read.schema(SILVER_POST_READ).format(fmt).load(f"{root.rstrip('/')}/tweet")
 
 
-def read_silver_users(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SILVER_USER_READ).json(f"{root.rstrip('/')}/user")
+def read_silver_users(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    return spark.read.schema(SILVER_USER_READ).format(fmt).load(f"{root.rstrip('/')}/user")
 
 
 # --- gold ------------------------------------------------------------------
 
-def write_gold_snapshot(gold: DataFrame, root: str, process_date) -> None:
+def write_gold_snapshot(gold: DataFrame, root: str, process_date, fmt: str = "json") -> None:
     """Write one snapshot as a single file under ``process_date=P``.
 
     Only that folder is replaced; older snapshots stay. The aggregate itself
@@ -143,20 +147,20 @@ def write_gold_snapshot(gold: DataFrame, root: str, process_date) -> None:
     of the (small) result, not from collapsing the upstream work.
     """
     overwrite_leaf(gold.select(*[f.name for f in GOLD_ROW.fields]),
-                   partition_leaf(root, process_date=process_date), single_file=True)
+                   partition_leaf(root, process_date=process_date), fmt=fmt, single_file=True)
 
 
-def write_gold_snapshots(gold: DataFrame, root: str) -> None:
+def write_gold_snapshots(gold: DataFrame, root: str, fmt: str = "json") -> None:
     """Write many snapshots at once (column ``process_date``), one file each."""
     (gold.select(*[f.name for f in GOLD_ROW.fields], "process_date")
      .repartition(write_parallelism(gold.sparkSession), "process_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("process_date").json(root))
+     .partitionBy("process_date").format(fmt).save(root))
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
+def read_gold(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
     """All gold snapshots, with ``process_date`` restored from the folders."""
-    return spark.read.schema(GOLD_READ).json(root)
+    return spark.read.schema(GOLD_READ).format(fmt).load(root)
 
 
 def latest_snapshot(gold: DataFrame) -> DataFrame:

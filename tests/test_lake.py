@@ -88,3 +88,23 @@ def test_failed_fetch_leaves_bronze_intact(spark, scratch):
         assert "provider error" in str(err)
     back = lake.read_bronze(spark, scratch)
     assert {r["request_id"] for r in back.collect()} == {1} and back.count() == 2
+
+
+def test_parquet_layers_give_the_same_gold(spark, scratch):
+    pages = _pages(spark)
+    jobs.backfill(spark, pages, f"{scratch}/j")
+    jobs.backfill(spark, pages, f"{scratch}/p", fmt="parquet")
+    a = lake.read_gold(spark, jobs.lake_dirs(f"{scratch}/j")["gold"])
+    b = lake.read_gold(spark, jobs.lake_dirs(f"{scratch}/p")["gold"], "parquet")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_command_line_steps(spark, scratch):
+    dirs = jobs.lake_dirs(scratch)
+    jobs.land(_pages(spark), dirs["bronze"])
+    jobs.main(["silver", "--src", dirs["bronze"], "--destiny", dirs["silver"],
+               "--process-date", "2024-01-01"])
+    jobs.main(["gold", "--src", dirs["silver"], "--destiny", dirs["gold"],
+               "--process-date", "2024-01-01"])
+    gold = lake.read_gold(spark, dirs["gold"]).collect()
+    assert {r["created_date"] for r in gold} == {date(2024, 1, 1), date(2024, 1, 2)}
