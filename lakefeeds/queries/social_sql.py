@@ -274,3 +274,17 @@ SELECT request_id, page_no, page_id,
                                  AND r2.page_no = 101) AS truncated
 FROM reach WHERE page_no <= 100
 """
+
+PROJECT_REQUESTED_FIELDS_SQL = """
+SELECT page_id, 'post' AS part, CAST(pos - 1 AS INTEGER) AS pos, p.author_id, p.conversation_id,
+       p.created_at, p.id, p.in_reply_to_user_id, p.lang, p.public_metrics IS NOT NULL AS has_metrics,
+       p.public_metrics.like_count AS like_count, p.public_metrics.quote_count AS quote_count,
+       p.public_metrics.reply_count AS reply_count, p.public_metrics.retweet_count AS retweet_count,
+       p.text, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS username
+FROM (SELECT page_id, unnest(data) AS p, generate_subscripts(data, 1) AS pos FROM search_pages)
+UNION ALL
+SELECT page_id, 'user', CAST(pos - 1 AS INTEGER), NULL, NULL, u.created_at, u.id, NULL, NULL,
+       CAST(NULL AS BOOLEAN), NULL, NULL, NULL, NULL, NULL, u.name, u.username
+FROM (SELECT page_id, unnest(includes.users) AS u, generate_subscripts(includes.users, 1) AS pos
+      FROM search_pages)
+"""

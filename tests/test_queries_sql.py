@@ -13,6 +13,8 @@ CASES = {
     "keyword_daily_engagement": (social.keyword_daily_engagement,
                                  social_sql.KEYWORD_DAILY_ENGAGEMENT_SQL),
     "explode_posts": (social.explode_posts, social_sql.EXPLODE_POSTS_SQL),
+    "project_requested_fields": (social.project_requested_fields,
+                                 social_sql.PROJECT_REQUESTED_FIELDS_SQL),
     "flatten_posts": (social.flatten_posts, social_sql.FLATTEN_POSTS_SQL),
     "flatten_users": (social.flatten_users, social_sql.FLATTEN_USERS_SQL),
     "filter_keywords": (social.filter_keywords, social_sql.FILTER_KEYWORDS_SQL),
