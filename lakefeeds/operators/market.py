@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakefeeds.functions.timecols import (
     MICROS_PER_DAY, MICROS_PER_MINUTE, local_bar_text, local_date, local_minute_of_day,
-    local_to_instant, local_wall_micros, parse_bar_time)
+    local_wall_micros, parse_bar_time)
 from lakefeeds.operators.latest import latest_fetch_ids
 
 # Session bounds in exchange-local minutes of the day: pre-market opens at

@@ -2,7 +2,6 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from lakefeeds.operators import social as S
 from lakefeeds.plans import social as jobs
 from lakefeeds.sinks import lake
 from pagesdata import WORKED_CASE, chain, page_table

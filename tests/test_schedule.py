@@ -1,6 +1,5 @@
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from lakefeeds.operators import schedule as C
 

@@ -1,6 +1,5 @@
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from lakefeeds.operators import social as S
 from pagesdata import WORKED_CASE, chain, page_table
@@ -134,3 +133,14 @@ def test_missing_page_breaks_chain(spark):
     assert sorted(r["page_no"] for r in out.collect()) == [1, 2]
     no_first = page_table(spark, chain(3, 8, 50), request_id=8).where("page_no != 1")
     assert S.limit_pages(no_first).count() == 0
+
+
+def test_approx_authors_within_bound_on_feed_tables(spark, data_dir):
+    from lakefeeds.queries import social as Q
+    for tables in ("odd", "sf0.01"):
+        est = {r[0]: r[1] for r in Q.approx_daily_authors(spark, f"{data_dir}/{tables}").collect()}
+        exact = {r[0]: r[1] for r in Q.daily_distinct_authors(spark,
+                                                              f"{data_dir}/{tables}").collect()}
+        assert est.keys() == exact.keys()
+        for day, n in exact.items():
+            assert abs(est[day] - n) <= 0.05 * n

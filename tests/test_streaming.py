@@ -1,6 +1,5 @@
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from lakefeeds.operators import market as M
 from lakefeeds.operators import social as S
