@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakefeeds.functions.timecols import local_date
 from lakefeeds.operators import market as M
 from lakefeeds.operators import schedule as C
 from lakefeeds.plans import market as jobs
@@ -141,3 +142,22 @@ def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("t").isNotNull().alias("in_ticks"),
         *[(F.col(f"p.{c}") - F.col(f"t.{c}")).alias(f"{c}_diff")
           for c in ("open", "high", "low", "close", "volume")])
+
+
+def session_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints, volume and volume-weighted price per stock, local day and session.
+
+    Repeated prints count once; sessions are pre-market, regular and
+    post-market. ``vwap`` is null when no print of the group has a size.
+    """
+    ticks = M.ticks_with_symbols(tables.price_ticks(spark, tables_dir),
+                                 tables.symbols(spark, tables_dir), "stock")
+    labelled = M.label_sessions(ticks).withColumn("local_date",
+                                                  local_date("ts", "exchange_zone"))
+    prints = M.distinct_prints(labelled, ["ticker", "local_date", "session"], ["price", "size"])
+    sized = F.when(F.col("size").isNotNull(), F.col("price") * F.col("size"))
+    return (prints.groupBy("ticker", "local_date", "session")
+            .agg(F.count(F.lit(1)).alias("prints"),
+                 F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("volume"),
+                 (F.sum(sized) / F.sum(F.when(F.col("price").isNotNull(), F.col("size"))))
+                 .alias("vwap")))

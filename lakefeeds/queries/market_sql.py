@@ -177,3 +177,12 @@ SELECT coalesce(p.ticker, t.ticker) AS ticker, coalesce(p.bar_start, t.bar_start
        p.close - t.close AS close_diff, p.volume - t.volume AS volume_diff
 FROM provider p FULL OUTER JOIN built t ON p.ticker = t.ticker AND p.bar_start = t.bar_start
 """
+
+SESSION_VOLUME_SQL = _TICKS + """
+SELECT ticker, CAST(local_ts AS DATE) AS local_date,
+       CASE WHEN mi < 570 THEN 'pre' WHEN mi < 960 THEN 'regular' ELSE 'post' END AS session,
+       count(*) AS prints, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume,
+       sum(price * size) / sum(size) AS vwap
+FROM lt WHERE asset_class = 'stock' AND mi >= 240 AND mi < 1140
+GROUP BY ALL
+"""

@@ -46,3 +46,23 @@ def format_run_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text keys of each logged run date's daily interval."""
     dates = tables.load_log(spark, tables_dir).select(F.col("run_date").alias("ds")).distinct()
     return C.run_keys(dates)
+
+
+def load_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of each feed and target's loads from the load log.
+
+    Attempts, distinct run dates attempted and completed, failed and still
+    running attempts, the first and last run date, and the mean duration in
+    seconds of successful attempts.
+    """
+    log = tables.load_log(spark, tables_dir)
+    ok = F.col("status") == "success"
+    seconds = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    return (log.groupBy("feed", "target")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count_distinct("run_date").alias("run_dates"),
+                 F.count_distinct(F.when(ok, F.col("run_date"))).alias("completed"),
+                 F.sum((F.col("status") == "failed").cast("long")).alias("failed"),
+                 F.sum((F.col("status") == "running").cast("long")).alias("running"),
+                 F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"),
+                 (F.avg(F.when(ok, seconds)) / 1e6).alias("mean_success_seconds")))

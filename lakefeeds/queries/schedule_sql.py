@@ -58,3 +58,14 @@ SELECT ds, strftime(ds, '%Y-%m-%d') AS ds_text, strftime(ds, '%Y%m%d') AS ds_nod
        strftime(ds + INTERVAL 1 DAY, '%Y-%m-%dT%H:%M:%S') || '.00Z' AS end_api
 FROM (SELECT DISTINCT run_date AS ds FROM load_log)
 """
+
+LOAD_ATTEMPT_SUMMARY_SQL = """
+SELECT feed, target, count(*) AS attempts, count(DISTINCT run_date) AS run_dates,
+       count(DISTINCT run_date) FILTER (WHERE status = 'success') AS completed,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE status = 'running') AS BIGINT) AS running,
+       min(run_date) AS first_run, max(run_date) AS last_run,
+       avg(epoch_us(finished_at) - epoch_us(started_at)) FILTER (WHERE status = 'success') / 1e6
+         AS mean_success_seconds
+FROM load_log GROUP BY feed, target
+"""

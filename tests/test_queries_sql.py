@@ -62,6 +62,8 @@ CASES = {
     "sink_weather_tables": (weather.sink_weather_tables, weather_sql.SINK_WEATHER_TABLES_SQL),
     "scan_weather_csv": (weather.scan_weather_csv, weather_sql.SCAN_WEATHER_CSV_SQL),
     "bar_reconciliation": (market.bar_reconciliation, market_sql.BAR_RECONCILIATION_SQL),
+    "session_volume": (market.session_volume, market_sql.SESSION_VOLUME_SQL),
+    "load_attempt_summary": (schedule.load_attempt_summary, schedule_sql.LOAD_ATTEMPT_SUMMARY_SQL),
     "weather_overlap_drift": (weather.weather_overlap_drift,
                               weather_sql.WEATHER_OVERLAP_DRIFT_SQL),
 }
