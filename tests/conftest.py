@@ -12,8 +12,9 @@ def spark():
     session = build_session(
         master="local[4]", app_name="lakefeeds-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": scratch})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
