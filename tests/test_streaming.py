@@ -1,7 +1,10 @@
 from datetime import date, datetime, timedelta, timezone
 
 
+from pyspark.sql import types as T
+
 from lakefeeds.operators import market as M
+from lakefeeds.sinks import csvfiles
 from lakefeeds.operators import social as S
 from lakefeeds.sinks import lake
 from lakefeeds.streaming import market as SM
@@ -49,12 +52,19 @@ def test_tick_stream_counts_redelivered_tick_once(spark, scratch):
             for i in range(6)]
     schema = "ticker string, ts timestamp, seq long, price double, size long, received_at timestamp"
     landing, updates, ck = f"{scratch}/landing", f"{scratch}/updates", f"{scratch}/ck"
+    files = f"{scratch}/files"
     spark.createDataFrame(rows[:4], schema).write.parquet(f"{landing}/c0")
-    SM.start_bar_updates(spark, f"{landing}/*", symbols, updates, ck).awaitTermination()
+    SM.start_bar_updates(spark, f"{landing}/*", symbols, updates, ck,
+                         files_root=files).awaitTermination()
     late = rows[4:] + [rows[1]]  # tick 1 is delivered again
     spark.createDataFrame(late, schema).write.parquet(f"{landing}/c1")
-    SM.start_bar_updates(spark, f"{landing}/*", symbols, updates, ck).awaitTermination()
+    SM.start_bar_updates(spark, f"{landing}/*", symbols, updates, ck,
+                         files_root=files).awaitTermination()
     bars = SM.current_bars(spark, updates).collect()
+    keys = [T.StructField("ticker", T.StringType()), T.StructField("bar_date", T.DateType())]
+    in_files = csvfiles.read_bar_files(spark, files, keys).collect()
+    assert [(r["bar_time"], r["close"], r["volume"]) for r in in_files] == [
+        ("2024-01-03 10:00:00+00:00", 15.0, 12)]
     assert len(bars) == 1
     b = bars[0]
     assert (b["open"], b["close"], b["volume"]) == (10.0, 15.0, 12)
