@@ -13,6 +13,7 @@ def _symbols(spark):
 
 
 def _ticks(spark, rows):
+    """Trade prints built by each test (made up for the test)."""
     return spark.createDataFrame(rows, "ticker string, ts timestamp, seq long, price double, "
                                        "size long")
 

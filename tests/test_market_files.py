@@ -14,6 +14,7 @@ SYMBOLS = "ticker string, asset_class string, exchange_zone string, listed_from
 
 
 def _feed(spark):
+    """Provider bars of one symbol, made up for the test."""
     t1 = datetime(2024, 1, 3, 1, tzinfo=timezone.utc)
     t2 = datetime(2024, 1, 3, 2, tzinfo=timezone.utc)
     rows = [

@@ -7,6 +7,7 @@ from lakefeeds.sinks import csvfiles
 
 
 def _days(spark, city, week, fetch_id, fetched_at, n=9, desc="Cold, bright"):
+    """Weather rows of one weekly fetch, made up for the test."""
     rows = []
     for i in range(n):
         d = week + timedelta(days=i)
