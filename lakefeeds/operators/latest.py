@@ -1,10 +1,12 @@
 """Pick the newest fetch of each key when a feed was fetched more than once.
 
-The choice is made on a small per-group aggregate (one row per key, partial
-aggregation map-side, so a key holding a third of all rows costs no more than
-any other), and applied to the wide rows with a semi join. Spark's adaptive
-execution broadcasts the chosen keys only once their measured size is below
-the broadcast threshold; otherwise it shuffles both sides.
+The choice is made on small per-fetch aggregates (partial aggregation
+map-side, so a key holding a third of all rows costs no more than any
+other). It is applied to the wide rows as an anti join with the
+*superseded* fetches: only reruns land there, so that side stays small as
+the feed grows, and adaptive execution broadcasts it once its measured size
+is under the broadcast threshold — the wide rows are then never shuffled.
+Beyond the threshold Spark shuffles both sides, still correctly.
 """
 
 from __future__ import annotations
@@ -29,8 +31,24 @@ def latest_fetch_ids(df: DataFrame, keys: list[str], fetch_col: str,
             .select(*keys, F.col("_best.f").alias(fetch_col), "fetches"))
 
 
-def keep_latest_fetch(df: DataFrame, keys: list[str], fetch_col: str,
-                      time_col: str) -> DataFrame:
-    """The rows of ``df`` that belong to the newest fetch of their key."""
-    chosen = latest_fetch_ids(df, keys, fetch_col, time_col).drop("fetches")
-    return df.join(chosen, [*keys, fetch_col], "left_semi")
+def superseded_fetches(df: DataFrame, keys: list[str], fetch_col: str,
+                       time_col: str) -> DataFrame:
+    """(keys, fetch) of every fetch that is not the newest of its key."""
+    per_fetch = df.groupBy(*keys, fetch_col).agg(F.max(time_col).alias("_t"))
+    best = F.max(F.struct(F.col("_t").alias("t"), F.col(fetch_col).alias("f")))
+    newest = per_fetch.groupBy(*keys).agg(best.alias("_best"))
+    return (per_fetch.join(newest, keys)
+            .where(F.col(fetch_col) != F.col("_best.f"))
+            .select(*keys, fetch_col))
+
+
+def keep_latest_fetch(df: DataFrame, keys: list[str], fetch_col: str, time_col: str,
+                      join_on: list[str] | None = None) -> DataFrame:
+    """The rows of ``df`` that belong to the newest fetch of their key.
+
+    ``join_on`` narrows the anti-join key when the fetch id alone is unique
+    (default: the keys and the fetch id).
+    """
+    on = join_on or [*keys, fetch_col]
+    gone = superseded_fetches(df, keys, fetch_col, time_col).select(*on)
+    return df.join(gone, on, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakefeeds.functions.timecols import (
     MICROS_PER_DAY, MICROS_PER_MINUTE, local_bar_text, local_date, local_minute_of_day,
     local_wall_micros, parse_bar_time)
-from lakefeeds.operators.latest import latest_fetch_ids
+from lakefeeds.operators.latest import keep_latest_fetch, latest_fetch_ids
 
 # Session bounds in exchange-local minutes of the day: pre-market opens at
 # 04:00, the regular session at 09:30, post-market at 16:00 and closes at 19:00.
@@ -184,8 +184,7 @@ def latest_bar_rows(bars: DataFrame) -> DataFrame:
     Rows equal in (fetch_id, bar_time) are identical copies, so a whole-row
     ``distinct`` (a hash aggregate, combined map-side) keeps one of each.
     """
-    chosen = latest_fetch_ids(bars, ["ticker", "run_date"], "fetch_id", "fetched_at").drop("fetches")
-    return bars.join(chosen, ["ticker", "run_date", "fetch_id"], "left_semi").distinct()
+    return keep_latest_fetch(bars, ["ticker", "run_date"], "fetch_id", "fetched_at").distinct()
 
 
 def latest_fetch_summary(bars: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakefeeds.functions.text import matches_all_keywords
 from lakefeeds.functions.timecols import created_date, parse_utc_instant, weekday_name
-from lakefeeds.operators.latest import latest_fetch_ids
+from lakefeeds.operators.latest import keep_latest_fetch, latest_fetch_ids
 from lakefeeds.schemas import METRIC_NAMES
 
 # Pages kept of one request's cursor chain.
@@ -41,10 +41,14 @@ def landed_requests(pages: DataFrame) -> DataFrame:
 
 
 def landed_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Pages of the landed request of each (query, extract_date), at most ``max_pages`` each."""
-    chosen = landed_requests(pages).select("request_id")
-    return (pages.where(F.col("page_no") <= max_pages)
-            .join(chosen, "request_id", "left_semi"))
+    """Pages of the landed request of each (query, extract_date), at most ``max_pages`` each.
+
+    A request id belongs to one (query, extract_date), so dropping the pages
+    of superseded requests (reruns, a small set) keeps exactly the landed ones.
+    """
+    return keep_latest_fetch(pages.where(F.col("page_no") <= max_pages),
+                             ["query", "extract_date"], "request_id", "fetched_at",
+                             join_on=["request_id"])
 
 
 def first_requests(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakefeeds.operators.latest import latest_fetch_ids
+from lakefeeds.operators.latest import keep_latest_fetch, latest_fetch_ids
 from lakefeeds.schemas import CONDITION_COLUMNS, TEMPERATURE_COLUMNS, WEATHER_COLUMNS
 
 DAYS_PER_FETCH = 8
@@ -25,16 +25,15 @@ def weekly_rows(days: DataFrame) -> DataFrame:
     """Rows of the newest fetch of each (city, week) inside its eight-day
     window, repeats once, with ``idx``: the 0-based position in date order.
 
-    The newest fetch is chosen on a one-row-per-week aggregate and applied
-    with a semi join. Repeated rows are identical copies, so a whole-row
+    The newest fetch is chosen on per-fetch aggregates and applied as an
+    anti join with the superseded fetches. Repeated rows are identical copies, so a whole-row
     ``distinct`` removes them: a hash aggregate that collapses copies
     map-side however many there are. The index window then sees at most
     eight rows per (city, week).
     Columns: city, week, idx, the 33 provider columns.
     """
-    chosen = latest_fetch_ids(days, ["city", "week"], "fetch_id", "fetched_at").drop("fetches")
-    kept = (days.where(in_fetch_window())
-            .join(chosen, ["city", "week", "fetch_id"], "left_semi")
+    kept = (keep_latest_fetch(days, ["city", "week"], "fetch_id", "fetched_at")
+            .where(in_fetch_window())
             .select("city", "week", "fetch_id", *WEATHER_COLUMNS).distinct())
     idx = F.row_number().over(Window.partitionBy("city", "week").orderBy("datetime")) - 1
     return kept.select("city", "week", idx.cast("int").alias("idx"), *WEATHER_COLUMNS)
