@@ -147,14 +147,20 @@ def hourly_bars(ticks: DataFrame, symbols: DataFrame, asset_class: str | None =
     Repeated prints (same ``seq``) count once; ``prepost=False`` builds stock
     bars from the regular session only. Columns: ticker, exchange_zone,
     bar_start and the seven bar values.
+
+    The only full exchange of the ticks is the print deduplication; its rows
+    carry just ticker, bar key, seq, ts, price and size. Zone and asset class
+    depend on the ticker alone and are joined back onto the (far fewer) bars.
     """
-    keys = ["ticker", "exchange_zone", "asset_class", "bar_key"]
+    keys = ["ticker", "bar_key"]
     t = with_bar_key(ticks_with_symbols(ticks, symbols, asset_class), prepost)
-    bars = (distinct_prints(t, keys, ["ts", "price", "size"])
+    bars = (distinct_prints(t.select("ticker", "bar_key", "seq", "ts", "price", "size"), keys,
+                            ["ts", "price", "size"])
             .groupBy(*keys).agg(*bar_measures(), F.count("bar_key").alias("_keyed")))
+    sym = symbols.select("ticker", "asset_class", "exchange_zone")
     # Out-of-hours ticks share a null key; dropping that group after the
     # aggregate keeps the filter from being pushed under the key projection.
-    return (bars.where(F.col("_keyed") > 0)
+    return (bars.where(F.col("_keyed") > 0).join(sym, "ticker")
             .select("ticker", "exchange_zone", bar_start_of_key().alias("bar_start"),
                     "open", "high", "low", "close", "volume", "dividends", "stock_splits"))
 
