@@ -82,7 +82,8 @@ def daily_run(spark: SparkSession, pages: DataFrame, run_date: str | date, root:
     silver_to_gold(spark, dirs["silver"], dirs["gold"], run_date, upto=run_date)
 
 
-def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> DataFrame:
+def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run,
+                         extra_sums: list[str] | None = None) -> DataFrame:
     """Gold snapshots for every run date at once.
 
     Snapshot P aggregates the posts of extract dates <= P. Instead of
@@ -94,7 +95,10 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
 
     ``posts`` has query, extract_date, created_at, author_id and the four
     metrics; ``run_dates`` has ``process_date``; ``last_run`` is the last run date.
+    ``extra_sums`` names further numeric columns carried as running sums
+    (output as ``n_<name>s``).
     """
+    extra = extra_sums or []
     g = posts.withColumn("created_date", created_date("created_at"))
     keys = ["query", "created_date"]
     new_authors = (g.where(F.col("author_id").isNotNull())
@@ -102,7 +106,8 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
                    .groupBy(*keys, "extract_date").agg(F.count(F.lit(1)).alias("new_authors")))
     sums = g.groupBy(*keys, "extract_date").agg(
         *[F.sum(m).alias(f"s_{m}") for m in METRIC_NAMES],
-        *[F.count(m).alias(f"c_{m}") for m in METRIC_NAMES])
+        *[F.count(m).alias(f"c_{m}") for m in METRIC_NAMES],
+        *[F.sum(x).alias(f"x_{x}") for x in extra])
     on = [sums["query"] == new_authors["query"],
           sums["created_date"].eqNullSafe(new_authors["created_date"]),
           sums["extract_date"] == new_authors["extract_date"]]
@@ -115,7 +120,8 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
         F.lead("extract_date").over(w).alias("_next"),
         F.sum("new_authors").over(running).alias("n_tweets"),
         *[F.when(F.sum(f"c_{m}").over(running) > 0, F.sum(f"s_{m}").over(running))
-          .alias(m) for m in METRIC_NAMES])
+          .alias(m) for m in METRIC_NAMES],
+        *[F.sum(f"x_{x}").over(running).alias(f"n_{x}s") for x in extra])
     last = F.to_date(F.lit(str(last_run)))
     until = F.coalesce(F.date_sub("_next", 1), last)
     spread = totals.select(
@@ -126,7 +132,8 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run) -> Da
                     F.col("like_count").alias("n_likes"), F.col("quote_count").alias("n_quote"),
                     F.col("reply_count").alias("n_reply"),
                     F.col("retweet_count").alias("n_retweet"),
-                    weekday_name("created_date").alias("weekday")))
+                    weekday_name("created_date").alias("weekday"),
+                    *[F.col(f"n_{x}s") for x in extra]))
 
 
 def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = False,

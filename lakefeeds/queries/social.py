@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakefeeds.functions.timecols import created_date, utc_date, weekday_name
 from lakefeeds.operators import social as S
@@ -251,3 +252,39 @@ def latest_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.backfill(spark, tables.search_pages(spark, tables_dir), root)
     gold = lake.read_gold(spark, jobs.lake_dirs(root)["gold"])
     return lake.latest_snapshot(gold).select("query", "process_date", *GOLD_OUTPUT[1:])
+
+
+def late_post_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each daily snapshot revised creation dates already reported.
+
+    Snapshot P covers the landed posts of extract dates up to P. For each
+    (query, created_date) already present in the previous snapshot, a row per
+    later snapshot whose numbers changed: the authors, likes and posts that
+    late-arriving posts added. The window runs per (query, created_date) over
+    at most one row per run date.
+    """
+    pages = S.landed_pages(S.with_post_fields(tables.search_pages(spark, tables_dir),
+                                              S.ENGAGEMENT_FIELDS))
+    posts = S.engagement_posts(pages).withColumn("post", F.lit(1))
+    run_dates = pages.select(F.col("extract_date").alias("process_date")).distinct()
+    last_run = pages.agg(F.max("extract_date")).first()[0]
+    if last_run is None:
+        return spark.createDataFrame([], REVISION_SCHEMA)
+    snaps = jobs.cumulative_snapshots(posts, run_dates, last_run, extra_sums=["post"])
+    w = Window.partitionBy("query", "created_date").orderBy("process_date")
+    prev = {c: F.lag(c).over(w) for c in ("process_date", "n_tweets", "n_likes", "n_posts")}
+    return (snaps.select("query", "created_date", "process_date", "n_tweets", "n_likes",
+                         "n_posts", *[v.alias(f"_prev_{k}") for k, v in prev.items()])
+            .where(F.col("_prev_process_date").isNotNull()
+                   & (F.col("n_posts") != F.col("_prev_n_posts")))
+            .select("query", "created_date", "process_date",
+                    F.col("_prev_process_date").alias("previous_process_date"),
+                    (F.col("n_tweets") - F.col("_prev_n_tweets")).alias("authors_added"),
+                    (F.coalesce("n_likes", F.lit(0)) - F.coalesce("_prev_n_likes", F.lit(0)))
+                    .alias("likes_added"),
+                    (F.col("n_posts") - F.col("_prev_n_posts")).alias("posts_added")))
+
+
+REVISION_SCHEMA = ("query string, created_date date, process_date date, "
+                   "previous_process_date date, authors_added long, likes_added long, "
+                   "posts_added long")

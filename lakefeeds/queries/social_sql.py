@@ -288,3 +288,21 @@ SELECT page_id, 'user', CAST(pos - 1 AS INTEGER), NULL, NULL, u.created_at, u.id
 FROM (SELECT page_id, unnest(includes.users) AS u, generate_subscripts(includes.users, 1) AS pos
       FROM search_pages)
 """
+
+LATE_POST_REVISIONS_SQL = LANDED_POSTS + """
+, snaps AS (SELECT DISTINCT extract_date AS p FROM search_pages),
+g AS (
+  SELECT s.p AS process_date, f.query, f.created_date, count(DISTINCT f.author_id) AS n_tweets,
+         sum(f.like_count) AS n_likes, count(*) AS n_posts
+  FROM flat f JOIN snaps s ON f.extract_date <= s.p
+  GROUP BY s.p, f.query, f.created_date
+), l AS (
+  SELECT *, lag(process_date) OVER w AS pp, lag(n_tweets) OVER w AS pt,
+         lag(n_likes) OVER w AS pl, lag(n_posts) OVER w AS pn
+  FROM g WINDOW w AS (PARTITION BY query, created_date ORDER BY process_date)
+)
+SELECT query, created_date, process_date, pp AS previous_process_date,
+       n_tweets - pt AS authors_added, CAST(coalesce(n_likes, 0) - coalesce(pl, 0) AS BIGINT) AS likes_added,
+       n_posts - pn AS posts_added
+FROM l WHERE pp IS NOT NULL AND n_posts <> pn
+"""
