@@ -24,7 +24,6 @@ POST_FIELDS = ["author_id", "conversation_id", "created_at", "id", "in_reply_to_
 SILVER_FIELDS = ["author_id", "conversation_id", "created_at", "id", "public_metrics", "text"]
 # Element fields the engagement aggregates read.
 ENGAGEMENT_FIELDS = ["author_id", "created_at", "public_metrics"]
-USER_FIELDS = ["created_at", "id", "name", "username"]
 
 
 # --- which fetch is landed -------------------------------------------------
@@ -94,9 +93,9 @@ def explode_post_fields(pages: DataFrame) -> DataFrame:
 
 
 def flatten_posts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Silver post rows: author_id, conversation_id, created_at, id, the four
-    metrics and text, after the ``keep`` columns. ``lang`` and
-    ``in_reply_to_user_id`` are left out.
+    """Silver post rows: author_id, conversation_id, created_at, id, every
+    field of ``public_metrics`` (a star expansion) and text, after the
+    ``keep`` columns. ``lang`` and ``in_reply_to_user_id`` are left out.
     """
     keep = keep or ["page_id"]
     pos = ["pos"] if "page_id" in keep else []
@@ -104,16 +103,17 @@ def flatten_posts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return exploded.select(
         *keep, *pos,
         *[F.col(f"post.{f}").alias(f) for f in ("author_id", "conversation_id", "created_at", "id")],
-        *[F.col(f"post.public_metrics.{m}").alias(m) for m in METRIC_NAMES],
+        F.col("post.public_metrics.*"),
         F.col("post.text").alias("text"))
 
 
 def flatten_users(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of ``includes.users``, all four fields, no deduplication."""
+    """One row per element of ``includes.users``, all its fields (a star
+    expansion, so fields a provider adds flow through), no deduplication."""
     keep = keep or ["page_id"]
     pos = ["pos"] if "page_id" in keep else []
     return (pages.select(*keep, F.posexplode("includes.users").alias("pos", "user"))
-            .select(*keep, *pos, *[F.col(f"user.{f}").alias(f) for f in USER_FIELDS]))
+            .select(*keep, *pos, "user.*"))
 
 
 def project_requested_fields(pages: DataFrame) -> DataFrame:

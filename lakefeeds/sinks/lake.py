@@ -91,9 +91,12 @@ def write_bronze(pages: DataFrame, root: str) -> None:
     write_partitions(bronze_rows(pages), root, ["query", "extract_date"], fmt="json")
 
 
-def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """All bronze partitions with the declared page schema."""
-    return spark.read.schema(BRONZE_READ).json(root)
+def read_bronze(spark: SparkSession, root: str,
+                schema: T.StructType | None = BRONZE_READ) -> DataFrame:
+    """All bronze partitions with the declared page schema (``schema=None``
+    infers it from the files, which also picks up new provider fields)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(root)
 
 
 def page_json_lines(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -128,9 +131,12 @@ def clear_silver_partition(spark: SparkSession, root: str, table: str, query: st
                                          process_date=process_date), fmt=fmt)
 
 
-def read_silver_posts(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
-    """Every silver post partition as one table, partition values as columns."""
-    return spark.read.schema(SILVER_POST_READ).format(fmt).load(f"{root.rstrip('/')}/tweet")
+def read_silver_posts(spark: SparkSession, root: str, fmt: str = "json",
+                      schema: T.StructType | None = SILVER_POST_READ) -> DataFrame:
+    """Every silver post partition as one table, partition values as columns
+    (``schema=None`` infers the schema)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.format(fmt).load(f"{root.rstrip('/')}/tweet")
 
 
 def read_silver_users(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:

@@ -2,6 +2,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from lakefeeds.operators import social as S
 from lakefeeds.plans import social as jobs
 from lakefeeds.sinks import lake
 from pagesdata import WORKED_CASE, chain, page_table
@@ -107,3 +108,17 @@ def test_command_line_steps(spark, scratch):
                "--process-date", "2024-01-01"])
     gold = lake.read_gold(spark, dirs["gold"]).collect()
     assert {r["created_date"] for r in gold} == {date(2024, 1, 1), date(2024, 1, 2)}
+
+
+def test_new_provider_fields_flow_through(spark, scratch):
+    # a page whose user records carry a field the declared schema lacks (made up for the test)
+    line = ('{"data":[{"id":"1","author_id":"a","conversation_id":"1","created_at":"2024-01-01",'
+            '"text":"t","public_metrics":{"like_count":1,"bookmark_count":4}}],'
+            '"includes":{"users":[{"id":"a","name":"Zoë","verified":true}]}}')
+    path = f"{scratch}/bronze/query=q/extract_date=2024-01-01"
+    spark.createDataFrame([(line,)], "value string").write.text(path)
+    pages = lake.read_bronze(spark, f"{scratch}/bronze", schema=None)
+    users = S.flatten_users(pages, keep=["query"])
+    assert "verified" in users.columns and users.first()["verified"] is True
+    posts = S.flatten_posts(pages, keep=["query"])
+    assert "bookmark_count" in posts.columns and posts.first()["bookmark_count"] == 4
