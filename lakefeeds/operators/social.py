@@ -52,8 +52,10 @@ def landed_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def first_requests(pages: DataFrame) -> DataFrame:
     """Per (query, extract_date), the request fetched first (ties: smaller id)."""
-    first = F.min(F.struct(F.col("fetched_at").alias("t"), F.col("request_id").alias("r")))
-    return (pages.groupBy("query", "extract_date").agg(first.alias("_f"))
+    per_request = (pages.groupBy("query", "extract_date", "request_id")
+                   .agg(F.min("fetched_at").alias("_t")))
+    first = F.min(F.struct(F.col("_t").alias("t"), F.col("request_id").alias("r")))
+    return (per_request.groupBy("query", "extract_date").agg(first.alias("_f"))
             .select("query", "extract_date", F.col("_f.r").alias("request_id")))
 
 
