@@ -76,3 +76,65 @@ def test_engagement_does_not_depend_on_partitioning(spark, data_dir):
     a = S.daily_engagement(S.engagement_posts(S.landed_pages(pages))).collect()
     b = S.daily_engagement(S.engagement_posts(S.landed_pages(pages.repartition(11)))).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def _brute_force_bars(rows):
+    """Session bars computed row by row with zoneinfo, for comparison."""
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
+    ny = ZoneInfo("America/New_York")
+    seen, groups = set(), {}
+    for ticker, ts, seq, price, size in rows:
+        if seq in seen or price is None:
+            continue
+        seen.add(seq)
+        local = ts.astimezone(ny)
+        m = local.hour * 60 + local.minute
+        if m < 240 or m >= 1140:
+            continue
+        anchor = 240 if m < 570 else (570 if m < 960 else 960)
+        start_min = anchor + 60 * ((m - anchor) // 60)
+        start_local = datetime(local.year, local.month, local.day, tzinfo=ny) + timedelta(
+            minutes=start_min)
+        start = start_local.astimezone(timezone.utc).replace(tzinfo=None)
+        groups.setdefault((ticker, start), []).append((ts, seq, price, size))
+    out = {}
+    for key, ticks in groups.items():
+        ticks.sort(key=lambda t: (t[0], t[1]))
+        prices = [t[2] for t in ticks]
+        sizes = [t[3] for t in ticks if t[3] is not None]
+        out[key] = (prices[0], max(prices), min(prices), prices[-1], sum(sizes))
+    return out
+
+
+tick_rows = st.lists(st.tuples(
+    st.sampled_from(["2024-03-08", "2024-03-10", "2024-03-11", "2024-11-03", "2024-11-04"]),
+    st.integers(0, 24 * 60 - 1), st.integers(0, 59), st.integers(1, 40),
+    st.one_of(st.none(), st.floats(1, 100, allow_nan=False)), st.one_of(st.none(),
+                                                                         st.integers(0, 500))),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(tick_rows)
+def test_session_bars_match_a_brute_force(spark, generated):
+    from datetime import datetime, timedelta, timezone
+    from lakefeeds.operators import market as M
+    rows, by_seq = [], {}
+    for day, minute, second, seq, price, size in generated:
+        # made-up prints; a repeated seq repeats the first print exactly
+        if seq in by_seq:
+            rows.append(by_seq[seq])
+            continue
+        ts = (datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
+              + timedelta(hours=4, minutes=minute, seconds=second))
+        by_seq[seq] = ("ACME", ts, seq, price, size)
+        rows.append(by_seq[seq])
+    ticks = spark.createDataFrame(rows, "ticker string, ts timestamp, seq long, price double, "
+                                        "size long")
+    symbols = spark.createDataFrame([("ACME", "stock", "America/New_York")],
+                                    "ticker string, asset_class string, exchange_zone string")
+    got = {(r["ticker"], r["bar_start"]): (r["open"], r["high"], r["low"], r["close"],
+                                          r["volume"])
+           for r in M.hourly_bars(ticks, symbols).collect()}
+    assert got == _brute_force_bars(rows)
