@@ -139,3 +139,31 @@ def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(landing))
     return daily_bar_load(spark, spark.read.parquet(landing), symbols, asset_class, root)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line for schedulers.
+
+    ``daily --feed <bar feed parquet> --symbols <symbols parquet> --asset-class stock|crypto
+    --root <lake root>`` loads the fetched bars; ``ticks --ticks <ticks parquet> --symbols
+    <symbols parquet> --root <folder>`` builds the bar files from trade prints.
+    """
+    import argparse
+    parser = argparse.ArgumentParser(description="Market lake jobs")
+    parser.add_argument("job", choices=["daily", "ticks"])
+    parser.add_argument("--feed")
+    parser.add_argument("--ticks")
+    parser.add_argument("--symbols", required=True)
+    parser.add_argument("--asset-class", default="stock", choices=["stock", "crypto"])
+    parser.add_argument("--root", required=True)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"lakefeeds_market_{args.job}").getOrCreate()
+    symbols = spark.read.parquet(args.symbols)
+    if args.job == "daily":
+        daily_bar_load(spark, spark.read.parquet(args.feed), symbols, args.asset_class, args.root)
+    else:
+        ticks_to_bar_files(spark, spark.read.parquet(args.ticks), symbols, args.root)
+
+
+if __name__ == "__main__":
+    main()

@@ -58,3 +58,18 @@ def load_from_provider(spark: SparkSession, cities: DataFrame, first_week, last_
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week").parquet(landing))
     return weekly_load(spark.read.parquet(landing), root)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line for schedulers: ``--days <weather days parquet> --root <lake root>``."""
+    import argparse
+    parser = argparse.ArgumentParser(description="Weekly weather load")
+    parser.add_argument("--days", required=True)
+    parser.add_argument("--root", required=True)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("lakefeeds_weather").getOrCreate()
+    weekly_load(spark.read.parquet(args.days), args.root)
+
+
+if __name__ == "__main__":
+    main()

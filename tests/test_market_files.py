@@ -87,3 +87,15 @@ def test_provider_layout_files_with_crlf_and_lf(spark, scratch):
     assert rows["ACME"]["bar_start"] == datetime(2024, 1, 2, 14, 30)
     assert rows["ACME"]["utc_offset"] == "-05:00" and rows["ACME"]["stock_splits"] == 0.0
     assert rows["COIN"]["volume"] is None and rows["COIN"]["utc_offset"] == "+00:00"
+
+
+def test_command_line_loads(spark, data_dir, scratch):
+    tables_dir = f"{data_dir}/sf0.001"
+    P.main(["daily", "--feed", f"{tables_dir}/bar_feed.parquet", "--symbols",
+            f"{tables_dir}/symbols.parquet", "--asset-class", "crypto", "--root", scratch])
+    back = csvfiles.read_bar_files(spark, f"{scratch}/crypto", P.DAILY_KEYS)
+    assert back.count() > 0
+    from lakefeeds.plans import weather as W
+    W.main(["--days", f"{tables_dir}/weather_days.parquet", "--root", f"{scratch}/weather"])
+    counts = W.written_table_counts(spark, f"{scratch}/weather").collect()
+    assert counts and all(r["max_idx"] <= 7 for r in counts)
