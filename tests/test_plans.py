@@ -44,3 +44,21 @@ def test_engagement_scan_skips_post_text(spark, data_dir):
 def test_keyword_filter_reads_only_id_and_text(spark, data_dir):
     plan = _plan(social.filter_keywords(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<page_id:bigint,data:array<struct<id:string,text:string>>>" in plan
+
+
+def test_single_day_silver_step_prunes_bronze_partitions(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from lakefeeds.plans import social as jobs
+    from lakefeeds.sinks import lake
+    from lakefeeds.sources import tables
+    jobs.land(tables.search_pages(spark, f"{data_dir}/sf0.001"), scratch)
+    day = lake.read_bronze(spark, scratch).where(F.col("extract_date") == F.lit("2024-01-24"))
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(extract_date" in plan and "2024-01-24" in plan
+
+
+def test_no_single_partition_exchange_on_fact_data(spark, data_dir):
+    for df in (social.daily_engagement(spark, f"{data_dir}/sf0.001"),
+               market.hourly_bars(spark, f"{data_dir}/sf0.001")):
+        assert "SinglePartition" not in _plan(df)
