@@ -8,13 +8,11 @@ from lakefeeds.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="lakefeeds-tests-")
-    session = build_session(
-        master="local[4]", app_name="lakefeeds-tests", shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": scratch})
+    session = build_session(master="local[4]", app_name="lakefeeds-tests", shuffle_partitions=4)
+    # Use the session's shared folder; only where none is set, a fresh local one.
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakefeeds-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
