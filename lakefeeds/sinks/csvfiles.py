@@ -62,7 +62,7 @@ def read_bar_files_by_name(spark: SparkSession, root: str) -> DataFrame:
     name = r"^(.+)_(\d{8})\.csv$"
     instant, offset = parse_bar_time(F.col("Datetime"))
     return df.select(F.regexp_extract("_file", name, 1).alias("ticker"),
-                     F.to_date(F.regexp_extract("_file", name, 2), "yyyyMMdd").alias("run_date"),
+                     F.try_to_date(F.regexp_extract("_file", name, 2), "yyyyMMdd").alias("run_date"),
                      instant.alias("bar_start"), offset.alias("utc_offset"),
                      *[F.col(f"`{h}`").alias(c) for c, h in list(BAR_HEADER_OF.items())[1:]])
 

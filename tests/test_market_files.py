@@ -82,6 +82,8 @@ def test_provider_layout_files_with_crlf_and_lf(spark, scratch):
     with open(f"{root}/COIN/COIN_20240103.csv", "w", newline="") as fh:
         fh.write(",Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits\n"
                  "0,2024-01-02 23:00:00+00:00,5.0,6.0,4.0,5.5,,0.0,0.0\n")
+    with open(f"{root}/COIN/notes.csv", "w", newline="") as fh:  # a stray file, no date
+        fh.write(",Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits\n")
     rows = {r["ticker"]: r for r in csvfiles.read_bar_files_by_name(spark, scratch).collect()}
     assert rows["ACME"]["run_date"] == date(2024, 1, 3)
     assert rows["ACME"]["bar_start"] == datetime(2024, 1, 2, 14, 30)
