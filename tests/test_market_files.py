@@ -101,3 +101,9 @@ def test_command_line_loads(spark, data_dir, scratch):
     W.main(["--days", f"{tables_dir}/weather_days.parquet", "--root", f"{scratch}/weather"])
     counts = W.written_table_counts(spark, f"{scratch}/weather").collect()
     assert counts and all(r["max_idx"] <= 7 for r in counts)
+
+
+def test_writing_daily_files_twice_gives_the_same_rows(spark, scratch):
+    first = sorted(map(tuple, P.write_daily_bar_files(spark, _feed(spark), scratch).collect()))
+    second = sorted(map(tuple, P.write_daily_bar_files(spark, _feed(spark), scratch).collect()))
+    assert first == second and len(first) == 3
