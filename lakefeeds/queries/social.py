@@ -288,3 +288,15 @@ def late_post_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 REVISION_SCHEMA = ("query string, created_date date, process_date date, "
                    "previous_process_date date, authors_added long, likes_added long, "
                    "posts_added long")
+
+
+def author_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and engagement per (query, created_date, author_id) over landed posts.
+
+    The input of top-author reports. Posts without an author are left out;
+    repeats count again, as in the daily engagement. The very active author
+    is combined map-side like any other.
+    """
+    posts = _landed_posts(spark, tables_dir).where(F.col("author_id").isNotNull())
+    return (posts.groupBy("query", created_date("created_at").alias("created_date"), "author_id")
+            .agg(F.count(F.lit(1)).alias("posts"), *S.engagement_measures()[1:]))

@@ -306,3 +306,11 @@ SELECT query, created_date, process_date, pp AS previous_process_date,
        n_posts - pn AS posts_added
 FROM l WHERE pp IS NOT NULL AND n_posts <> pn
 """
+
+AUTHOR_DAILY_ACTIVITY_SQL = LANDED_POSTS + """
+SELECT query, created_date, author_id, count(*) AS posts,
+       CAST(sum(like_count) AS BIGINT) AS n_likes, CAST(sum(quote_count) AS BIGINT) AS n_quote,
+       CAST(sum(reply_count) AS BIGINT) AS n_reply, CAST(sum(retweet_count) AS BIGINT) AS n_retweet
+FROM flat WHERE author_id IS NOT NULL
+GROUP BY query, created_date, author_id
+"""

@@ -64,6 +64,8 @@ CASES = {
     "bar_reconciliation": (market.bar_reconciliation, market_sql.BAR_RECONCILIATION_SQL),
     "session_volume": (market.session_volume, market_sql.SESSION_VOLUME_SQL),
     "late_post_revisions": (social.late_post_revisions, social_sql.LATE_POST_REVISIONS_SQL),
+    "author_daily_activity": (social.author_daily_activity,
+                              social_sql.AUTHOR_DAILY_ACTIVITY_SQL),
     "load_attempt_summary": (schedule.load_attempt_summary, schedule_sql.LOAD_ATTEMPT_SUMMARY_SQL),
     "weather_overlap_drift": (weather.weather_overlap_drift,
                               weather_sql.WEATHER_OVERLAP_DRIFT_SQL),
