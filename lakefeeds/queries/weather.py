@@ -88,3 +88,15 @@ def weather_overlap_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("city", "datetime", "earlier_week", "later_week",
                         *[(F.col(f"l_{m}") - F.col(f"e_{m}")).alias(f"{m}_change")
                           for m in measures])
+
+
+def weather_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (city, week) of the newest fetch's eight days: days held,
+    lowest minimum and highest maximum temperature, mean of the daily means,
+    total precipitation and the number of days with precipitation."""
+    weekly = W.weekly_rows(tables.weather_days(spark, tables_dir))
+    return (weekly.groupBy("city", "week")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("tempmin").alias("tempmin_low"),
+                 F.max("tempmax").alias("tempmax_high"), F.avg("temp").alias("temp_mean"),
+                 F.sum("precip").alias("precip_total"),
+                 F.count(F.when(F.col("precip") > 0, True)).alias("wet_days")))

@@ -77,3 +77,10 @@ FROM weekly e JOIN weekly l
   ON e.city = l.city AND e.datetime = l.datetime AND l.datetime = l.week
  AND e.week = l.week - INTERVAL 7 DAY
 """
+
+WEATHER_WEEKLY_SUMMARY_SQL = WEEKLY_ROWS + """
+SELECT city, week, count(*) AS days, min(tempmin) AS tempmin_low, max(tempmax) AS tempmax_high,
+       avg(temp) AS temp_mean, sum(precip) AS precip_total,
+       count(*) FILTER (WHERE precip > 0) AS wet_days
+FROM weekly GROUP BY city, week
+"""

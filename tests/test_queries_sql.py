@@ -67,6 +67,8 @@ CASES = {
     "author_daily_activity": (social.author_daily_activity,
                               social_sql.AUTHOR_DAILY_ACTIVITY_SQL),
     "load_attempt_summary": (schedule.load_attempt_summary, schedule_sql.LOAD_ATTEMPT_SUMMARY_SQL),
+    "weather_weekly_summary": (weather.weather_weekly_summary,
+                               weather_sql.WEATHER_WEEKLY_SUMMARY_SQL),
     "weather_overlap_drift": (weather.weather_overlap_drift,
                               weather_sql.WEATHER_OVERLAP_DRIFT_SQL),
 }
