@@ -17,6 +17,7 @@ DAYS_PER_FETCH = 8
 
 
 def in_fetch_window(week_col: str = "week", day_col: str = "datetime"):
+    """True for days inside a weekly fetch's eight days, week .. week + 7."""
     return ((F.col(day_col) >= F.col(week_col))
             & (F.col(day_col) <= F.date_add(F.col(week_col), DAYS_PER_FETCH - 1)))
 

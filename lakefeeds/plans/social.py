@@ -63,6 +63,7 @@ def silver_to_gold(spark: SparkSession, src: str, dest: str, process_date: str |
 
 
 def lake_dirs(root: str) -> dict[str, str]:
+    """Bronze, silver and gold folders under a lake root."""
     root = root.rstrip("/")
     return {"bronze": f"{root}/bronze", "silver": f"{root}/silver", "gold": f"{root}/gold"}
 

@@ -62,14 +62,17 @@ def filter_symbol_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_bar_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (ticker, run_date): the kept provider fetch, how many fetches, its distinct bars."""
     return M.latest_fetch_summary(tables.bar_feed(spark, tables_dir))
 
 
 def fan_out_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market request table: one row per symbol and scheduled run date."""
     return C.fan_out_symbols(tables.symbols(spark, tables_dir), RUN_START, RUN_END)
 
 
 def bar_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled symbol run dates with no provider bars although the market was open."""
     return C.bar_gaps(tables.symbols(spark, tables_dir), tables.bar_feed(spark, tables_dir),
                       tables.market_holidays(spark, tables_dir), RUN_START, RUN_END)
 

@@ -40,10 +40,12 @@ def daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct authors per creation date over the landed posts."""
     return S.daily_distinct_authors(_landed_posts(spark, tables_dir))
 
 
 def daily_metric_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes, quotes, replies and reposts summed per creation date, repeats counted."""
     return S.daily_metric_sums(_landed_posts(spark, tables_dir))
 
 
@@ -54,32 +56,39 @@ def keyword_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per creation date (HyperLogLog, within a few percent)."""
     return S.approx_daily_authors(_landed_posts(spark, tables_dir))
 
 
 def explode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post element of every page, every field kept."""
     return S.explode_post_fields(tables.search_pages(spark, tables_dir))
 
 
 def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post elements in the silver post columns, metrics lifted out of their struct."""
     return S.flatten_posts(tables.search_pages(spark, tables_dir))
 
 
 def flatten_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per included user element of every page, no deduplication."""
     return S.flatten_users(tables.search_pages(spark, tables_dir))
 
 
 def project_requested_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and users narrowed to the fields asked of the provider, in one table."""
     return S.project_requested_fields(tables.search_pages(spark, tables_dir))
 
 
 def filter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts holding every keyword of the search as a whole token, any case."""
     posts = S.explode_posts(tables.search_pages(spark, tables_dir), fields=["id", "text"]).select(
         "page_id", "pos", F.col("post.id").alias("id"), F.col("post.text").alias("text"))
     return S.filter_keywords(posts, KEYWORD_QUERY)
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts created inside the half-open UTC window."""
     posts = S.explode_posts(tables.search_pages(spark, tables_dir),
                             fields=["id", "created_at"]).select(
         "page_id", "pos", F.col("post.id").alias("id"),
@@ -88,10 +97,12 @@ def filter_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expand_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the included user record of each author of its posts."""
     return S.expand_authors(tables.search_pages(spark, tables_dir))
 
 
 def created_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post's creation date and weekday parsed from its text timestamp."""
     posts = S.explode_posts(tables.search_pages(spark, tables_dir), fields=["created_at"]).select(
         "page_id", "pos", F.col("post.created_at").alias("created_at"))
     return (posts.withColumn("created_date", created_date("created_at"))
@@ -109,18 +120,22 @@ def decode_page_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reachable pages of each cursor chain, capped, with where a chain was cut."""
     return S.limit_pages(tables.search_pages(spark, tables_dir))
 
 
 def search_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch: pages and posts received, fetch times, completeness, cap."""
     return S.fetch_summary(tables.search_pages(spark, tables_dir))
 
 
 def latest_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query and day: which fetch is landed, and its pages and posts."""
     return S.landing_summary(tables.search_pages(spark, tables_dir))
 
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search request URL and window per query and extract date."""
     pairs = tables.search_pages(spark, tables_dir).select("query", "extract_date").distinct()
     return build_search_requests(pairs, SEARCH_BASE_URL)
 

@@ -24,23 +24,28 @@ TIMELINE_COLUMNS = ["name", "tempmin", "temp", "tempmax", "precip", "preciptype"
 
 
 def project_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, minimum, mean and maximum temperature of each weekly fetch, indexed."""
     return W.temperatures(W.weekly_rows(tables.weather_days(spark, tables_dir)))
 
 
 def project_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, description and icon of each weekly fetch, indexed."""
     return W.conditions(W.weekly_rows(tables.weather_days(spark, tables_dir)))
 
 
 def latest_weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and week: the kept fetch, how many fetches, its days."""
     return W.latest_fetch_summary(tables.weather_days(spark, tables_dir))
 
 
 def weather_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeline request URL per city and Monday run."""
     cities = tables.weather_days(spark, tables_dir).select("city").distinct()
     return build_weather_requests(cities, FIRST_WEEK, LAST_WEEK, WEATHER_BASE_URL)
 
 
 def weather_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day in the range, the row of the newest fetch covering it."""
     return W.timeline(tables.weather_days(spark, tables_dir), TIMELINE_START, TIMELINE_END,
                       TIMELINE_COLUMNS)
 

@@ -140,6 +140,7 @@ def read_silver_posts(spark: SparkSession, root: str, fmt: str = "json",
 
 
 def read_silver_users(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """Every silver user partition as one table, partition values as columns."""
     return spark.read.schema(SILVER_USER_READ).format(fmt).load(f"{root.rstrip('/')}/user")
 
 

@@ -13,6 +13,7 @@ FEED_TABLES = ("search_pages", "price_ticks", "bar_feed", "weather_days", "symbo
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one feed table under the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -22,28 +23,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched search result pages."""
     return read_table(spark, tables_dir, "search_pages")
 
 
 def price_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade prints."""
     return read_table(spark, tables_dir, "price_ticks")
 
 
 def bar_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider hourly bars as fetched per ticker and run date."""
     return read_table(spark, tables_dir, "bar_feed")
 
 
 def weather_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of weekly weather timeline fetches."""
     return read_table(spark, tables_dir, "weather_days")
 
 
 def symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed instruments with asset class and exchange zone."""
     return read_table(spark, tables_dir, "symbols")
 
 
 def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load attempts of every feed."""
     return read_table(spark, tables_dir, "load_log")
 
 
 def market_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exchange closures."""
     return read_table(spark, tables_dir, "market_holidays")
