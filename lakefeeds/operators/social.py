@@ -180,7 +180,8 @@ def expand_authors(pages: DataFrame) -> DataFrame:
     users = F.coalesce(F.col("includes.users"), F.array())
     ids = F.array_distinct(F.filter(users.getField("id"),
                                     lambda i: F.array_contains(authors, i)))
-    matched = F.transform(ids, lambda i: F.filter(users, lambda u: u["id"] == i)[0])
+    matched = F.transform(ids, lambda i: F.try_element_at(
+        F.filter(users, lambda u: u["id"] == i), F.lit(1)))
     return (pages.select("page_id", F.explode(matched).alias("u"))
             .select("page_id", "u.id", "u.name", "u.username", "u.created_at"))
 
