@@ -138,3 +138,34 @@ def test_session_bars_match_a_brute_force(spark, generated):
                                           r["volume"])
            for r in M.hourly_bars(ticks, symbols).collect()}
     assert got == _brute_force_bars(rows)
+
+
+def _python_tokens(text):
+    import unicodedata
+    tokens, cur = set(), []
+    for ch in text:
+        if ch == "_" or unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd":
+            cur.append(ch)
+        elif cur:
+            tokens.add("".join(cur).lower())
+            cur = []
+    if cur:
+        tokens.add("".join(cur).lower())
+    return tokens
+
+
+texts = st.lists(st.one_of(
+    st.sampled_from(["data", "DATA", "Data", "science", "SCIENCE", "database", "datascience",
+                     "data_science", "#data", "science!", "ciência", "dáta", "data2", "9data"]),
+    st.text(alphabet="ab_-#.,!? \n\t2éÜ😀", max_size=4)), max_size=8).map("".join)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=12))
+def test_keyword_filter_matches_a_python_tokenizer(spark, generated):
+    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(generated)],
+                                  "id string, text string")
+    got = sorted(r["id"] for r in S.filter_keywords(posts, "data science").collect())
+    want = sorted(str(i) for i, t in enumerate(generated)
+                  if t is not None and {"data", "science"} <= _python_tokens(t))
+    assert got == want
