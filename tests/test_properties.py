@@ -169,3 +169,14 @@ def test_keyword_filter_matches_a_python_tokenizer(spark, generated):
     want = sorted(str(i) for i, t in enumerate(generated)
                   if t is not None and {"data", "science"} <= _python_tokens(t))
     assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet="aZ09 ,/-._~*+%&=?#éÜ😀", max_size=12), min_size=1, max_size=10))
+def test_percent_encoding_matches_rfc3986_quoting(spark, values):
+    from urllib.parse import quote
+
+    from lakefeeds.functions.text import percent_encode
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(percent_encode("v")).collect()]
+    assert got == [quote(v, safe="") for v in values]
