@@ -180,3 +180,33 @@ def test_percent_encoding_matches_rfc3986_quoting(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(percent_encode("v")).collect()]
     assert got == [quote(v, safe="") for v in values]
+
+
+stamps = st.one_of(
+    st.builds(lambda y, m, d, rest: f"{y:04d}-{m:02d}-{d:02d}{rest}",
+              st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
+              st.sampled_from(["", "T23:59:59.999Z", "T00:00:00Z", " 10:00", "junk"])),
+    st.sampled_from(["", "yesterday", "2024-1-05", " 2024-01-05", "2024/01/05", "24-01-05"]),
+    st.none())
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(stamps, min_size=1, max_size=15))
+def test_created_date_matches_a_python_parser(spark, values):
+    import re
+    from datetime import date as Date
+
+    from lakefeeds.functions.timecols import created_date
+
+    def parse(s):
+        m = re.match(r"(\d{4})-(\d{2})-(\d{2})", s or "")
+        if not m:
+            return None
+        try:
+            return Date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(created_date("s")).collect()]
+    assert got == [parse(v) for v in values]
