@@ -275,12 +275,15 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     prev = p.select("request_id", (F.col("page_no") + 1).alias("page_no"),
                     F.lit(True).alias("_has_prev")).distinct()
     linked = p.join(prev, ["request_id", "page_no"], "left")
-    breaks = (F.col("page_no") < 1) | ((F.col("page_no") > 1) & F.col("_has_prev").isNull())
+    # Only pages numbered from 1 belong to a chain; a page without its
+    # predecessor breaks it there.
+    in_chain = F.col("page_no") >= 1
+    breaks = (F.col("page_no") > 1) & F.col("_has_prev").isNull()
     cut = (linked.groupBy("request_id")
-           .agg(F.min(F.when(F.col("_end"), F.col("page_no"))).alias("_first_end"),
+           .agg(F.min(F.when(F.col("_end") & in_chain, F.col("page_no"))).alias("_first_end"),
                 F.min(F.when(breaks, F.col("page_no") - 1)).alias("_first_break"),
-                F.min("page_no").alias("_first_page"))
-           .select("request_id", F.when(F.col("_first_page") == 1, F.least(
+                F.max(F.col("page_no") == 1).alias("_has_first"))
+           .select("request_id", F.when(F.col("_has_first"), F.least(
                F.coalesce("_first_end", F.lit(2 ** 62)),
                F.coalesce("_first_break", F.lit(2 ** 62)))).alias("_last")))
     reach = (p.join(cut, "request_id").where(

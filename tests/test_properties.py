@@ -210,3 +210,44 @@ def test_created_date_matches_a_python_parser(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(created_date("s")).collect()]
     assert got == [parse(v) for v in values]
+
+
+chains = st.lists(st.tuples(st.integers(1, 4), st.lists(st.tuples(
+    st.integers(0, 8), st.booleans()), max_size=8)), min_size=1, max_size=4)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(chains)
+def test_limit_pages_matches_a_python_walk(spark, generated):
+    # made-up page tables: (request, [(page_no, ends_chain)]), with gaps and repeats dropped
+    rows, pid = [], 0
+    for request_id, pages in generated:
+        for page_no, ends in dict(pages).items():
+            pid += 1
+            meta = "null" if ends else '{"next_token":"t"}'
+            rows.append((pid, request_id * 10 + len(rows) % 1, page_no, meta))
+    if not rows:
+        return
+    seen = {}
+    for pid_, rid, page_no, meta in rows:
+        seen.setdefault((rid, page_no), (pid_, meta))
+    rows = [(p, r, n, m) for (r, n), (p, m) in seen.items()]
+    df = spark.createDataFrame(rows, "page_id long, request_id long, page_no long, meta_json string")
+    pages = df.select("page_id", "request_id", "page_no", F.from_json(
+        "meta_json", "next_token string, result_count long").alias("meta"))
+    cap = 3
+    got = sorted((r["request_id"], r["page_no"], r["truncated"])
+                 for r in S.limit_pages(pages, max_pages=cap).collect())
+    want = []
+    by_request = {}
+    for p, r, n, m in rows:
+        by_request.setdefault(r, {})[n] = m
+    for r, pages_ in by_request.items():
+        reach, n = [], 1
+        while n in pages_:
+            reach.append(n)
+            if pages_[n] == "null":
+                break
+            n += 1
+        want += [(r, k, k == cap and (cap + 1) in reach) for k in reach if k <= cap]
+    assert got == sorted(want)
