@@ -251,3 +251,27 @@ def test_limit_pages_matches_a_python_walk(spark, generated):
             n += 1
         want += [(r, k, k == cap and (cap + 1) in reach) for k in reach if k <= cap]
     assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.dates(min_value=date(2023, 1, 1), max_value=date(2025, 12, 31)), st.integers(0, 40))
+def test_run_calendar_matches_a_python_walk(spark, start, span):
+    from datetime import datetime, timedelta
+    end = start + timedelta(days=span)
+    bounds = spark.createDataFrame([(start, end)], "start date, end date")
+    got = sorted((r["schedule"], r["ds"], r["interval_start"], r["interval_end"])
+                 for r in C.run_calendar(bounds).collect())
+    want = []
+    for name, days in C.SCHEDULES.items():
+        def on(d):
+            return (d.isoweekday() % 7) + 1 in days  # Spark's dayofweek: Sunday = 1
+        d = start
+        while d <= end:
+            if on(d):
+                nxt = d + timedelta(days=1)
+                while not on(nxt):
+                    nxt += timedelta(days=1)
+                want.append((name, d, datetime(d.year, d.month, d.day),
+                             datetime(nxt.year, nxt.month, nxt.day)))
+            d += timedelta(days=1)
+    assert got == sorted(want)
