@@ -275,3 +275,32 @@ def test_run_calendar_matches_a_python_walk(spark, start, span):
                              datetime(nxt.year, nxt.month, nxt.day)))
             d += timedelta(days=1)
     assert got == sorted(want)
+
+
+page_bodies = st.lists(st.fixed_dictionaries({
+    "data": st.one_of(st.none(), st.lists(st.fixed_dictionaries(
+        {"id": st.just("p"), "author_id": st.one_of(st.none(), st.sampled_from("abcd"))}),
+        max_size=5)),
+    "includes": st.one_of(st.none(), st.fixed_dictionaries({"users": st.one_of(
+        st.none(), st.lists(st.fixed_dictionaries(
+            {"id": st.one_of(st.none(), st.sampled_from("abce")),
+             "name": st.sampled_from(["x", "y", "z"])}), max_size=5))})),
+}), min_size=1, max_size=5)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(page_bodies)
+def test_expand_authors_matches_a_python_join(spark, bodies):
+    pages = page_table(spark, bodies)
+    got = sorted((r["page_id"], r["id"], r["name"])
+                 for r in S.expand_authors(pages).collect())
+    want = []
+    for i, body in enumerate(bodies):
+        authors = {p["author_id"] for p in (body["data"] or []) if p["author_id"] is not None}
+        users = ((body["includes"] or {}).get("users")) or []
+        first = {}
+        for u in users:
+            if u["id"] is not None and u["id"] not in first:
+                first[u["id"]] = u["name"]
+        want += [(i + 1, uid, name) for uid, name in first.items() if uid in authors]
+    assert got == sorted(want)
