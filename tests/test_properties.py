@@ -304,3 +304,48 @@ def test_expand_authors_matches_a_python_join(spark, bodies):
                 first[u["id"]] = u["name"]
         want += [(i + 1, uid, name) for uid, name in first.items() if uid in authors]
     assert got == sorted(want)
+
+
+weather_fetches = st.lists(st.tuples(
+    st.sampled_from(["A", "B"]), st.sampled_from([date(2024, 1, 8), date(2024, 1, 15)]),
+    st.integers(1, 6), st.integers(0, 3),
+    st.lists(st.integers(-2, 10), max_size=10)), min_size=1, max_size=6)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(weather_fetches)
+def test_weekly_rows_match_a_python_selection(spark, generated):
+    from datetime import datetime, timedelta, timezone
+
+    from lakefeeds import schemas
+    from lakefeeds.operators import weather as W
+    # made-up fetches: (city, week, fetch id, fetch hour, day offsets incl. repeats/out of range)
+    rows, seen = [], set()
+    for city, week, fid, hour, offsets in generated:
+        fid = fid * 10 + (0 if city == "A" else 1) + (0 if week.day == 8 else 5)
+        if fid in seen:
+            continue
+        seen.add(fid)
+        fetched = datetime(2024, 1, 1, hour, tzinfo=timezone.utc)
+        for off in offsets:
+            vals = {c: None for c in schemas.WEATHER_COLUMNS}
+            vals.update(name=city, datetime=week + timedelta(days=off), temp=float(fid))
+            rows.append((fid, city, week, *[vals[c] for c in schemas.WEATHER_COLUMNS], fetched))
+    if not rows:
+        return
+    schema = "fetch_id long, city string, week date, " + ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.WEATHER_DAY.fields
+    ) + ", fetched_at timestamp"
+    got = sorted((r["city"], r["week"], r["idx"], r["datetime"], r["temp"])
+                 for r in W.weekly_rows(spark.createDataFrame(rows, schema)).collect())
+    best = {}
+    for fid, city, week, *rest in rows:
+        key, cand = (city, week), (rest[-1], fid)
+        best[key] = max(best.get(key, cand), cand)
+    want = []
+    for (city, week), (_, fid) in best.items():
+        days = sorted({r[3 + schemas.WEATHER_COLUMNS.index("datetime")] for r in rows
+                       if r[0] == fid and week <= r[3 + schemas.WEATHER_COLUMNS.index("datetime")]
+                       <= week + timedelta(days=7)})
+        want += [(city, week, i, d, float(fid)) for i, d in enumerate(days)]
+    assert got == sorted(want)
