@@ -300,8 +300,9 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 def fetch_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per request: pages and posts received, fetch times, whether
     the chain ended and whether a ``max_pages`` cap would cut it."""
-    last = F.max(F.struct(F.col("page_no"),
-                          (F.col("meta").isNull() | F.col("meta.next_token").isNull()).alias("e")))
+    ends = F.col("meta").isNull() | F.col("meta.next_token").isNull()
+    # Fixed-width buffers keep this a hash aggregate over all pages.
+    last = F.max_by(ends, F.col("page_no"))
     return (pages.groupBy("request_id", "query", "extract_date")
             .agg(F.count(F.lit(1)).alias("pages"),
                  F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("long").alias("posts"),
@@ -310,7 +311,7 @@ def fetch_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
                  last.alias("_last"),
                  F.max("page_no").alias("_max_page"))
             .select("request_id", "query", "extract_date", "pages", "posts",
-                    "first_fetched", "last_fetched", F.col("_last.e").alias("complete"),
+                    "first_fetched", "last_fetched", F.col("_last").alias("complete"),
                     (F.col("_max_page") > max_pages).alias("truncated")))
 
 
