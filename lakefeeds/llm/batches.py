@@ -62,24 +62,24 @@ def whole_groups(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         yield pa.concat_tables(rest)
 
 
-def summed(df: DataFrame, size: int, build: Callable[[], Callable]) -> np.ndarray:
-    """Sum of one float vector of length ``size`` per batch over all of ``df``.
+def added_up(df: DataFrame, size: int,
+             fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum over all tasks of the float vector that ``fold`` makes of a task's batches.
 
-    Each task adds up its own batches; the tasks' vectors are then added in a
-    tree, so the submitting process receives a few of them however many tasks
-    there are. An empty table gives zeros.
+    The tasks' vectors are added in a tree, so the submitting process receives a
+    few of them however many tasks there are. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, total = build(), np.zeros(size)
-        for part in parts:
-            if part.num_rows:
-                total += step(part)
+        total = fold(part for part in parts if part.num_rows)
         yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
-    totals = df.mapInArrow(run, "total binary").rdd
-    return totals.treeAggregate(np.zeros(size),
-                                lambda total, row: total + np.frombuffer(row.total),
-                                np.add)
+    return df.mapInArrow(run, "total binary").rdd.treeAggregate(
+        np.zeros(size), lambda total, row: total + np.frombuffer(row.total), np.add)
+
+
+def summed(df: DataFrame, size: int, build: Callable[[], Callable]) -> np.ndarray:
+    """Sum over all of ``df`` of the vector that a function makes of each batch."""
+    return added_up(df, size, lambda parts: sum(map(build(), parts), np.zeros(size)))
 
 
 def float_rows(column) -> np.ndarray:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeeds.llm import (curve_search, html_text, packing, pieces, pivot_search, pseudonyms,
-                           quality, secrets)
+from lakefeeds.llm import (curve_search, html_text, near_copies, packing, pieces, pivot_search,
+                           pseudonyms, quality, recurrent_lm, secrets)
 from lakefeeds.session import materialize
 
 GOOD = 0.3
@@ -98,3 +98,19 @@ def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector, in whole numbers."""
     return pivot_search.largest_products(_table(spark, tables_dir, "embeddings"),
                                          F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return near_copies.join_texts(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "class_id", "n_links")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a recurrent model and word frequencies.
+
+    Every tenth fold is held out of training.
+    """
+    part = F.floor(fold("doc_id", 150) / 10)
+    return recurrent_lm.score_documents(_table(spark, tables_dir, "documents"),
+                                        fold("doc_id", 10) == 0, part)
