@@ -9,19 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+# Bytes of a batch that a function gets at once; a longer row comes alone.
+AT_ONCE = 8 << 20
+
+
+def small(parts: Iterator[pa.RecordBatch], size: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded size, without empty ones."""
+    for part in parts:
+        rows = max(1, part.num_rows * size // max(part.nbytes, 1))
+        for at in range(0, part.num_rows, rows):
+            yield part.slice(at, rows)
+
+
 def map_columns(df: DataFrame, schema: str, build: Callable[[], Callable]) -> DataFrame:
     """Run a column function over every Arrow batch of ``df``.
 
     ``build`` is called once per task and returns a function from a
     ``RecordBatch`` to a dict of output columns, so models and caches are set
-    up once and memory is bounded by one batch.
+    up once and memory is bounded by one small batch.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
-        for part in parts:
-            if part.num_rows:
-                step = step or build()
-                yield pa.RecordBatch.from_pydict(step(part))
+        for part in small(parts):
+            step = step or build()
+            yield pa.RecordBatch.from_pydict(step(part))
 
     return df.mapInArrow(run, schema)
 
@@ -70,7 +81,7 @@ def added_up(df: DataFrame, size: int,
     few of them however many tasks there are. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = fold(part for part in parts if part.num_rows)
+        total = fold(small(parts, 4 * AT_ONCE))
         yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
     return df.mapInArrow(run, "total binary").rdd.treeAggregate(

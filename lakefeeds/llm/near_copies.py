@@ -31,7 +31,7 @@ TREES, DEPTH, RECALL = 16, 8, 0.999
 # Texts of a trie node that are compared at once.
 BLOCK = 512
 # Shingles hashed at once, and distinct words kept per worker.
-AT_ONCE, KEPT_WORDS = 1 << 20, 2_000_000
+AT_ONCE, KEPT_WORDS = 1 << 19, 300_000
 # Slots of the filter that keeps texts without any candidate out of the comparison.
 SLOTS = 1 << 23
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +41,7 @@ class WordHashes(dict):
     """Hashes of words by their text."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > KEPT_WORDS:
+        if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -94,28 +94,28 @@ def key_of(words: list[str]) -> bytes:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
 
 
-def split_words(batch: pa.RecordBatch) -> list[list[str]]:
-    return [text.lower().split() for text in texts_of(batch)]
+def split_words(batch: pa.RecordBatch) -> Iterator[list[str]]:
+    """Words of each text, one text at a time."""
+    return (text.lower().split() for text in texts_of(batch))
 
 
 def _labelled(depth: int):
     def step(batch):
-        words = split_words(batch)
-        labels = np.zeros((len(words), TREES), np.uint64)
-        held, size = [], 0
-        sets: list[np.ndarray] = []
-        for i, text in enumerate(words):
-            if text:
+        texts, keys = texts_of(batch), []
+        labels = np.zeros((len(texts), TREES), np.uint64)
+        held, sets, size = [], [], 0
+        for i, text in enumerate(texts):
+            words = text.lower().split()
+            keys.append(key_of(words))
+            if words:
                 held.append(i)
-                sets.append(shingles(text))
+                sets.append(shingles(words))
                 size += len(sets[-1])
-            if sets and (size > AT_ONCE or i == len(words) - 1):
+            if sets and (size > AT_ONCE or i == len(texts) - 1):
                 labels[held] = tree_labels(sets, TREES, depth)
                 held, sets, size = [], [], 0
-        if sets:
-            labels[held] = tree_labels(sets, TREES, depth)
         rows = pa.FixedSizeListArray.from_arrays(pa.array(labels.view(np.int64).ravel()), TREES)
-        return {"doc_id": batch.column("doc_id"), "key": [key_of(w) for w in words],
+        return {"doc_id": batch.column("doc_id"), "key": keys,
                 "labels": rows.cast(pa.list_(pa.int64()))}
     return lambda: step
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakefeeds.llm.batches import added_up, map_columns, texts_of
+from lakefeeds.llm.batches import AT_ONCE, added_up, map_columns, small, texts_of
 from lakefeeds.session import materialize
 
 HIDDEN, CLASSES, WORDS = 16, 32, 32
@@ -327,10 +327,11 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, row = Network(weights), TaskContext.get().partitionId() << 33
-        for batch in parts:
-            texts = [tokens_of(text) for text in texts_of(batch)]
-            ids = [np.array([words.ids.get(w, words.rare) for w in text], np.int32)
-                   for text in texts]
+        for batch in small(parts, 4 * AT_ONCE):
+            ids, rare = [], []
+            for text in map(tokens_of, texts_of(batch)):
+                ids.append(np.array([words.ids.get(w, words.rare) for w in text], np.int32))
+                rare.append(Counter(w for w in text if w not in words.ids))
             found = np.zeros(len(ids))
             for begin, run in groups(ids):
                 state = np.zeros((len(run), HIDDEN), np.float32)
@@ -340,7 +341,6 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
                     chances, _ = net.predict(states.reshape(-1, HIDDEN), targets.ravel())
                     found[begin:begin + len(run)] += np.bincount(
                         owner[valid], chances[valid.ravel()], len(run))
-            rare = [Counter(w for w in text if w not in words.ids) for text in texts]
             # A line per rare word; the first, or a frequent word's, also holds the sums.
             first = np.cumsum([0, *(max(len(r), 1) for r in rare)])
             lines = np.repeat(np.arange(len(ids)), np.diff(first))
