@@ -81,7 +81,7 @@ def added_up(df: DataFrame, size: int,
     few of them however many tasks there are. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = fold(small(parts, 4 * AT_ONCE))
+        total = fold(small(parts, 2 * AT_ONCE))
         yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
     return df.mapInArrow(run, "total binary").rdd.treeAggregate(

@@ -31,7 +31,7 @@ from lakefeeds.session import materialize
 HIDDEN, CLASSES, WORDS = 16, 32, 32
 # Most documents read side by side, steps between weight updates, and tokens that
 # a lane should hold at least, so that small inputs still give many updates.
-LANES, WINDOW, LANE_TOKENS = 512, 16, 2048
+LANES, WINDOW, LANE_TOKENS = 1024, 16, 2048
 # Tokens laid out in memory at once; a longer document is laid out alone.
 LAID_OUT = 1 << 22
 # Share of the training documents (of 15) and learning rate of each round.
@@ -327,7 +327,7 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, row = Network(weights), TaskContext.get().partitionId() << 33
-        for batch in small(parts, 4 * AT_ONCE):
+        for batch in small(parts, 2 * AT_ONCE):
             ids, rare = [], []
             for text in map(tokens_of, texts_of(batch)):
                 ids.append(np.array([words.ids.get(w, words.rare) for w in text], np.int32))
