@@ -71,7 +71,7 @@ def local_to_instant(local_micros, zone) -> Column:
 
 def api_timestamp(date) -> Column:
     """00:00 of a date as the search API's text form, with a literal ``.00Z``."""
-    return F.date_format(_col(date), "yyyy-MM-dd'T'HH:mm:ss'.00Z'")
+    return F.concat(F.date_format(_col(date), "yyyy-MM-dd"), F.lit("T00:00:00.00Z"))
 
 
 def local_bar_text(ts, zone) -> Column:

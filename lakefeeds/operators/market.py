@@ -119,7 +119,9 @@ def bar_measures() -> list[Column]:
     All are algebraic aggregates, so Spark combines them map-side and a hot
     ticker costs one partial row per task and bar.
     """
-    order = F.struct(F.col("ts"), F.col("seq"))
+    # One number orders by (ts, seq) and, unlike a struct, fits a hash aggregate.
+    order = (F.unix_micros("ts").cast("decimal(38,0)") * F.lit(10**18).cast("decimal(38,0)")
+             + F.col("seq")).cast("decimal(38,0)")
     return [F.min_by("price", order).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),

@@ -29,10 +29,13 @@ def _date(value) -> Column:
 
 
 def run_dates(start, end, weekdays) -> Column:
-    """Array of the dates in ``[start, end]`` whose weekday is in ``weekdays``."""
+    """Array of the dates in ``[start, end]`` whose weekday is in ``weekdays``;
+    empty when ``start`` is after ``end``."""
     days = F.array(*[F.lit(d) for d in weekdays])
-    return F.filter(F.sequence(_date(start), _date(end)),
-                    lambda d: F.array_contains(days, F.dayofweek(d)))
+    first, last = _date(start), _date(end)
+    return F.when(first <= last, F.filter(F.sequence(first, last),
+                                          lambda d: F.array_contains(days, F.dayofweek(d)))
+                  ).otherwise(F.array().cast("array<date>"))
 
 
 def run_calendar(bounds: DataFrame, schedules: dict | None = None) -> DataFrame:

@@ -45,9 +45,9 @@ def landed_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     A request id belongs to one (query, extract_date), so dropping the pages
     of superseded requests (reruns, a small set) keeps exactly the landed ones.
     """
-    return keep_latest_fetch(pages.where(F.col("page_no") <= max_pages),
-                             ["query", "extract_date"], "request_id", "fetched_at",
-                             join_on=["request_id"])
+    # The newest request is chosen on all its pages, also those beyond the cap.
+    return keep_latest_fetch(pages, ["query", "extract_date"], "request_id", "fetched_at",
+                             join_on=["request_id"]).where(F.col("page_no") <= max_pages)
 
 
 def first_requests(pages: DataFrame) -> DataFrame:
@@ -247,14 +247,16 @@ def daily_metric_sums(posts: DataFrame) -> DataFrame:
             .agg(*engagement_measures()[1:]))
 
 
-def approx_daily_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per creation date.
+def approx_daily_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per creation date.
 
-    With ``rsd=0.01`` the estimate stays within a few percent at any volume;
-    the sketch is merged map-side, so no (date, author) pairs are shuffled.
+    The sketch counts small groups exactly and stays within a few percent at
+    any volume (2**lg_k registers); it is merged map-side, so no (date, author)
+    pairs are shuffled. A date without authors gives 0.
     """
     return (posts.groupBy(created_date("created_at").alias("created_date"))
-            .agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("n_authors_est")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", F.lit(lg_k))),
+                            F.lit(0)).cast("double").alias("n_authors_est")))
 
 
 # --- cursor chains ----------------------------------------------------------
@@ -263,38 +265,23 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Reachable pages of each request's cursor chain, at most ``max_pages``.
 
     A chain runs from page 1 to the first page whose ``meta`` or
-    ``meta.next_token`` is null; a missing page also breaks it. ``truncated``
-    marks page ``max_pages`` of a chain whose next page is reachable.
+    ``meta.next_token`` is null; a page that was lost does not end it.
+    ``truncated`` marks page ``max_pages`` of a chain whose next page is reachable.
 
-    No step sorts a whole chain in one task: each page finds its predecessor
-    with a join keyed by (request, page), the cut-off of each chain is a
+    No step sorts a whole chain in one task: the end of each chain is a
     map-side combined aggregate, and applying it is a join on the request.
     """
-    p = pages.select("request_id", "page_no", "page_id",
-                     (F.col("meta").isNull() | F.col("meta.next_token").isNull()).alias("_end"))
-    prev = p.select("request_id", (F.col("page_no") + 1).alias("page_no"),
-                    F.lit(True).alias("_has_prev")).distinct()
-    linked = p.join(prev, ["request_id", "page_no"], "left")
-    # Only pages numbered from 1 belong to a chain; a page without its
-    # predecessor breaks it there.
-    in_chain = F.col("page_no") >= 1
-    breaks = (F.col("page_no") > 1) & F.col("_has_prev").isNull()
-    cut = (linked.groupBy("request_id")
-           .agg(F.min(F.when(F.col("_end") & in_chain, F.col("page_no"))).alias("_first_end"),
-                F.min(F.when(breaks, F.col("page_no") - 1)).alias("_first_break"),
-                F.max(F.col("page_no") == 1).alias("_has_first"))
-           .select("request_id", F.when(F.col("_has_first"), F.least(
-               F.coalesce("_first_end", F.lit(2 ** 62)),
-               F.coalesce("_first_break", F.lit(2 ** 62)))).alias("_last")))
-    reach = (p.join(cut, "request_id").where(
-        (F.col("page_no") >= 1) & (F.col("page_no") <= F.col("_last"))))
-    has_next = (reach.where(F.col("page_no") == max_pages + 1)
-                .select("request_id", F.lit(True).alias("_next")).distinct())
-    return (reach.where(F.col("page_no") <= max_pages)
-            .join(has_next, "request_id", "left")
+    p = pages.where(F.col("page_no") >= 1).select(
+        "request_id", "page_no", "page_id",
+        (F.col("meta").isNull() | F.col("meta.next_token").isNull()).alias("_end"))
+    chains = p.groupBy("request_id").agg(
+        F.min(F.when(F.col("_end"), F.col("page_no"))).alias("_last"),
+        F.max(F.col("page_no") == max_pages + 1).alias("_next"))
+    on = F.col("_last").isNull() | (F.col("page_no") <= F.col("_last"))
+    goes_on = F.col("_next") & (F.col("_last").isNull() | (F.col("_last") > max_pages))
+    return (p.where(F.col("page_no") <= max_pages).join(chains, "request_id").where(on)
             .select("request_id", "page_no", "page_id",
-                    ((F.col("page_no") == max_pages) & F.col("_next").isNotNull())
-                    .alias("truncated")))
+                    ((F.col("page_no") == max_pages) & goes_on).alias("truncated")))
 
 
 def fetch_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -305,7 +292,7 @@ def fetch_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     last = F.max_by(ends, F.col("page_no"))
     return (pages.groupBy("request_id", "query", "extract_date")
             .agg(F.count(F.lit(1)).alias("pages"),
-                 F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("long").alias("posts"),
+                 F.sum(F.coalesce(F.array_size("data"), F.lit(0))).cast("long").alias("posts"),
                  F.min("fetched_at").alias("first_fetched"),
                  F.max("fetched_at").alias("last_fetched"),
                  last.alias("_last"),
@@ -322,7 +309,7 @@ def landing_summary(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     counts = (pages.where(F.col("page_no") <= max_pages)
               .groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("pages"),
-                   F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("long").alias("posts")))
+                   F.sum(F.coalesce(F.array_size("data"), F.lit(0))).cast("long").alias("posts")))
     return (chosen.join(counts, "request_id", "left")
             .select("query", "extract_date", "request_id", "requests",
                     F.coalesce("pages", F.lit(0)).alias("pages"),

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakefeeds import schemas
 from lakefeeds.operators import market as M
 from lakefeeds.operators import schedule as C
 from lakefeeds.session import materialize
 from lakefeeds.sinks import csvfiles
+from lakefeeds.sinks.lake import clear_partitions
 
 COMPLETION_LOG = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -64,24 +66,31 @@ def scheduled_feed_rows(fetched: DataFrame, symbols: DataFrame, asset_class: str
 
 
 def daily_bar_load(spark: SparkSession, fetched: DataFrame, symbols: DataFrame,
-                   asset_class: str, root: str) -> DataFrame:
+                   asset_class: str, root: str, answered: DataFrame | None = None) -> DataFrame:
     """Load the previous day's bars for each symbol and scheduled run date.
 
     ``fetched`` holds the provider's answers (bar_feed layout: one row per
     bar, several fetches per pair possible). The newest fetch of each pair is
     kept, values pass through uncleaned, and each pair becomes one CSV under
     ``<root>/<feed>/ticker=T/run_date=D/``. Pairs recorded in the completion
-    log are skipped; written pairs are recorded after the files. Returns the
+    log are skipped; written pairs are recorded after the files, and so are the
+    (ticker, run_date) pairs of ``answered``, whose fetch succeeded but may have
+    brought no bars (a holiday). Returns the
     loaded bars (checkpointed, so the files and the result come from one
     computation).
     """
     feed = "stocks" if asset_class == "stock" else "crypto"
     log_root = f"{root.rstrip('/')}/_loads"
+    done = materialize(completed_loads(spark, log_root, feed))
     todo = scheduled_feed_rows(fetched, symbols, asset_class).join(
-        completed_loads(spark, log_root, feed), ["ticker", "run_date"], "left_anti")
+        done, ["ticker", "run_date"], "left_anti")
     bars = materialize(M.latest_bar_rows(todo).select("ticker", "run_date", *BAR_COLUMNS))
     csvfiles.write_bar_files(bars, f"{root.rstrip('/')}/{feed}", ["ticker", "run_date"])
-    record_completions(bars.select("ticker", "run_date").distinct(), log_root, feed)
+    loaded = bars.select("ticker", "run_date")
+    if answered is not None:
+        empty = scheduled_feed_rows(answered.select("ticker", "run_date"), symbols, asset_class)
+        loaded = loaded.unionByName(empty.join(done, ["ticker", "run_date"], "left_anti"))
+    record_completions(loaded.distinct(), log_root, feed)
     return bars
 
 
@@ -92,6 +101,9 @@ def export_bar_range(spark: SparkSession, fetched: DataFrame, start: str, end: s
     symbol's earlier file. Returns the exported bars with ``bar_start``."""
     bars = materialize(M.bars_in_local_range(fetched, start, end))
     csvfiles.write_bar_files(bars, root, ["ticker"])
+    # A ticker without bars in the new range must not keep the file of the old one.
+    without = fetched.select("ticker").distinct().join(bars, "ticker", "left_anti")
+    clear_partitions(without, root, schemas.BAR_CSV, fmt="csv")
     return bars.select("ticker", "bar_start", *BAR_COLUMNS[1:])
 
 
@@ -126,7 +138,7 @@ def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str
     from lakefeeds.sources.fetch import fetch_price_history
 
     feed = "stocks" if asset_class == "stock" else "crypto"
-    requests = (C.fan_out_symbols(symbols.where(F.col("asset_class") == asset_class), start, end)
+    requests = materialize(C.fan_out_symbols(symbols.where(F.col("asset_class") == asset_class), start, end)
                 .withColumnRenamed("ds", "run_date")
                 .join(completed_loads(spark, f"{root.rstrip('/')}/_loads", feed),
                       ["ticker", "run_date"], "left_anti")
@@ -134,11 +146,14 @@ def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str
     fetched = fetch_price_history(requests, transport, concurrency=concurrency,
                                   min_interval_s=min_interval_s)
     landing = f"{root.rstrip('/')}/_fetched/{feed}"
-    (fetched.withColumn("fetch_id", F.xxhash64("ticker", "run_date"))
-     .withColumn("fetched_at", F.current_timestamp())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(landing))
-    return daily_bar_load(spark, spark.read.parquet(landing), symbols, asset_class, root)
+    answers = (fetched.withColumn("fetch_id", F.xxhash64("ticker", "run_date"))
+               .withColumn("fetched_at", F.current_timestamp()))
+    (answers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date", "ticker").parquet(landing))
+    pairs = requests.select("ticker", F.col("ds").alias("run_date"))
+    landed = (spark.read.schema(answers.schema).parquet(landing)
+              .join(pairs, ["ticker", "run_date"], "left_semi"))
+    return daily_bar_load(spark, landed, symbols, asset_class, root, answered=pairs)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -17,30 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakefeeds import schemas
 from lakefeeds.functions.timecols import created_date, weekday_name
 from lakefeeds.operators import social as S
 from lakefeeds.sinks import lake
 from lakefeeds.schemas import METRIC_NAMES
+from lakefeeds.session import materialize
 
 
 def bronze_to_silver(spark: SparkSession, src: str, dest: str,
-                     process_date: str | date | None = None, fmt: str = "json") -> None:
+                     process_date: str | date | None = None, fmt: str = "json",
+                     until: str | date | None = None) -> None:
     """Flatten bronze pages into the silver ``tweet`` and ``user`` tables.
 
     Reads with the declared page schema (a day whose pages all lack ``data``
-    gives zero posts). With ``process_date``, only that extract date is read
-    (a partition filter on the folder) and written; otherwise every bronze
+    gives zero posts). With ``process_date``, only that extract date, or those
+    from it to ``until``, is read (a partition filter on the folder) and written; otherwise every bronze
     partition is. Only (query, process_date) partitions present in the input
-    are replaced, so a rerun yields the same partitions.
+    are replaced, so a rerun yields the same partitions; those whose pages hold
+    no posts or no users are emptied.
     """
     pages = lake.read_bronze(spark, src)
     if process_date is not None:
-        pages = pages.where(F.col("extract_date") == F.to_date(F.lit(str(process_date))))
+        pages = pages.where(F.col("extract_date").between(
+            F.to_date(F.lit(str(process_date))), F.to_date(F.lit(str(until or process_date)))))
     keep = ["query", "extract_date"]
     posts = S.flatten_posts(pages, keep=keep).withColumnRenamed("extract_date", "process_date")
     users = S.flatten_users(pages, keep=keep).withColumnRenamed("extract_date", "process_date")
     lake.write_silver(posts, dest, "tweet", fmt)
     lake.write_silver(users, dest, "user", fmt)
+    held = materialize(pages.groupBy("query", F.col("extract_date").alias("process_date")).agg(
+        F.max(F.coalesce(F.array_size("data"), F.lit(0))).alias("tweet"),
+        F.max(F.coalesce(F.array_size("includes.users"), F.lit(0))).alias("user")))
+    for table, schema in (("tweet", schemas.SILVER_POST), ("user", schemas.SILVER_USER)):
+        lake.clear_partitions(held.where(F.col(table) == 0).select("query", "process_date"),
+                              f"{dest.rstrip('/')}/{table}", schema, fmt)
 
 
 def gold_snapshot(posts: DataFrame) -> DataFrame:
@@ -167,7 +178,8 @@ def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_
     Run calendar -> request table (one URL per query and day) -> fetch on the
     executors (cursor chains capped at ``max_pages``) -> land bronze -> silver
     -> one gold snapshot per run date. The fetch is landed once and every
-    later step reads the landed files, so no request is sent twice.
+    later step reads the landed files, so no request is sent twice. Silver and
+    gold of other dates stay as they are.
     """
     from lakefeeds.sources.fetch import decode_fetched_pages, fetch_search_pages
     from lakefeeds.sources.requests import search_requests
@@ -181,7 +193,12 @@ def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_
                                                     concurrency=concurrency))
     dirs = lake_dirs(root)
     lake.write_bronze(pages, dirs["bronze"])
-    backfill(spark, lake.read_bronze(spark, dirs["bronze"]), root, landed=True)
+    bronze_to_silver(spark, dirs["bronze"], dirs["silver"], start, until=end)
+    posts = (lake.read_silver_posts(spark, dirs["silver"])
+             .where(F.col("process_date") <= F.to_date(F.lit(str(end))))
+             .withColumnRenamed("process_date", "extract_date"))
+    run_dates = days.select(F.col("extract_date").alias("process_date"))
+    lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, end), dirs["gold"])
 
 
 def main(argv: list[str] | None = None) -> None:

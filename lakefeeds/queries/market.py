@@ -84,15 +84,22 @@ DAILY_OUTPUT = ["ticker", "run_date", "bar_time", "open", "high", "low", "close"
 
 
 def job_stocks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily stock load into a fresh lake; returns the bar files read back."""
+    """Daily stock load into a fresh lake; returns the bars it wrote.
+
+    Fetches that the load log counts as successful but that brought no bars
+    (holidays) are recorded as loaded too.
+    """
+    log = tables.load_log(spark, tables_dir)
+    answered = log.where((F.col("feed") == "stocks") & (F.col("status") == "success")).select(
+        F.col("target").alias("ticker"), "run_date")
     out = jobs.daily_bar_load(spark, tables.bar_feed(spark, tables_dir),
                               tables.symbols(spark, tables_dir), "stock",
-                              new_run_dir(spark, "market"))
+                              new_run_dir(spark, "market"), answered=answered)
     return out.select(*DAILY_OUTPUT)
 
 
 def job_crypto_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily coin load into a fresh lake; returns the bar files read back."""
+    """Daily coin load into a fresh lake; returns the bars it wrote."""
     out = jobs.daily_bar_load(spark, tables.bar_feed(spark, tables_dir),
                               tables.symbols(spark, tables_dir), "crypto",
                               new_run_dir(spark, "market"))

@@ -116,7 +116,7 @@ def decode_page_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(
         "page_id", F.col("page.meta.next_token").alias("next_token"),
         F.col("page.meta.result_count").alias("result_count"),
-        F.coalesce(F.size("page.data"), F.lit(0)).alias("n_posts"))
+        F.coalesce(F.array_size("page.data"), F.lit(0)).alias("n_posts"))
 
 
 def limit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def sink_bronze_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = F.aggregate("data", F.lit(0).cast("long"),
                         lambda acc, p: acc + F.coalesce(F.length(p["text"]), F.lit(0)).cast("long"))
     return back.select("query", "extract_date", "page_no",
-                       F.size("data").alias("n_posts"), F.size("includes.users").alias("n_users"),
+                       F.array_size("data").alias("n_posts"), F.array_size("includes.users").alias("n_users"),
                        texts.alias("text_chars"),
                        F.col("meta.next_token").alias("next_token"),
                        F.col("meta.result_count").alias("result_count"))
@@ -182,8 +182,8 @@ def scan_bronze_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = lake.read_bronze(spark, root)
     return (back.groupBy("query", "extract_date")
             .agg(F.count(F.lit(1)).alias("pages"),
-                 F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("long").alias("posts"),
-                 F.sum(F.coalesce(F.size("includes.users"), F.lit(0))).cast("long").alias("users")))
+                 F.sum(F.coalesce(F.array_size("data"), F.lit(0))).cast("long").alias("posts"),
+                 F.sum(F.coalesce(F.array_size("includes.users"), F.lit(0))).cast("long").alias("users")))
 
 
 def _silver_lake(spark: SparkSession, tables_dir: str) -> dict[str, str]:

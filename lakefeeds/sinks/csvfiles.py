@@ -19,7 +19,11 @@ from lakefeeds.session import write_parallelism
 # Lake column -> provider CSV header, in file order.
 BAR_HEADER_OF = dict(zip(["bar_time", *schemas.BAR_VALUES], schemas.BAR_CSV_HEADER))
 
-CSV_WRITE_OPTIONS = {"header": "true", "emptyValue": ""}
+# Texts keep their outer white space.
+CSV_WRITE_OPTIONS = {"header": "true", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
+# Quoted texts may hold line breaks; a weather file has eight days, so it need not be split.
+WEATHER_READ_OPTIONS = {"header": "true", "multiLine": "true"}
 
 
 def _partitioned_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:
@@ -92,7 +96,7 @@ def read_weather_table(spark: SparkSession, root: str, table: str) -> DataFrame:
                            *[by_name[c] for c in WEATHER_TABLES[table]],
                            T.StructField("city", T.StringType()),
                            T.StructField("week", T.DateType())])
-    return (spark.read.option("header", "true").schema(schema)
+    return (spark.read.options(**WEATHER_READ_OPTIONS).schema(schema)
             .csv(f"{root.rstrip('/')}/{table}"))
 
 
@@ -105,5 +109,5 @@ def read_weather_week_files(spark: SparkSession, root: str, table: str) -> DataF
                            *[by_name[c] for c in WEATHER_TABLES[table]],
                            T.StructField("week", T.DateType())])
     name = "raw_data" if table == "raw" else table
-    return (spark.read.option("header", "true").option("basePath", root).schema(schema)
+    return (spark.read.options(**WEATHER_READ_OPTIONS).option("basePath", root).schema(schema)
             .csv(f"{root.rstrip('/')}/week=*/{name}.csv"))

@@ -66,12 +66,31 @@ def overwrite_leaf(df: DataFrame, leaf: str, fmt: str = "json", single_file: boo
     out.write.mode("overwrite").options(**options).format(fmt).save(leaf)
 
 
+# Characters that Spark writes as %XX in partition folder names, besides control characters.
+ESCAPED = "\"#%'*/:=?\\{[]^\x7f"
+
+
 def partition_leaf(root: str, **values) -> str:
-    """``root/k1=v1/k2=v2`` for the given partition values, in the given order."""
-    parts = "/".join(f"{k}={v}" for k, v in values.items())
+    """``root/k1=v1/k2=v2`` for the given partition values, in the given order,
+    escaped as Spark names the folders."""
+    def folder(value) -> str:
+        if value is None or str(value) == "":
+            return "__HIVE_DEFAULT_PARTITION__"
+        return "".join(f"%{ord(c):02X}" if c in ESCAPED or ord(c) < 32 else c for c in str(value))
+
+    parts = "/".join(f"{k}={folder(v)}" for k, v in values.items())
     return f"{root.rstrip('/')}/{parts}"
 
 
+def clear_partitions(partitions: DataFrame, root: str, schema: T.StructType, fmt: str = "json",
+                     **options) -> None:
+    """Empty the given partitions (one row of folder keys each), so that they read
+    as absent. For reruns that found nothing, which dynamic overwrite leaves alone."""
+    for row in partitions.distinct().toLocalIterator():
+        empty = partitions.sparkSession.createDataFrame([], schema)
+        overwrite_leaf(empty, partition_leaf(root, **row.asDict()), fmt=fmt, **options)
+
+
 # --- bronze ----------------------------------------------------------------
 
 def bronze_rows(pages: DataFrame) -> DataFrame:
@@ -94,9 +113,13 @@ def write_bronze(pages: DataFrame, root: str) -> None:
 def read_bronze(spark: SparkSession, root: str,
                 schema: T.StructType | None = BRONZE_READ) -> DataFrame:
     """All bronze partitions with the declared page schema (``schema=None``
-    infers it from the files, which also picks up new provider fields)."""
+    infers it from the files, which also picks up new provider fields).
+
+    ``root`` may also be the folder of one query or one (query, extract_date),
+    whose values then come from its path.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.json(root)
+    return reader.option("basePath", root.split("/query=")[0]).json(root)
 
 
 def page_json_lines(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

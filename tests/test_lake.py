@@ -122,3 +122,23 @@ def test_new_provider_fields_flow_through(spark, scratch):
     assert "verified" in users.columns and users.first()["verified"] is True
     posts = S.flatten_posts(pages, keep=["query"])
     assert "bookmark_count" in posts.columns and posts.first()["bookmark_count"] == 4
+
+
+def test_empty_rerun_clears_silver_and_gold(spark, scratch):
+    def day(posts, request):
+        return page_table(spark, chain(1, request, 10), request_id=request).withColumn(
+            "data", F.col("data") if posts else F.lit(None).cast(
+                page_table(spark, chain(1, 1, 10)).schema["data"].dataType)).withColumn(
+            "query", F.lit("a:b#c"))
+
+    first = day(True, 1)
+    run_date = first.first()["extract_date"]
+    jobs.daily_run(spark, first, run_date, scratch)
+    dirs = jobs.lake_dirs(scratch)
+    assert lake.read_silver_posts(spark, dirs["silver"]).count() > 0
+    one_day = f"{dirs['bronze']}/query=a%3Ab%23c/extract_date={run_date}"
+    jobs.bronze_to_silver(spark, one_day, f"{scratch}/again")
+    assert lake.read_silver_posts(spark, f"{scratch}/again").first()["query"] == "a:b#c"
+    jobs.daily_run(spark, day(False, 2), run_date, scratch)
+    assert lake.read_silver_posts(spark, dirs["silver"]).count() == 0
+    assert lake.read_gold(spark, dirs["gold"]).count() == 0

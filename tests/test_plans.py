@@ -62,3 +62,9 @@ def test_no_single_partition_exchange_on_fact_data(spark, data_dir):
     for df in (social.daily_engagement(spark, f"{data_dir}/sf0.001"),
                market.hourly_bars(spark, f"{data_dir}/sf0.001")):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_bars_need_no_sort_aggregate(spark, data_dir):
+    from lakefeeds.queries import market
+    plan = market.hourly_bars(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -243,12 +243,11 @@ def test_limit_pages_matches_a_python_walk(spark, generated):
     for p, r, n, m in rows:
         by_request.setdefault(r, {})[n] = m
     for r, pages_ in by_request.items():
-        reach, n = [], 1
-        while n in pages_:
+        reach = []
+        for n in sorted(k for k in pages_ if k >= 1):
             reach.append(n)
             if pages_[n] == "null":
                 break
-            n += 1
         want += [(r, k, k == cap and (cap + 1) in reach) for k in reach if k <= cap]
     assert got == sorted(want)
 

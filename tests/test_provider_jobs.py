@@ -63,6 +63,22 @@ def test_market_load_from_provider_skips_loaded_pairs(spark, scratch):
     assert files.count() == 6
 
 
+def holiday_answers(ticker, start, end):
+    """An answer without bars, as for an exchange holiday (made up for the test)."""
+    return "Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits\n"
+
+
+def test_empty_fetch_counts_as_loaded(spark, scratch):
+    symbols = spark.createDataFrame([("ACME", "stock", "America/New_York", date(2020, 1, 1))],
+                                    "ticker string, asset_class string, exchange_zone string, "
+                                    "listed_from date")
+    load = market_jobs.load_from_provider
+    assert load(spark, symbols, "stock", "2024-01-02", "2024-01-02", holiday_answers,
+                scratch).count() == 0
+    again = load(spark, symbols, "stock", "2024-01-02", "2024-01-03", bar_answers, scratch)
+    assert [r["run_date"].day for r in again.collect()] == [3]
+
+
 def weather_answers(url):
     """Eight days of a made-up timeline for the requested city and week."""
     start = date.fromisoformat(url.split("/")[-2])

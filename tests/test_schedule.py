@@ -66,3 +66,12 @@ def test_lake_paths_slug_keeps_unicode_letters(spark):
     assert paths == {"weather": "weather/gákakamu/week=2024-01-08/raw_data.csv",
                      "search": "bronze/search_datatest/extract_date=2024-01-02/datatest_20240102.json",
                      "stocks": "stocks/ACME/ACME_20240103.csv"}
+
+
+def test_no_run_dates_before_listing(spark):
+    symbols = spark.createDataFrame(
+        [("NEWA", "stock", date(2024, 3, 31)), ("NEWB", "crypto", date(2024, 4, 4)),
+         ("OLDC", "crypto", date(2024, 3, 29))],
+        "ticker string, asset_class string, listed_from date")
+    out = C.fan_out_symbols(symbols, "2024-01-01", "2024-03-31").collect()
+    assert sorted((r["ticker"], r["ds"].day) for r in out) == [("OLDC", 30), ("OLDC", 31)]

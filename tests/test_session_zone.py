@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakefeeds.operators.schedule import run_keys
 from lakefeeds.queries import market, schedule, social, weather
 
 QUERIES = [social.lookback_window, social.filter_time_window, social.created_date_parse,
@@ -29,3 +30,14 @@ def test_same_rows_in_any_session_zone(spark, data_dir, query):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_run_keys_where_midnight_does_not_exist(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Havana's clocks jumped from 00:00 to 01:00 on that day.
+        spark.conf.set("spark.sql.session.timeZone", "America/Havana")
+        dates = spark.sql("SELECT DATE '2024-03-10' AS ds")
+        assert run_keys(dates).first()["start_api"] == "2024-03-10T00:00:00.00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

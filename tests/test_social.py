@@ -1,6 +1,8 @@
 from datetime import date
 
 
+from pyspark.sql import functions as F
+
 from lakefeeds.operators import social as S
 from pagesdata import WORKED_CASE, chain, page_table
 
@@ -126,13 +128,35 @@ def test_approx_authors_close_to_exact(spark):
         assert abs(est[d] - n) <= 0.05 * n
 
 
-def test_missing_page_breaks_chain(spark):
+def test_lost_page_does_not_end_chain(spark):
     bodies = chain(5, 9, 0)
     pages = page_table(spark, bodies, request_id=9).where("page_no != 3")
     out = S.limit_pages(pages)
-    assert sorted(r["page_no"] for r in out.collect()) == [1, 2]
-    no_first = page_table(spark, chain(3, 8, 50), request_id=8).where("page_no != 1")
-    assert S.limit_pages(no_first).count() == 0
+    assert sorted(r["page_no"] for r in out.collect()) == [1, 2, 4, 5]
+
+
+def test_landed_request_is_chosen_on_all_its_pages(spark):
+    # The long first request fetched its last page after the rerun had ended.
+    first = page_table(spark, chain(101, 1, 1000), request_id=1).withColumn(
+        "fetched_at", F.timestamp_seconds(F.when(F.col("page_no") == 101, 9000).otherwise(10)))
+    rerun = page_table(spark, chain(2, 1, 5000), request_id=2).withColumn(
+        "fetched_at", F.timestamp_seconds(F.lit(5000)))
+    pages = first.unionByName(rerun)
+    landed = S.landed_pages(pages)
+    assert {r[0] for r in landed.select("request_id").distinct().collect()} == {1}
+    assert landed.count() == 100
+    assert [r["request_id"] for r in S.landing_summary(pages).collect()] == [1]
+
+
+def test_approximate_authors_of_many_small_groups(spark):
+    posts = spark.range(20000).select(
+        F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") / 10).cast("int")),
+                      "yyyy-MM-dd").alias("created_at"),
+        F.concat(F.lit("a"), F.col("id")).alias("author_id"))
+    none = spark.createDataFrame([("1999-01-01", None)], "created_at string, author_id string")
+    found = {r[0]: r[1] for r in S.approx_daily_authors(posts.unionByName(none)).collect()}
+    assert found.pop(date(1999, 1, 1)) == 0
+    assert len(found) == 2000 and all(abs(n - 10) <= 0.5 for n in found.values())
 
 
 def test_approx_authors_within_bound_on_feed_tables(spark, data_dir):

@@ -82,3 +82,13 @@ def test_reads_provider_week_folders(spark, scratch):
     rows = csvfiles.read_weather_week_files(spark, scratch, "temperatures").orderBy("idx").collect()
     assert [(r["idx"], r["week"], r["tempmin"]) for r in rows] == [
         (0, date(2023, 1, 4), -1.5), (1, date(2023, 1, 4), -6.0)]
+
+
+def test_texts_survive_the_csv_files(spark, scratch):
+    # A made-up description with outer white space and a line break.
+    text = "  Cold, then\n\"bright\"  "
+    days = _days(spark, "Northport, ZZ", date(2024, 1, 8), 1,
+                 datetime(2024, 1, 8, tzinfo=timezone.utc), desc=text)
+    csvfiles.write_weather_table(W.weekly_rows(days), scratch, "raw")
+    back = csvfiles.read_weather_table(spark, scratch, "raw").collect()
+    assert len(back) == 8 and {r["description"] for r in back} == {text}
