@@ -31,7 +31,7 @@ SPACE = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNKNOWN_TEXT = " ⁇ "
 # Distinct stretches kept per worker; the store starts afresh beyond this.
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 400_000
 # Characters up to which scanning all neighbours beats keeping a queue of them.
 SHORT = 64
 NEVER = float("inf")
@@ -279,23 +279,31 @@ def encode_texts(df: DataFrame, model: bytes, key: str = "doc_id",
                              "ends array<bigint>", build).withColumnRenamed("key", key)
 
 
-def decode_ids(df: DataFrame, model: bytes, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """Decode every id list: ``key``, ``text`` and ``packed``, the ids as
-    little-endian unsigned 32-bit integers. Null ids count as an empty list."""
+def round_trip(df: DataFrame, model: bytes, key: str = "doc_id",
+               text: str = "text") -> DataFrame:
+    """Encode every text and decode its ids again, in one pass.
+
+    Returns ``key``, ``packed`` (the ids as little-endian unsigned 32-bit integers),
+    ``decoded`` and ``covered``, the bytes of the original text that the spans of
+    the pieces cover. Nulls and repeated rows are treated as in encode_texts.
+    """
     def build():
         pieces = load(model)
 
         def step(batch):
-            lists = batch.column("ids")
-            rows = [np.asarray(x.values if x.is_valid else [], "<u4") for x in lists]
-            return {"key": batch.column("key"),
-                    "text": pa.array([pieces.decode(r.tolist()) for r in rows], pa.string()),
-                    "packed": pa.array([r.tobytes() for r in rows], pa.binary())}
+            packed, decoded, covered = [], [], []
+            for source in texts_of(batch):
+                ids, starts, ends = pieces.encode(source)
+                packed.append(ids.tobytes())
+                decoded.append(pieces.decode(ids.tolist()))
+                covered.append(int((ends - starts).sum()))
+            return {"key": batch.column("key"), "packed": pa.array(packed, pa.binary()),
+                    "decoded": pa.array(decoded, pa.string()), "covered": covered}
         return step
 
-    rows = df.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return map_columns(rows, f"key {kind}, text string, packed binary",
+    return map_columns(rows, f"key {kind}, packed binary, decoded string, covered bigint",
                        build).withColumnRenamed("key", key)
 
 

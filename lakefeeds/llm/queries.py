@@ -30,12 +30,12 @@ def piece_model() -> bytes:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded into SentencePiece ids and decoded again, as digests."""
-    model = piece_model()
-    encoded = pieces.encode_texts(_table(spark, tables_dir, "documents"), model)
-    return pieces.decode_ids(encoded, model).select(
+    coded = pieces.round_trip(_table(spark, tables_dir, "documents"), piece_model())
+    return coded.select(
         "doc_id", (F.length("packed") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.col("covered").alias("covered_bytes"))
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
