@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame
 
 
 # Bytes of a batch that a function gets at once; a longer row comes alone.
-AT_ONCE = 8 << 20
+AT_ONCE = 4 << 20
 
 
 def small(parts: Iterator[pa.RecordBatch], size: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a bounded size, without empty ones."""
+    """The same rows in batches of a bounded size, without empty ones.
+
+    Memory of finished batches goes back to the system, as several workers share
+    an executor's.
+    """
     for part in parts:
         rows = max(1, part.num_rows * size // max(part.nbytes, 1))
         for at in range(0, part.num_rows, rows):
             yield part.slice(at, rows)
+        del part
+        pa.default_memory_pool().release_unused()
 
 
 def map_columns(df: DataFrame, schema: str, build: Callable[[], Callable]) -> DataFrame:
@@ -81,7 +87,7 @@ def added_up(df: DataFrame, size: int,
     few of them however many tasks there are. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = fold(small(parts, 2 * AT_ONCE))
+        total = fold(small(parts, 4 * AT_ONCE))
         yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
     return df.mapInArrow(run, "total binary").rdd.treeAggregate(

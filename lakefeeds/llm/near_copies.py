@@ -31,9 +31,10 @@ TREES, DEPTH, RECALL = 16, 8, 0.999
 # Texts of a trie node that are compared at once.
 BLOCK = 512
 # Shingles hashed at once, and distinct words kept per worker.
-AT_ONCE, KEPT_WORDS = 1 << 19, 300_000
-# Slots of the filter that keeps texts without any candidate out of the comparison.
-SLOTS = 1 << 23
+AT_ONCE, KEPT_WORDS = 1 << 18, 150_000
+# Bits of a key that place it in the filter which keeps texts without any candidate
+# out of the comparison.
+SLOT_BITS = 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -194,29 +195,29 @@ def join_texts(documents: DataFrame, similarity: float = SIMILARITY) -> DataFram
         F.min(F.struct("tree", "label")).alias("node")).select("texts", "node.*")
     members = materialize(placed.join(nodes, ["tree", "label"]))
 
-    slot = F.pmod(mark, F.lit(SLOTS))
-    words = members.groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
+    slot = F.shiftright(F.conv(F.hex(F.substring("key", 1, 3)), 16, 10).cast("int"),
+                        24 - SLOT_BITS)
+    words = members.groupBy(F.shiftright(slot, 5).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int")))
         .alias("bits"))
-    wanted = np.zeros(SLOTS // 32, np.int64)
+    wanted = np.zeros(1 << SLOT_BITS >> 5, np.int64)
     for row in words.toLocalIterator():
         wanted[row.word] = row.bits
     wanted = wanted.astype(np.uint32)
 
     def shingled():
         def step(batch):
-            slots = batch.column("slot").to_numpy()
-            held = np.flatnonzero(wanted[slots // 32] >> (slots % 32).astype(np.uint32) & 1)
-            kept = batch.take(pa.array(held))
-            return {"key": kept.column("key"),
-                    "shingles": [np.unique(shingles(w)).tobytes() for w in split_words(kept)]}
+            keys, sets = [], []
+            for words in split_words(batch):
+                key = key_of(words)
+                slot = int.from_bytes(key[:3], "big") >> (24 - SLOT_BITS)
+                if wanted[slot >> 5] >> (slot & 31) & 1:
+                    keys.append(key)
+                    sets.append(np.unique(shingles(words)).tobytes())
+            return {"key": pa.array(keys, pa.binary()), "shingles": pa.array(sets, pa.binary())}
         return step
 
-    keyed = map_columns(rows, "doc_id bigint, key binary, text string", lambda: lambda batch: {
-        "doc_id": batch.column("doc_id"), "key": [key_of(w) for w in split_words(batch)],
-        "text": batch.column("text")})
-    sets = map_columns(keyed.select("key", "text", slot.alias("slot")),
-                       "key binary, shingles binary", shingled).dropDuplicates(["key"])
+    sets = map_columns(rows, "key binary, shingles binary", shingled).dropDuplicates(["key"])
 
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

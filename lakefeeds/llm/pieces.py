@@ -31,7 +31,7 @@ SPACE = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNKNOWN_TEXT = " ⁇ "
 # Distinct stretches kept per worker; the store starts afresh beyond this.
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 200_000
 # Characters up to which scanning all neighbours beats keeping a queue of them.
 SHORT = 64
 NEVER = float("inf")
