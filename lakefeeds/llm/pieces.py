@@ -30,8 +30,9 @@ from lakefeeds.llm.batches import list_column, map_columns, texts_of
 SPACE = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNKNOWN_TEXT = " ⁇ "
-# Distinct stretches kept per worker; the store starts afresh beyond this.
-KEPT_STRETCHES = 200_000
+# Distinct stretches kept per worker; the store starts afresh beyond this. Encoding
+# whole tables keeps more than counting, which often runs beside other steps.
+KEPT_STRETCHES, KEPT_WHEN_COUNTING = 600_000, 200_000
 # Characters up to which scanning all neighbours beats keeping a queue of them.
 SHORT = 64
 NEVER = float("inf")
@@ -85,7 +86,8 @@ class Stretches(dict):
 class PieceModel:
     """Vocabulary, normaliser and merge rules of one SentencePiece BPE model."""
 
-    def __init__(self, proto: bytes):
+    def __init__(self, proto: bytes, kept: int = KEPT_STRETCHES):
+        self.kept = kept
         model = model_format.ModelProto.FromString(proto)
         spec, self.trainer = model.normalizer_spec, model.trainer_spec
         if self.trainer.model_type != 2 or self.trainer.treat_whitespace_as_suffix:
@@ -219,7 +221,7 @@ class PieceModel:
 
     def _merge_all(self, text: str) -> np.ndarray:
         """Ids and widths of a normalised text, two columns."""
-        if len(self.known) > KEPT_STRETCHES:
+        if len(self.known) > self.kept:
             self.known.clear()
         packed = b"".join(map(self.known.__getitem__, self.stretches.findall(text)))
         return np.frombuffer(packed, "<u4").reshape(-1, 2)
@@ -244,9 +246,9 @@ class PieceModel:
 
 
 @lru_cache(maxsize=2)
-def load(proto: bytes) -> PieceModel:
+def load(proto: bytes, kept: int = KEPT_STRETCHES) -> PieceModel:
     """The model of a serialised file, built once per worker process."""
-    return PieceModel(proto)
+    return PieceModel(proto, kept)
 
 
 def read_model(path: str) -> bytes:
@@ -311,7 +313,7 @@ def count_pieces(df: DataFrame, model: bytes, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``key`` and ``n_tokens``, the ids of each text with its begin and end marks."""
     def build():
-        pieces = load(model)
+        pieces = load(model, KEPT_WHEN_COUNTING)
         return lambda batch: {"key": batch.column("key"),
                               "n_tokens": [pieces.count(t) for t in texts_of(batch)]}
 
