@@ -18,6 +18,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,18 @@ class Vocabulary:
     def rare_kinds(self) -> int:
         return self.kinds - len(self.ids)
 
+    def numbers(self, text: list[bytes]) -> np.ndarray:
+        """Outputs of the words of a text."""
+        return np.fromiter(map(self.ids.get, text, repeat(self.rare)), np.int32, len(text))
+
 
 def count_words(documents: DataFrame, training: Column) -> DataFrame:
     """``word`` and its ``seen`` count over the training documents, ends included."""
     def build():
         def step(batch):
-            counts = Counter(w for text in texts_of(batch) for w in tokens_of(text))
+            counts = Counter()
+            for text in texts_of(batch):
+                counts.update(tokens_of(text))
             return {"word": pa.array(list(counts), pa.binary()), "seen": list(counts.values())}
         return step
 
@@ -121,91 +128,118 @@ class Network:
         return net
 
     def read(self, inputs, starts, state):
-        """States after each step; also what the backward pass needs."""
+        """States after each step; also what the backward pass needs.
+
+        Units come before lanes, so that each part of a gate is one run of memory.
+        """
         h = HIDDEN
-        given = self.inputs[inputs]
-        states = np.empty((*inputs.shape, h), np.float32)
+        given = np.ascontiguousarray(self.inputs[inputs].transpose(0, 2, 1))
+        states = np.empty((len(inputs), h, inputs.shape[1]), np.float32)
         held = []
         for t in range(len(inputs)):
-            state = state[:inputs.shape[1]]
+            state = state[:, :inputs.shape[1]]
             if starts[t].any():
-                state = np.where(starts[t][:, None], 0, state)
-            turned = state @ self.turn
-            gates = 1 / (1 + np.exp(-(given[t, :, :2 * h] + turned[:, :2 * h])))
-            keep, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(given[t, :, 2 * h:] + reset * turned[:, 2 * h:])
-            held.append((state, keep, reset, new, turned[:, 2 * h:]))
-            state = new + keep * (state - new)
-            states[t] = state
+                state = np.where(starts[t], np.float32(0), state)
+            turned = self.turn.T @ state
+            gates = given[t, :2 * h]
+            gates += turned[:2 * h]
+            # The logistic function, as a hyperbolic tangent of half the sum.
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            keep, reset, inner = gates[:h], gates[h:], turned[2 * h:]
+            new = reset * inner
+            new += given[t, 2 * h:]
+            np.tanh(new, out=new)
+            held.append((state, keep, reset, new, inner))
+            state = np.subtract(state, new, out=states[t])
+            state *= keep
+            state += new
         return states, held
 
     def predict(self, states, targets, slopes: dict | None = None):
         """Log probability of each target; with ``slopes``, also their gradients."""
-        rows = np.arange(len(targets))
-        group, word = targets // WORDS, targets % WORDS
-        scores = states @ self.to_class + self.class_bias
-        scores -= scores.max(1, keepdims=True)
-        chance = np.exp(scores)
-        total = chance.sum(1, keepdims=True)
-        found = scores[rows, group] - np.log(total[:, 0])
-        back = None
+        targets = targets.ravel()
+        group = targets // WORDS
+        # Short integers are sorted by their digits.
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        near = states.transpose(0, 2, 1).reshape(-1, HIDDEN)[order]
+        group, word = group[order], (targets % WORDS)[order]
+        weight = None if slopes is None else slopes["weight"][order]
+
+        def softmax(low, high, layer, bias, wanted):
+            """Log probabilities of the wanted outputs, and the slopes of the scores."""
+            scores = layer.T @ near[low:high].T
+            scores += bias[:, None]
+            scores -= scores.max(0)
+            at = wanted, np.arange(high - low)
+            found = scores[at]
+            chance = np.exp(scores, out=scores)
+            total = chance.sum(0)
+            found -= np.log(total)
+            if weight is not None:
+                chance *= weight[low:high] / total
+                chance[at] -= weight[low:high]
+            return found, chance
+
+        found, chance = softmax(0, len(near), self.to_class, self.class_bias, group)
         if slopes is not None:
-            chance /= total
-            chance[rows, group] -= 1
-            chance *= slopes["weight"][:, None]
-            slopes["to_class"] = states.T @ chance
-            slopes["class_bias"] = chance.sum(0)
+            slopes["to_class"] = near.T @ chance.T
+            slopes["class_bias"] = chance.sum(1)
             slopes["to_word"] = np.zeros_like(self.to_word)
             slopes["word_bias"] = np.zeros_like(self.word_bias)
-            back = chance @ self.to_class.T
-        order = np.argsort(group, kind="stable")
+            back = chance.T @ self.to_class.T
         ends = np.cumsum(np.bincount(group, minlength=CLASSES))
         for c, (low, high) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
             if low == high:
                 continue
-            own = order[low:high]
-            near, each = states[own], np.arange(high - low)
-            scores = near @ self.to_word[c] + self.word_bias[c]
-            scores -= scores.max(1, keepdims=True)
-            chance = np.exp(scores)
-            total = chance.sum(1, keepdims=True)
-            found[own] += scores[each, word[own]] - np.log(total[:, 0])
+            own, chance = softmax(low, high, self.to_word[c], self.word_bias[c], word[low:high])
+            found[low:high] += own
             if slopes is not None:
-                chance /= total
-                chance[each, word[own]] -= 1
-                chance *= slopes["weight"][own, None]
-                slopes["to_word"][c] = near.T @ chance
-                slopes["word_bias"][c] = chance.sum(0)
-                back[own] += chance @ self.to_word[c].T
-        return found, back
+                slopes["to_word"][c] = near[low:high].T @ chance.T
+                slopes["word_bias"][c] = chance.sum(1)
+                back[low:high] += chance.T @ self.to_word[c].T
+        chances = np.empty_like(found)
+        chances[order] = found
+        if slopes is not None:
+            slopes["states"] = np.empty_like(back)
+            slopes["states"][order] = back
+        return chances
 
     def slope(self, inputs, starts, targets, valid, state):
         """Gradient of a window's mean loss, cut off at its first step, and the last state."""
         h = HIDDEN
         states, held = self.read(inputs, starts, state)
         slopes = {"weight": (valid / max(valid.sum(), 1)).ravel().astype(np.float32)}
-        _, back = self.predict(states.reshape(-1, h), targets.ravel(), slopes)
-        back = back.reshape(states.shape)
-        given = np.empty((*inputs.shape, 3 * h), np.float32)
-        turned = np.empty_like(given)
+        self.predict(states, targets, slopes)
+        back = np.ascontiguousarray(slopes["states"].reshape(*inputs.shape, h).transpose(0, 2, 1))
+        given = np.empty((len(inputs), 3 * h, inputs.shape[1]), np.float32)
+        turn = np.zeros_like(self.turn)
         later = np.zeros_like(states[0])
         for t in range(len(inputs) - 1, -1, -1):
             before, keep, reset, new, inner = held[t]
-            now = back[t] + later
-            fresh = now * (1 - keep) * (1 - new * new)
-            given[t, :, :h] = now * (before - new) * keep * (1 - keep)
-            given[t, :, h:2 * h] = fresh * inner * reset * (1 - reset)
-            given[t, :, 2 * h:] = fresh
-            turned[t] = given[t]
-            turned[t, :, 2 * h:] *= reset
-            later = now * keep + turned[t] @ self.turn.T
-            later[starts[t]] = 0
+            now = back[t]
+            now += later
+            kept = now * keep
+            fresh = np.subtract(now, kept, out=given[t, 2 * h:])
+            fresh *= 1 - new * new
+            np.multiply(kept * (1 - keep), before - new, out=given[t, :h])
+            turned = given[t].copy()
+            turned[2 * h:] *= reset
+            np.multiply(turned[2 * h:] * (1 - reset), inner, out=turned[h:2 * h])
+            given[t, h:2 * h] = turned[h:2 * h]
+            turn += before @ turned.T
+            later = self.turn @ turned
+            later += kept
+            if starts[t].any():
+                later[:, starts[t]] = 0
         flat = inputs.ravel()
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat.astype(np.uint16), kind="stable")
         words, first = np.unique(flat[order], return_index=True)
         into = np.zeros_like(self.inputs)
-        into[words] = np.add.reduceat(given.reshape(-1, 3 * h)[order], first)
-        turn = np.concatenate([x[0] for x in held]).T @ turned.reshape(-1, 3 * h)
+        rows = given.transpose(0, 2, 1).reshape(-1, 3 * h)
+        into[words] = np.add.reduceat(rows[order], first)
         parts = (into, turn, *(slopes[k] for k in ("to_class", "class_bias", "to_word",
                                                    "word_bias")))
         return np.concatenate([p.ravel() for p in parts]), states[-1]
@@ -275,10 +309,9 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
             net, seen = Network(weights.copy()), 0
             mean, spread, steps = np.zeros_like(weights), np.zeros_like(weights), 0
             for batch in parts:
-                ids = [np.array([words.ids.get(w, words.rare) for w in tokens_of(text)], np.int32)
-                       for text in texts_of(batch)]
+                ids = [words.numbers(tokens_of(text)) for text in texts_of(batch)]
                 for _, run in groups(ids):
-                    state = np.zeros((len(run), HIDDEN), np.float32)
+                    state = np.zeros((HIDDEN, len(run)), np.float32)
                     full = lane_count([len(i) for i in run]) * WINDOW
                     for inputs, starts, targets, valid, _ in windows(run, words.ids[END]):
                         slope, state = net.slope(inputs, starts, targets, valid, state)
@@ -330,15 +363,15 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
         for batch in small(parts, 4 * AT_ONCE):
             ids, rare = [], []
             for text in map(tokens_of, texts_of(batch)):
-                ids.append(np.array([words.ids.get(w, words.rare) for w in text], np.int32))
-                rare.append(Counter(w for w in text if w not in words.ids))
+                ids.append(words.numbers(text))
+                rare.append(Counter([text[i] for i in np.flatnonzero(ids[-1] == words.rare)]))
             found = np.zeros(len(ids))
             for begin, run in groups(ids):
-                state = np.zeros((len(run), HIDDEN), np.float32)
+                state = np.zeros((HIDDEN, len(run)), np.float32)
                 for inputs, starts, targets, valid, owner in windows(run, words.ids[END]):
                     states, _ = net.read(inputs, starts, state)
                     state = states[-1]
-                    chances, _ = net.predict(states.reshape(-1, HIDDEN), targets.ravel())
+                    chances = net.predict(states, targets)
                     found[begin:begin + len(run)] += np.bincount(
                         owner[valid], chances[valid.ravel()], len(run))
             # A line per rare word; the first, or a frequent word's, also holds the sums.
