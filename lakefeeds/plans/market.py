@@ -26,6 +26,9 @@ COMPLETION_LOG = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+# Seconds between the provider requests of one ticker.
+PAUSE_S = 10.0
+
 BAR_COLUMNS = ["bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
 
 DAILY_KEYS = [T.StructField("ticker", T.StringType()), T.StructField("run_date", T.DateType())]
@@ -126,13 +129,13 @@ def write_daily_bar_files(spark: SparkSession, fetched: DataFrame, root: str) ->
 
 def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str, start, end,
                        transport, root: str, concurrency: int | None = None,
-                       min_interval_s: float = 0.0) -> DataFrame:
+                       min_interval_s: float = PAUSE_S) -> DataFrame:
     """The daily load of one asset class for run dates ``start`` .. ``end``,
     fetching from the provider.
 
     Fan-out (one request per symbol and scheduled run date, after listing)
     -> skip pairs already recorded as loaded -> fetch the previous day's bars
-    on the executors, paced per task -> land the answers once (Parquet under
+    on the executors, a ticker's requests ``min_interval_s`` apart -> land the answers once (Parquet under
     ``<root>/_fetched``) -> :func:`daily_bar_load` from the landed rows.
     """
     from lakefeeds.sources.fetch import fetch_price_history

@@ -53,11 +53,16 @@ def load_from_provider(spark: SparkSession, cities: DataFrame, first_week, last_
     requests = weather_requests(cities, first_week, last_week, base_url)
     fetched = fetch_weather_timeline(requests, transport, concurrency=concurrency)
     landing = f"{root.rstrip('/')}/_fetched"
-    (fetched.withColumn("fetch_id", F.xxhash64("city", "week"))
-     .withColumn("fetched_at", F.current_timestamp())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week").parquet(landing))
-    return weekly_load(spark.read.parquet(landing), root)
+    answers = (fetched.withColumn("fetch_id", F.xxhash64("city", "week"))
+               .withColumn("fetched_at", F.current_timestamp()))
+    (answers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week", "city").parquet(landing))
+    # Answers of other cities and weeks stay landed and are not read again.
+    landed = (spark.read.schema(answers.schema).parquet(landing)
+              .where(F.col("week").between(F.lit(str(first_week)).cast("date"),
+                                           F.lit(str(last_week)).cast("date")))
+              .join(requests.select("city", "week"), ["city", "week"], "left_semi"))
+    return weekly_load(landed, root)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -45,17 +45,14 @@ GOLD_READ = T.StructType([*GOLD_ROW.fields, T.StructField("process_date", T.Date
 
 
 def write_partitions(df: DataFrame, root: str, partition_cols: list[str],
-                     fmt: str = "json", cluster: bool = False, **options) -> None:
+                     fmt: str = "json", **options) -> None:
     """Replace the partitions of ``root`` that ``df`` holds rows for.
 
-    By default rows are written where they are: pages and posts of one
-    (query, date) arrive together from their source files, and shuffling
-    whole page bodies only to cluster folders would cost a full exchange.
-    ``cluster=True`` hash-partitions by the folder keys first, so each folder
-    gets one file.
+    Rows are rebalanced by the folder keys first, so that a folder gets few files
+    however many tasks hold its rows; a folder with very many rows is still
+    written by several tasks.
     """
-    out = df.repartition(write_parallelism(df.sparkSession), *partition_cols) if cluster else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(*partition_cols).format(fmt).save(root))
 
 

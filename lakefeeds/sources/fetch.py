@@ -1,10 +1,11 @@
 """Fetch remote feeds on the executors, one request per row of a request table.
 
 Each fetcher maps Arrow batches of requests to Arrow batches of responses
-with ``mapInArrow``: requests run in parallel across partitions (set by
-``concurrency``), each cursor chain runs in order inside its task, and
-``min_interval_s`` paces the requests of a task. Responses are emitted as
-text and parsed afterwards with Spark's own JSON and CSV readers.
+with ``mapInArrow``: requests are dealt over ``concurrency`` tasks (by default one
+per core of the cluster), each cursor chain runs in order inside its task, and
+``min_interval_s`` paces the requests of a task, or of a ticker. Each response is
+emitted as text once it arrives, so a task holds one at a time, and is parsed
+afterwards with Spark's own JSON and CSV readers.
 
 A *transport* is a picklable callable that performs one GET and returns the
 response text; it raises on an HTTP error, which fails the task (and the
@@ -20,6 +21,7 @@ import json
 import os
 import time
 import urllib.request
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -59,8 +61,35 @@ def http_transport(token_env: str | None = None, timeout_s: float = 30.0):
     return get
 
 
-def _spread(requests: DataFrame, concurrency: int | None) -> DataFrame:
-    return requests.repartition(concurrency) if concurrency else requests
+def _spread(requests: DataFrame, concurrency: int | None, key: str) -> DataFrame:
+    """Requests dealt over tasks; those with the same key go to the same one."""
+    tasks = concurrency or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, key)
+
+
+class Pace:
+    """Waits until the last request of a key is ``interval`` seconds ago."""
+
+    def __init__(self, interval: float):
+        self.interval, self.last = interval, {}
+
+    def wait(self, key=None) -> None:
+        if key in self.last:
+            time.sleep(max(0.0, self.last[key] + self.interval - time.monotonic()))
+        self.last[key] = time.monotonic()
+
+
+def records(text: str) -> Iterator[str]:
+    """CSV records of an answer; a quoted value may hold line breaks."""
+    lines: list[str] = []
+    for line in text.split("\n"):
+        lines.append(line)
+        # Quotes are paired in a whole record, doubled ones included.
+        if sum(part.count('"') for part in lines) % 2 == 0:
+            yield "\n".join(lines).removesuffix("\r")
+            lines = []
+    if lines:
+        yield "\n".join(lines).removesuffix("\r")
 
 
 def fetch_search_pages(requests: DataFrame, transport, max_pages: int = 100,
@@ -73,34 +102,29 @@ def fetch_search_pages(requests: DataFrame, transport, max_pages: int = 100,
     ``truncated`` is true on a chain's last kept page when the chain went on.
     """
     def run(batches):
+        pace = Pace(min_interval_s)
         for batch in batches:
             cols = batch.to_pydict()
-            out = {f.name: [] for f in RAW_PAGE.fields}
             for rid, q, d, url in zip(cols["request_id"], cols["query"], cols["extract_date"],
                                       cols["url"]):
                 token, page_no = None, 0
                 while True:
-                    if page_no and min_interval_s:
-                        time.sleep(min_interval_s)
+                    pace.wait()
                     page_url = url if token is None else f"{url}&next_token={token}"
                     body = transport(page_url)
                     page_no += 1
                     meta = (json.loads(body) or {}).get("meta") or {}
                     token = meta.get("next_token")
                     cut = token is not None and page_no >= max_pages
-                    for k, v in (("request_id", rid), ("query", q), ("extract_date", d),
-                                 ("page_no", page_no),
-                                 ("fetched_at", datetime.now(timezone.utc)),
-                                 ("body", body), ("truncated", cut)):
-                        out[k].append(v)
+                    yield pa.RecordBatch.from_pylist([{
+                        "request_id": rid, "query": q, "extract_date": d, "page_no": page_no,
+                        "fetched_at": datetime.now(timezone.utc), "body": body, "truncated": cut,
+                    }], schema=_arrow_schema(RAW_PAGE))
                     if token is None or cut:
                         break
-                if min_interval_s:
-                    time.sleep(min_interval_s)
-            yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(RAW_PAGE))
 
     cols = requests.select("request_id", "query", "extract_date", "url")
-    return _spread(cols, concurrency).mapInArrow(run, RAW_PAGE)
+    return _spread(cols, concurrency, "request_id").mapInArrow(run, RAW_PAGE)
 
 
 def decode_fetched_pages(raw: DataFrame) -> DataFrame:
@@ -112,23 +136,17 @@ def decode_fetched_pages(raw: DataFrame) -> DataFrame:
 
 
 def _lines(requests: DataFrame, key1: str, key2: str, call, concurrency, min_interval_s):
+    """CSV records of each request's answer; requests are paced per ``key1``."""
     def run(batches):
+        pace = Pace(min_interval_s)
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {"key1": [], "key2": [], "line_no": [], "line": []}
-            for row in zip(*[cols[c] for c in cols]):
-                rec = dict(zip(cols, row))
-                text = call(rec)
-                for i, line in enumerate(text.splitlines()):
-                    if line.strip():
-                        out["key1"].append(rec[key1])
-                        out["key2"].append(rec[key2])
-                        out["line_no"].append(i)
-                        out["line"].append(line)
-                if min_interval_s:
-                    time.sleep(min_interval_s)
-            yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(RAW_LINES))
-    return _spread(requests, concurrency).mapInArrow(run, RAW_LINES)
+            for request in batch.to_pylist():
+                pace.wait(request[key1])
+                yield pa.RecordBatch.from_pylist(
+                    [{"key1": request[key1], "key2": request[key2], "line_no": i, "line": line}
+                     for i, line in enumerate(records(call(request))) if line.strip()],
+                    schema=_arrow_schema(RAW_LINES))
+    return _spread(requests, concurrency, key1).mapInArrow(run, RAW_LINES)
 
 
 def fetch_price_history(requests: DataFrame, transport, concurrency: int | None = None,
@@ -163,7 +181,7 @@ def fetch_weather_timeline(requests: DataFrame, transport, concurrency: int | No
     lines = _lines(requests.select("city", "week", "url"), "city", "week",
                    lambda r: transport(r["url"]), concurrency, min_interval_s)
     day = F.from_csv("line", _ddl(schemas.WEATHER_DAY),
-                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"})
+                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "escape": '"'})
     return (lines.where(F.col("line_no") > 0)
             .select(F.col("key1").alias("city"), F.col("key2").alias("week"), day.alias("d"))
             .select("city", "week", *[F.col(f"d.`{c}`").alias(c) for c in schemas.WEATHER_COLUMNS]))

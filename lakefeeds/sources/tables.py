@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("search_pages", "price_ticks", "bar_feed", "weather_days", "symbols",
-               "load_log", "market_holidays")
+               "load_log", "market_holidays", "topic_pages")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,6 +27,11 @@ def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_pages")
 
 
+def topic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched result pages of several searches that run side by side."""
+    return read_table(spark, tables_dir, "topic_pages")
+
+
 def price_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade prints."""
     return read_table(spark, tables_dir, "price_ticks")

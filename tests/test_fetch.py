@@ -3,7 +3,9 @@ import sys
 from datetime import date
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
+from lakefeeds import schemas
 from lakefeeds.sources import fetch
 
 # Ship this module's transports to the Python workers by value.
@@ -48,7 +50,6 @@ def test_search_fetch_follows_cursor_and_caps(spark):
 
 
 def test_weather_fetch_parses_quoted_lists(spark):
-    from lakefeeds import schemas
     header = ",".join(schemas.WEATHER_COLUMNS)
     row = ['"Northport, ZZ"', "2024-01-08", "3.0", "-1.5", "0.8", "1.0", "-5.0", "-2.0", "-1.0",
            "88.0", "4.2", "90.0", "25.0", '"rain,snow"', "0.4", "0", "30.0", "18.0", "45.0",
@@ -65,6 +66,37 @@ def test_weather_fetch_parses_quoted_lists(spark):
     assert r["tempmin"] == -1.5 and r["uvindex"] == 1 and r["sunrise"].hour == 7
 
 
+def test_weather_texts_keep_line_breaks_and_spaces(spark):
+    # A made-up answer whose description spans two lines and has outer white space.
+    values = {"name": "Northport", "datetime": "2024-01-08", "description": '" Rain,\nthen ""sun"" "'}
+    body = "\n".join([",".join(schemas.WEATHER_COLUMNS),
+                      ",".join(values.get(c, "") for c in schemas.WEATHER_COLUMNS)])
+    reqs = spark.createDataFrame([("Northport", date(2024, 1, 8), "https://w.example/x")],
+                                 "city string, week date, url string")
+    out = fetch.fetch_weather_timeline(reqs, lambda url: body).collect()
+    assert [r["description"] for r in out] == [' Rain,\nthen "sun" ']
+
+
+def test_requests_spread_over_tasks_and_pause_per_ticker(spark, monkeypatch):
+    reqs = spark.createDataFrame([(f"T{i % 40}", date(2024, 1, 3), date(2024, 1, 2),
+                                   date(2024, 1, 3)) for i in range(80)],
+                                 "ticker string, ds date, start_date date, end_date date").coalesce(1)
+    bars = "Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits\nx,1,1,1,1,1,0,0\n"
+    out = fetch.fetch_price_history(reqs, lambda t, s, e: bars).withColumn(
+        "task", F.spark_partition_id())
+    tasks = out.groupBy("ticker").agg(F.collect_set("task").alias("tasks")).collect()
+    assert all(len(r["tasks"]) == 1 for r in tasks)
+    assert len({r["tasks"][0] for r in tasks}) > 1
+
+    now, slept = [0.0], []
+    monkeypatch.setattr(fetch.time, "monotonic", lambda: now[0])
+    monkeypatch.setattr(fetch.time, "sleep", lambda s: (slept.append(s), now.append(0)))
+    pace = fetch.Pace(10)
+    for key in ("a", "b", "a"):
+        pace.wait(key)
+    assert slept == [10]
+
+
 def test_price_fetch_reads_provider_csv(spark):
     body = ("Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits\n"
             "2024-01-02 09:30:00-05:00,50.20000076293945,51.5,50.0,51.25,1200300,0.0,0.0\n")

@@ -54,10 +54,10 @@ def test_market_load_from_provider_skips_loaded_pairs(spark, scratch):
                                     "ticker string, asset_class string, exchange_zone string, "
                                     "listed_from date")
     first = market_jobs.load_from_provider(spark, symbols, "stock", "2024-01-02", "2024-01-06",
-                                           bar_answers, scratch)
+                                           bar_answers, scratch, min_interval_s=0)
     assert sorted(r["run_date"].day for r in first.collect()) == [2, 3, 4, 5, 6]
     again = market_jobs.load_from_provider(spark, symbols, "stock", "2024-01-02", "2024-01-09",
-                                           bar_answers, scratch)
+                                           bar_answers, scratch, min_interval_s=0)
     assert sorted(r["run_date"].day for r in again.collect()) == [9]
     files = csvfiles.read_bar_files(spark, f"{scratch}/stocks", market_jobs.DAILY_KEYS)
     assert files.count() == 6
@@ -74,8 +74,9 @@ def test_empty_fetch_counts_as_loaded(spark, scratch):
                                     "listed_from date")
     load = market_jobs.load_from_provider
     assert load(spark, symbols, "stock", "2024-01-02", "2024-01-02", holiday_answers,
-                scratch).count() == 0
-    again = load(spark, symbols, "stock", "2024-01-02", "2024-01-03", bar_answers, scratch)
+                scratch, min_interval_s=0).count() == 0
+    again = load(spark, symbols, "stock", "2024-01-02", "2024-01-03", bar_answers, scratch,
+                 min_interval_s=0)
     assert [r["run_date"].day for r in again.collect()] == [3]
 
 
