@@ -7,7 +7,7 @@ the clock and use whole UTC hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefeeds.functions.timecols import (
@@ -217,9 +217,46 @@ def bars_in_local_range(bars: DataFrame, start: str, end: str) -> DataFrame:
     """Latest-fetch bars whose written local date is in ``[start, end)``, one per
     (ticker, bar_start); when two run dates hold a bar the later run wins."""
     local_day = F.try_to_date(F.substring("bar_time", 1, 10), "yyyy-MM-dd")
-    ranged = (with_bar_instant(latest_bar_rows(bars))
-              .where((local_day >= F.to_date(F.lit(start))) & (local_day < F.to_date(F.lit(end)))))
+    return current_bars(latest_bar_rows(bars).where(
+        (local_day >= F.to_date(F.lit(start))) & (local_day < F.to_date(F.lit(end)))))
+
+
+def current_bars(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, bar_start); when two run dates hold a bar the later wins."""
     values = ["bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
     newest = F.max_by(F.struct(*values), F.struct("run_date", "fetch_id"))
-    return (ranged.groupBy("ticker", "bar_start").agg(newest.alias("b"))
+    return (with_bar_instant(bars).groupBy("ticker", "bar_start").agg(newest.alias("b"))
             .select("ticker", "bar_start", *[F.col(f"b.{v}").alias(v) for v in values]))
+
+
+def daily_report(bars: DataFrame, symbols: DataFrame, days: int = 20) -> DataFrame:
+    """Each symbol's trading day, its change, volatility and rank among the movers.
+
+    Stocks count from 09:30 to 16:00 local time, coins around the clock; bars that
+    lack a price are left out. ``change`` compares with the close of the symbol's
+    previous day here. ``volatility`` is the deviation of its last ``days`` changes.
+    Windows hold one row per day of a symbol, or per symbol of a day.
+    """
+    minute = (F.substring("bar_time", 12, 2).try_cast("int") * 60
+              + F.substring("bar_time", 15, 2).try_cast("int"))
+    priced = F.expr("open + high + low + close").isNotNull()
+    known = (current_bars(latest_bar_rows(bars)).where(priced)
+             .join(symbols.select("ticker", "asset_class"), "ticker")
+             .where((F.col("asset_class") != "stock")
+                    | ((minute >= REGULAR_OPEN) & (minute < POST_OPEN))))
+    daily = (known.groupBy("ticker", "asset_class", F.try_to_date(
+        F.substring("bar_time", 1, 10), "yyyy-MM-dd").alias("trade_date"))
+        .agg(F.min_by("open", "bar_start").alias("open"), F.max("high").alias("high"),
+             F.min("low").alias("low"), F.max_by("close", "bar_start").alias("close"),
+             F.sum(F.coalesce("volume", F.lit(0))).alias("volume")))
+    by_day = Window.partitionBy("ticker").orderBy("trade_date")
+    before = F.col("before")
+    changed = (daily.withColumn("before", F.lag("close").over(by_day))
+               .withColumn("change", F.when(before != 0, F.col("close") / before - 1))
+               .withColumn("changes", F.count("change").over(by_day)))
+    latest = Window.partitionBy("ticker").orderBy("changes").rangeBetween(1 - days, 0)
+    movers = Window.partitionBy("asset_class", "trade_date").orderBy(F.desc_nulls_last("change"))
+    return changed.select(
+        "ticker", "trade_date", "asset_class", "open", "high", "low", "close", "volume", "change",
+        F.when(F.col("changes") >= days, F.stddev_samp("change").over(latest)).alias("volatility"),
+        F.when(F.col("change").isNotNull(), F.rank().over(movers).cast("long")).alias("mover_rank"))

@@ -73,3 +73,21 @@ def timeline(days: DataFrame, start, end, columns: list[str]) -> DataFrame:
                         & (F.col("datetime") <= F.to_date(F.lit(str(end)))))
     return (ranged.groupBy("city", "datetime").agg(newest.alias("r"))
             .select("city", "datetime", "r.fetch_id", *[F.col(f"r.{c}").alias(c) for c in columns]))
+
+
+def spells(days: DataFrame) -> DataFrame:
+    """Longest runs of wet and of dry days of each city, over all its fetches.
+
+    Each day counts once, from the newest fetch that holds it. A missing day, or one
+    without a usable ``precip``, ends a spell. A city's window holds one row per day.
+    """
+    newest = (days.groupBy("city", "datetime")
+              .agg(F.max_by("precip", F.struct("fetched_at", "fetch_id")).alias("precip")))
+    kind = F.when((F.col("precip") > 0) & ~F.isnan("precip"), "wet").when(F.col("precip") == 0, "dry")
+    known = newest.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    # Within a run, the date and the row number grow together.
+    place = F.row_number().over(Window.partitionBy("city", "kind").orderBy("datetime"))
+    return (known.withColumn("run", F.date_sub("datetime", place)).groupBy("city", "kind", "run")
+            .agg(F.min("datetime").alias("start_date"), F.max("datetime").alias("end_date"),
+                 F.count(F.lit(1)).alias("days"), F.sum("precip").alias("precip"))
+            .select("city", "start_date", "end_date", "kind", "days", "precip"))

@@ -127,6 +127,11 @@ def sink_bars_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*DAILY_OUTPUT)
 
 
+def job_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report of every symbol: prices, change, volatility and rank among movers."""
+    return M.daily_report(tables.bar_feed(spark, tables_dir), tables.symbols(spark, tables_dir))
+
+
 # --- reconciliation -----------------------------------------------------------------
 
 def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,3 +186,32 @@ SELECT ticker, CAST(local_ts AS DATE) AS local_date,
 FROM lt WHERE asset_class = 'stock' AND mi >= 240 AND mi < 1140
 GROUP BY ALL
 """
+
+MARKET_SUMMARY_SQL = LATEST_BARS + """, bars AS (
+  SELECT l.*, s.asset_class, CAST(substr(bar_time, 1, 10) AS DATE) AS trade_date,
+         CAST(bar_time AS TIMESTAMPTZ) AS bar_start
+  FROM latest l JOIN symbols s USING (ticker)
+  QUALIFY row_number() OVER (PARTITION BY ticker, CAST(bar_time AS TIMESTAMPTZ)
+                             ORDER BY run_date DESC, fetch_id DESC) = 1
+), daily AS (
+  SELECT ticker, trade_date, asset_class, arg_min(open, bar_start) AS open, max(high) AS high,
+         min(low) AS low, arg_max(close, bar_start) AS close,
+         CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+  FROM bars
+  WHERE open + high + low + close IS NOT NULL
+    AND (asset_class <> 'stock' OR substr(bar_time, 12, 5) BETWEEN '09:30' AND '15:59')
+  GROUP BY ticker, trade_date, asset_class
+), changed AS (
+  SELECT *, close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date), 0) - 1 AS change
+  FROM daily
+), recent AS (
+  SELECT c.ticker, c.trade_date, (SELECT CASE WHEN count(*) = 20 THEN stddev_samp(change) END FROM (
+           SELECT e.change FROM changed e WHERE e.ticker = c.ticker AND e.change IS NOT NULL
+             AND e.trade_date <= c.trade_date ORDER BY e.trade_date DESC LIMIT 20)) AS volatility
+  FROM changed c
+)
+SELECT ticker, trade_date, asset_class, open, high, low, close, volume, change, volatility,
+       CASE WHEN change IS NOT NULL THEN rank() OVER (PARTITION BY asset_class, trade_date
+         ORDER BY change DESC NULLS LAST) END AS mover_rank
+FROM changed JOIN recent USING (ticker, trade_date)
+"""

@@ -105,3 +105,8 @@ def weather_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("tempmax").alias("tempmax_high"), F.avg("temp").alias("temp_mean"),
                  F.sum("precip").alias("precip_total"),
                  F.count(F.when(F.col("precip") > 0, True)).alias("wet_days")))
+
+
+def weather_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wet and dry spells of every city with their length and total precipitation."""
+    return W.spells(tables.weather_days(spark, tables_dir))

@@ -84,3 +84,19 @@ SELECT city, week, count(*) AS days, min(tempmin) AS tempmin_low, max(tempmax) A
        count(*) FILTER (WHERE precip > 0) AS wet_days
 FROM weekly GROUP BY city, week
 """
+
+WEATHER_SPELLS_SQL = """
+WITH newest AS (
+  SELECT city, datetime, precip FROM weather_days
+  QUALIFY row_number() OVER (PARTITION BY city, datetime ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), known AS (
+  SELECT *, CASE WHEN precip > 0 THEN 'wet' ELSE 'dry' END AS kind FROM newest WHERE precip >= 0
+), runs AS (
+  SELECT *, datetime - CAST(row_number() OVER (PARTITION BY city, kind ORDER BY datetime) AS INTEGER)
+         AS run
+  FROM known
+)
+SELECT city, min(datetime) AS start_date, max(datetime) AS end_date, kind, count(*) AS days,
+       sum(precip) AS precip
+FROM runs GROUP BY city, kind, run
+"""

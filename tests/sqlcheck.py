@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 FEED_TABLES = ("search_pages", "price_ticks", "bar_feed", "weather_days", "symbols",
-               "load_log", "market_holidays")
+               "load_log", "market_holidays", "topic_pages")
 
 
 def duck_rows(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -28,6 +29,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
     try:

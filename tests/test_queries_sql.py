@@ -2,6 +2,7 @@
 
 import pytest
 
+from lakefeeds.queries import discussion, discussion_sql
 from lakefeeds.queries import market, market_sql, schedule, schedule_sql, social, social_sql
 from lakefeeds.queries import weather, weather_sql
 from sqlcheck import assert_same_rows
@@ -71,6 +72,13 @@ CASES = {
                                weather_sql.WEATHER_WEEKLY_SUMMARY_SQL),
     "weather_overlap_drift": (weather.weather_overlap_drift,
                               weather_sql.WEATHER_OVERLAP_DRIFT_SQL),
+    "weather_spells": (weather.weather_spells, weather_sql.WEATHER_SPELLS_SQL),
+    "market_summary": (market.job_market_summary, market_sql.MARKET_SUMMARY_SQL),
+    "conversation_summary": (discussion.conversation_summary,
+                             discussion_sql.CONVERSATION_SUMMARY_SQL),
+    "trending_terms": (discussion.trending_terms, discussion_sql.TRENDING_TERMS_SQL),
+    "author_history": (discussion.job_author_history, discussion_sql.AUTHOR_HISTORY_SQL),
+    "validate_posts": (discussion.job_validate_posts, discussion_sql.VALIDATE_POSTS_SQL),
 }
 
 
