@@ -38,6 +38,9 @@ LAID_OUT = 1 << 22
 # Share of the training documents (of 15) and learning rate of each round.
 ROUNDS = ((1, 0.02), (2, 0.02), (4, 0.01), (8, 0.005))
 SMOOTH = 0.1
+# Most words whose corpus counts every scoring task holds. The counts of all other
+# words are joined to them, which costs more and affects no result.
+LISTED = 1 << 18
 # Stands for the end of a document; no word is empty.
 END = b""
 
@@ -349,11 +352,23 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
     counts = materialize(count_words(learnt, F.lit(True)))
     words = read_vocabulary(counts)
     net = train(learnt, words, F.col("part"))
-    weights, listed = net.weights, list(words.ids)
+    weights = net.weights
     everything = words.tokens + SMOOTH * (words.kinds + 1)
     rare_tokens = words.counts[words.rare]
     rare_total = rare_tokens + SMOOTH * (words.rare_kinds + 1)
-    base = np.log10((words.counts + SMOOTH) / everything)
+    # Words with known counts: those of the network, then further ones by frequency.
+    # The last entry of each table stands for all other words.
+    top = counts.where(F.length("word") > 0).orderBy(F.desc("seen"), "word").limit(LISTED).toArrow()
+    more = {w: n for w, n in zip(top["word"].to_pylist(), top["seen"].to_pylist(), strict=True)
+            if w not in words.ids}
+    listed = [*words.ids, *more]
+    places = {word: i for i, word in enumerate(listed)}
+    outputs = np.array([*words.ids.values(), *[words.rare] * (len(more) + 1)], np.int32)
+    times = np.array([*words.counts[outputs[:len(words.ids)]], *more.values(), 0])
+    base = np.log10((times + SMOOTH) / everything)
+    own = np.log10((times + SMOOTH) / rare_total)
+    own[:len(words.ids)] = 0
+    base[-1] = own[-1] = 0
 
     schema = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
               "base double, score double, word binary, times bigint")
@@ -361,10 +376,15 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, row = Network(weights), TaskContext.get().partitionId() << 33
         for batch in small(parts, 4 * AT_ONCE):
-            ids, rare = [], []
+            ids, rare, sums = [], [], []
             for text in map(tokens_of, texts_of(batch)):
-                ids.append(words.numbers(text))
-                rare.append(Counter([text[i] for i in np.flatnonzero(ids[-1] == words.rare)]))
+                place = np.fromiter(map(places.get, text, repeat(-1)), np.int32, len(text))
+                other = np.flatnonzero(place < 0)
+                ids.append(outputs[place])
+                rare.append(Counter([text[i] for i in other]))
+                sums.append((len(text) - len(other), (times[place] > 0).sum(), base[place].sum(),
+                             own[place].sum()))
+            common, seen, expected, within = np.array(sums).T
             found = np.zeros(len(ids))
             for begin, run in groups(ids):
                 state = np.zeros((HIDDEN, len(run)), np.float32)
@@ -374,7 +394,8 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
                     chances = net.predict(states, targets)
                     found[begin:begin + len(run)] += np.bincount(
                         owner[valid], chances[valid.ravel()], len(run))
-            # A line per rare word; the first, or a frequent word's, also holds the sums.
+            # A line per word without a known count; the first, or a listed word's, also
+            # holds the sums.
             first = np.cumsum([0, *(max(len(r), 1) for r in rare)])
             lines = np.repeat(np.arange(len(ids)), np.diff(first))
 
@@ -383,15 +404,12 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
                 out[first[:-1]] = values
                 return out
 
-            common = [int((i != words.rare).sum()) for i in ids]
-            seen = [int((words.counts[i[i != words.rare]] > 0).sum()) for i in ids]
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + lines), batch.column("doc_id").cast(pa.int64()).take(
                     pa.array(lines)),
                 batch.column("held_out").take(pa.array(lines)),
-                pa.array(once(common)), pa.array(once(seen)),
-                pa.array(once([base[i[i != words.rare]].sum() for i in ids])),
-                pa.array(once(found / np.log(10))),
+                pa.array(once(common.astype(int))), pa.array(once(seen.astype(int))),
+                pa.array(once(expected)), pa.array(once(found / np.log(10) + within)),
                 pa.array([w for i, r in enumerate(rare)
                           for w in (r or [listed[i % len(listed)]])], pa.binary()),
                 pa.array([n for r in rare for n in (r.values() or [0])], pa.int64())],
