@@ -58,12 +58,22 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def places_in_cell(ids: np.ndarray, curve: int) -> np.ndarray:
+    """Places of rows within their grid cell, unrelated from curve to curve.
+
+    Every curve thus shows a query other rows of a cell that holds very many.
+    """
+    mixed = ids.astype(np.uint64) + np.uint64((curve + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return (mixed >> np.uint64(64 - SPREAD)).astype(np.int64)
+
+
 def curve_positions(vectors: np.ndarray, ids: np.ndarray, curves: int, seed: int) -> np.ndarray:
     """Position of each vector on every curve, one column per curve."""
     rng = np.random.default_rng(seed)
     size = np.linalg.norm(vectors, axis=1, keepdims=True)
     spread = 3 / np.sqrt(vectors.shape[1])
-    noise = (ids * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - SPREAD)
     out = np.empty((len(vectors), curves), np.int64)
     for curve in range(curves):
         axes = np.linalg.qr(rng.normal(size=(vectors.shape[1], DIMENSIONS)))[0]
@@ -71,7 +81,7 @@ def curve_positions(vectors: np.ndarray, ids: np.ndarray, curves: int, seed: int
         # Directions lie within three deviations of the centre; the shift moves the grid.
         place = ((vectors / size @ axes / spread + 1) / 2 + shift) / 1.5
         cells = np.clip(place * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-        out[:, curve] = hilbert_keys(cells, BITS) << SPREAD | noise
+        out[:, curve] = hilbert_keys(cells, BITS) << SPREAD | places_in_cell(ids, curve)
     return out
 
 

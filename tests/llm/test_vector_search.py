@@ -36,6 +36,26 @@ def test_curve_search_recall(table):
     assert curve_search.nearest(rows.limit(0), F.lit(True), k=3).count() == 0
 
 
+def recall(spark, vectors, queries, k=10):
+    """Share of the true nearest rows that the curves find for the given rows."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                 "vec_id long, embedding array<double>")
+    found = curve_search.nearest(rows, F.col("vec_id").isin(queries), k).toPandas()
+    hits = 0
+    for query in queries:
+        gaps = np.linalg.norm(vectors - vectors[query], axis=1)
+        gaps[query] = np.inf
+        hits += len(set(np.argsort(gaps)[:k]) & set(found[found.query_id == query].vec_id))
+    return hits / k / len(queries)
+
+
+def test_curve_search_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[::3] = vectors[0] + rng.normal(size=(1000, 16)) * 1e-6
+    assert recall(spark, vectors, list(range(0, 3000, 60))) >= 0.9
+
+
 def test_pivot_search_is_exact(table):
     vectors, rows = table
     found = pivot_search.largest_products(rows, F.col("vec_id") % 50 == 0, k=5).toPandas()
