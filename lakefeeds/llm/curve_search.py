@@ -25,8 +25,9 @@ from lakefeeds.session import materialize
 CURVES, DIMENSIONS, BITS = 24, 8, 6
 # Bits below the curve position that spread rows in the same cell.
 SPREAD = 12
-# A curve is cut into at least so many blocks; a query searches a sixteenth of them.
-BLOCKS, SHARE = 48, 16
+# A curve is cut into at least so many blocks; of these a query searches its own and
+# so many on either side. With more blocks it searches at least the same share.
+BLOCKS, REACH = 48, 2
 # Rows a block holds at most, and queries that meet a block at once.
 BLOCK_ROWS, QUERY_ROWS = 4096, 65536
 
@@ -116,7 +117,7 @@ def nearest(embeddings: DataFrame, asking: Column, k: int, curves: int = CURVES,
     cuts = indexed.select(*(F.col("places")[i].alias(c) for i, c in enumerate(columns))
                           ).approxQuantile(columns, [i / blocks for i in range(1, blocks)],
                                            0.1 / blocks) if count else [[]] * curves
-    reach = max(1, round(blocks / SHARE / 2))
+    reach = -(-(blocks * (2 * REACH + 1) - BLOCKS) // (2 * BLOCKS))
 
     def located(frame: DataFrame, around: int) -> DataFrame:
         """One row per curve and block within ``around`` blocks of the row's own."""

@@ -36,11 +36,11 @@ def test_curve_search_recall(table):
     assert curve_search.nearest(rows.limit(0), F.lit(True), k=3).count() == 0
 
 
-def recall(spark, vectors, queries, k=10):
+def recall(spark, vectors, queries, k=10, curves=curve_search.CURVES):
     """Share of the true nearest rows that the curves find for the given rows."""
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
                                  "vec_id long, embedding array<double>")
-    found = curve_search.nearest(rows, F.col("vec_id").isin(queries), k).toPandas()
+    found = curve_search.nearest(rows, F.col("vec_id").isin(queries), k, curves).toPandas()
     hits = 0
     for query in queries:
         gaps = np.linalg.norm(vectors - vectors[query], axis=1)
@@ -56,6 +56,15 @@ def test_curve_search_within_a_large_group_of_near_copies(spark):
     assert recall(spark, vectors, list(range(0, 3000, 60))) >= 0.9
 
 
+def test_curve_search_finds_as_much_in_more_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(4000, 64))
+    queries = list(range(0, 4000, 40))
+    few = recall(spark, vectors, queries, curves=8)
+    monkeypatch.setattr(curve_search, "BLOCK_ROWS", 25)
+    many = recall(spark, vectors, queries, curves=8)
+    assert many >= few - 0.03
+
+
 def test_pivot_search_is_exact(table):
     vectors, rows = table
     found = pivot_search.largest_products(rows, F.col("vec_id") % 50 == 0, k=5).toPandas()
