@@ -2,9 +2,11 @@
 
 Patterns find candidate values in each text. The hash of a candidate is then
 counted over the whole corpus by distinct repositories and owners: a value many
-owners hold is a copied example, one that stays with few owners and looks random
-is taken for a live credential. Unnamed random strings are reported only when
-that count makes them owner-specific.
+owners hold is a copied example, one that stays with few owners is taken for a
+live credential. Access keys need no further sign; a value assigned to a password
+or token must not be mere words or repetition, and strings without such a name must
+look random. Unnamed random strings are reported only when the count makes them
+owner-specific.
 """
 
 from __future__ import annotations
@@ -33,26 +35,46 @@ ASSIGNED_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+_=-])[A-Za-z0-9+_=-]{20,}")
+# Words within names such as getToken or user.name.
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Kinds of pattern matches, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex")
 
 FOUND = ArrayType(StructType([
     StructField("start", IntegerType()), StructField("end", IntegerType()),
     StructField("kind", StringType()), StructField("value", StringType()),
-    StructField("random", BooleanType())]))
+    StructField("likely", BooleanType())]))
 ARROW_FOUND = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                   ("kind", pa.string()), ("value", pa.string()),
-                                  ("random", pa.bool_())]))
+                                  ("likely", pa.bool_())]))
+
+
+def entropy(value: str) -> float:
+    """Bits per character, from the value's own characters."""
+    return -sum(n / len(value) * log2(n / len(value)) for n in Counter(value).values())
 
 
 def looks_random(value: str) -> bool:
     """Letters and digits mixed, without the repetition of words or placeholders."""
-    counts = Counter(value)
-    entropy = -sum(n / len(value) * log2(n / len(value)) for n in counts.values())
-    return (len(value) >= 16 and entropy >= 3.0 and sum(c.isdigit() for c in value) >= 3
+    return (len(value) >= 16 and entropy(value) >= 3.0 and sum(c.isdigit() for c in value) >= 3
             and any(c.isalpha() for c in value))
 
 
+def looks_chosen(value: str) -> bool:
+    """Neither words nor repetition, for values of any length that are named as secret.
+
+    Short values have less entropy, and many random ones hold few digits or none.
+    """
+    parts = NAME_PART.findall(value)
+    words = not any(c.isdigit() for c in value) and sum(map(len, parts)) >= 4 * len(parts)
+    return not words and entropy(value) >= min(3.0, 0.6 * log2(len(value)))
+
+
+def likely(kind: str, value: str) -> bool:
+    """Whether a value is a credential if few owners hold it."""
+    return kind == "access" or (looks_chosen if kind == "assign" else looks_random)(value)
+
+
 def candidates(text: str) -> list[dict]:
     """Candidate secrets of one text; positions count code points."""
     spans = []
@@ -66,7 +88,7 @@ def candidates(text: str) -> list[dict]:
     spans += [(m.start(), m.end(), "random", m[0]) for m in RANDOM.finditer(text)
               if looks_random(m[0]) and not any(s < m.end() and m.start() < e
                                                 for s, e in covered)]
-    return [{"start": s, "end": e, "kind": kind, "random": looks_random(value),
+    return [{"start": s, "end": e, "kind": kind, "likely": likely(kind, value),
              "value": hashlib.blake2b(value.encode(), digest_size=16).hexdigest()}
             for s, e, kind, value in spans]
 
@@ -82,7 +104,7 @@ def judge(found: DataFrame, owner: str, repository: str) -> DataFrame:
 
     ``found`` must be materialised: it is read for the counts and again for the
     rows. Verdicts are ``example`` (held by at least three owners), ``live``
-    (fewer owners and random-looking) and ``plain`` (the rest). Unnamed random
+    (fewer owners and a likely credential) and ``plain`` (the rest). Unnamed random
     strings are kept only when live. A null owner or repository counts as one.
     """
     rows = found.withColumn("_row", F.monotonically_increasing_id())
@@ -95,8 +117,8 @@ def judge(found: DataFrame, owner: str, repository: str) -> DataFrame:
                .groupBy("value").agg(F.count("*").alias("owners"),
                                      F.sum("repositories").alias("repositories")))
     verdict = (F.when(F.col("owners") >= EXAMPLE_OWNERS, "example")
-               .when(F.col("random"), "live").otherwise("plain"))
-    judged = (single.select("_row", "start", "end", "kind", "value", "random")
+               .when(F.col("likely"), "live").otherwise("plain"))
+    judged = (single.select("_row", "start", "end", "kind", "value", "likely")
               .join(holders, "value").withColumn("verdict", verdict)
               .where((F.col("kind") != "random") | (F.col("verdict") == "live"))
               .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct(
