@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,18 +81,24 @@ def whole_groups(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
 
 
 def added_up(df: DataFrame, size: int,
-             fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+             fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+             kind: type = np.float64) -> np.ndarray:
     """Sum over all tasks of the float vector that ``fold`` makes of a task's batches.
 
     The tasks' vectors are added in a tree, so the submitting process receives a
-    few of them however many tasks there are. An empty table gives zeros.
+    few of them however many tasks there are. They travel as floats of the given
+    ``kind``. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = fold(small(parts, 4 * AT_ONCE))
-        yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
-
-    return df.mapInArrow(run, "total binary").rdd.treeAggregate(
-        np.zeros(size), lambda total, row: total + np.frombuffer(row.total), np.add)
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(kind).tobytes()],
+                                                              pa.binary())})
+
+    totals = df.mapInArrow(run, "total binary").rdd
+    # At most about eight vectors meet at once, also in the submitting process.
+    depth = max(2, math.ceil(math.log(max(totals.getNumPartitions(), 1), 8)))
+    return np.zeros(size) + totals.treeAggregate(
+        0.0, lambda total, row: total + np.frombuffer(row.total, kind), np.add, depth)
 
 
 def summed(df: DataFrame, size: int, build: Callable[[], Callable]) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 The network is a GRU over frequent words, written in numpy. Its output softmax
 first picks a class of words and then a word of the class, so a step costs two
-short softmaxes. Training backpropagates through windows of a few words, and the
+short softmaxes. The vocabulary grows with the corpus up to a bound of memory.
+Training backpropagates through windows of a few words, and the
 state is carried from window to window, in training as in scoring, until a
 document ends. Rare words share one output; their own probability comes from
 counts over the whole corpus.
@@ -15,6 +16,7 @@ are averaged.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +31,10 @@ from pyspark.sql import functions as F
 from lakefeeds.llm.batches import AT_ONCE, added_up, map_columns, small, texts_of
 from lakefeeds.session import materialize
 
-HIDDEN, CLASSES, WORDS = 16, 32, 32
+HIDDEN = 16
+# Most outputs of the network, which has as many classes as words in each. With its
+# gradients and averages it then takes some 100 MB per task; a number fits in 16 bits.
+OUTPUTS = 1 << 16
 # Most documents read side by side, steps between weight updates, and tokens that
 # a lane should hold at least, so that small inputs still give many updates.
 LANES, WINDOW, LANE_TOKENS = 1024, 16, 2048
@@ -64,6 +69,11 @@ class Vocabulary:
     def rare_kinds(self) -> int:
         return self.kinds - len(self.ids)
 
+    @property
+    def side(self) -> int:
+        """Number of classes, and of words in each."""
+        return math.isqrt(len(self.counts))
+
     def numbers(self, text: list[bytes]) -> np.ndarray:
         """Outputs of the words of a text."""
         return np.fromiter(map(self.ids.get, text, repeat(self.rare)), np.int32, len(text))
@@ -84,10 +94,13 @@ def count_words(documents: DataFrame, training: Column) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The most frequent words fill all outputs but one, which rare words share."""
+    """Repeated words get an output each, the most frequent first; all others share one.
+
+    Words seen once are among the others: they show how often new words turn up.
+    """
     total = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(r.word), r.seen) for r in counts.where(F.length("word") > 0)
-           .orderBy(F.desc("seen"), "word").limit(CLASSES * WORDS - 2).collect()]
+    top = [(bytes(r.word), r.seen) for r in counts.where((F.length("word") > 0) & (F.col("seen") > 1))
+           .orderBy(F.desc("seen"), "word").limit(OUTPUTS - 2).collect()]
     ends = counts.where(F.length("word") == 0).first()
     top.append((END, ends.seen if ends else 0))
     top.sort(key=lambda pair: (-pair[1], pair[0]))
@@ -95,7 +108,7 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     rare = total[0] - known
     at = sum(n >= rare for _, n in top)
     ids = {word: i + (i >= at) for i, (word, _) in enumerate(top)}
-    seen = np.zeros(CLASSES * WORDS)
+    seen = np.zeros((math.isqrt(len(top)) + 1)**2)
     for word, n in top:
         seen[ids[word]] = n
     seen[at] = rare
@@ -105,27 +118,28 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 class Network:
     """Weights as one vector with a named view of each part."""
 
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
-        h, c, w = HIDDEN, CLASSES, WORDS
+    def __init__(self, weights: np.ndarray, side: int):
+        self.weights, self.side = weights.astype(np.float32), side
+        h = HIDDEN
         at = 0
-        for name, shape in (("inputs", (c * w, 3 * h)), ("turn", (h, 3 * h)),
-                            ("to_class", (h, c)), ("class_bias", (c,)),
-                            ("to_word", (c, h, w)), ("word_bias", (c, w))):
+        for name, shape in (("inputs", (side * side, 3 * h)), ("turn", (h, 3 * h)),
+                            ("to_class", (h, side)), ("class_bias", (side,)),
+                            ("to_word", (side, h, side)), ("word_bias", (side, side))):
             size = int(np.prod(shape))
             setattr(self, name, self.weights[at:at + size].reshape(shape))
             at += size
 
     @classmethod
-    def size(cls) -> int:
-        h, c, w = HIDDEN, CLASSES, WORDS
-        return c * w * 3 * h + h * 3 * h + h * c + c + c * h * w + c * w
+    def size(cls, side: int) -> int:
+        h = HIDDEN
+        return side * side * (4 * h + 1) + side * (h + 1) + 3 * h * h
 
     @classmethod
     def fresh(cls, counts: np.ndarray, seed: int = 3) -> Network:
         """Small random weights with biases that give the words' own frequencies."""
-        net = cls(np.random.default_rng(seed).normal(0, 0.1, cls.size()))
-        seen = counts.reshape(CLASSES, WORDS) + SMOOTH
+        side = math.isqrt(len(counts))
+        net = cls(np.random.default_rng(seed).normal(0, 0.1, cls.size(side)), side)
+        seen = counts.reshape(side, side) + SMOOTH
         net.class_bias[:] = np.log(seen.sum(1) / seen.sum())
         net.word_bias[:] = np.log(seen / seen.sum(1, keepdims=True))
         return net
@@ -164,11 +178,11 @@ class Network:
     def predict(self, states, targets, slopes: dict | None = None):
         """Log probability of each target; with ``slopes``, also their gradients."""
         targets = targets.ravel()
-        group = targets // WORDS
+        group = targets // self.side
         # Short integers are sorted by their digits.
         order = np.argsort(group.astype(np.uint16), kind="stable")
         near = states.transpose(0, 2, 1).reshape(-1, HIDDEN)[order]
-        group, word = group[order], (targets % WORDS)[order]
+        group, word = group[order], (targets % self.side)[order]
         weight = None if slopes is None else slopes["weight"][order]
 
         def softmax(low, high, layer, bias, wanted):
@@ -193,7 +207,7 @@ class Network:
             slopes["to_word"] = np.zeros_like(self.to_word)
             slopes["word_bias"] = np.zeros_like(self.word_bias)
             back = chance.T @ self.to_class.T
-        ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+        ends = np.cumsum(np.bincount(group, minlength=self.side))
         for c, (low, high) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
             if low == high:
                 continue
@@ -211,7 +225,10 @@ class Network:
         return chances
 
     def slope(self, inputs, starts, targets, valid, state):
-        """Gradient of a window's mean loss, cut off at its first step, and the last state."""
+        """Gradient of a window's mean loss, cut off at its first step, and the last state.
+
+        The gradient comes as the words read, their rows of ``inputs``, and all other weights.
+        """
         h = HIDDEN
         states, held = self.read(inputs, starts, state)
         slopes = {"weight": (valid / max(valid.sum(), 1)).ravel().astype(np.float32)}
@@ -240,12 +257,36 @@ class Network:
         flat = inputs.ravel()
         order = np.argsort(flat.astype(np.uint16), kind="stable")
         words, first = np.unique(flat[order], return_index=True)
-        into = np.zeros_like(self.inputs)
         rows = given.transpose(0, 2, 1).reshape(-1, 3 * h)
-        into[words] = np.add.reduceat(rows[order], first)
-        parts = (into, turn, *(slopes[k] for k in ("to_class", "class_bias", "to_word",
+        into = np.add.reduceat(rows[order], first)
+        parts = (turn, *(slopes[k] for k in ("to_class", "class_bias", "to_word",
                                                    "word_bias")))
-        return np.concatenate([p.ravel() for p in parts]), states[-1]
+        return words, into, np.concatenate([p.ravel() for p in parts]), states[-1]
+
+
+class Pace:
+    """Adam's running averages of the gradients; those of a word rest while it is not read."""
+
+    def __init__(self, net: Network):
+        self.net, self.steps = net, 0
+        self.mean, self.spread = (Network(np.zeros_like(net.weights), net.side) for _ in range(2))
+
+    def move(self, words: np.ndarray, into: np.ndarray, rest: np.ndarray, rate: float) -> None:
+        """Move the weights against a gradient, cut to a length of one."""
+        self.steps += 1
+        scale = min(1, 1 / (np.hypot(np.linalg.norm(into), np.linalg.norm(rest)) + 1e-9))
+        nets, begin = (self.net, self.mean, self.spread), self.net.inputs.size
+        rows = [n.inputs[words] for n in nets]
+        self.step(*rows, into * scale, rate)
+        for n, row in zip(nets, rows, strict=True):
+            n.inputs[words] = row
+        self.step(*(n.weights[begin:] for n in nets), rest * scale, rate)
+
+    def step(self, weights, mean, spread, slope, rate) -> None:
+        mean += 0.1 * (slope - mean)
+        spread += 0.01 * (slope * slope - spread)
+        weights -= rate * (mean / (1 - 0.9**self.steps)) / (
+            np.sqrt(spread / (1 - 0.99**self.steps)) + 1e-5)
 
 
 def lane_count(sizes: list[int]) -> int:
@@ -306,33 +347,28 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
     net = Network.fresh(words.counts)
     low = 0
     for share, rate in ROUNDS:
-        weights = net.weights
+        common = documents.sparkSession.sparkContext.broadcast(net.weights)
 
-        def learn(parts, weights=weights, rate=rate):
-            net, seen = Network(weights.copy()), 0
-            mean, spread, steps = np.zeros_like(weights), np.zeros_like(weights), 0
+        def learn(parts, common=common, rate=rate):
+            net, seen = Network(common.value, words.side), 0
+            pace = Pace(net)
             for batch in parts:
                 ids = [words.numbers(tokens_of(text)) for text in texts_of(batch)]
                 for _, run in groups(ids):
                     state = np.zeros((HIDDEN, len(run)), np.float32)
                     full = lane_count([len(i) for i in run]) * WINDOW
                     for inputs, starts, targets, valid, _ in windows(run, words.ids[END]):
-                        slope, state = net.slope(inputs, starts, targets, valid, state)
-                        slope *= min(1, 1 / (np.linalg.norm(slope) + 1e-9))
-                        steps += 1
+                        *slope, state = net.slope(inputs, starts, targets, valid, state)
                         # A narrow window says less, so it moves the weights less.
-                        pace = rate * valid.sum() / full
-                        mean += 0.1 * (slope - mean)
-                        spread += 0.01 * (slope * slope - spread)
-                        net.weights -= pace * (mean / (1 - 0.9**steps)) / (
-                            np.sqrt(spread / (1 - 0.99**steps)) + 1e-5)
+                        pace.move(*slope, rate * valid.sum() / full)
                         seen += int(valid.sum())
             return np.concatenate([[seen], net.weights.astype(np.float64) * seen])
 
         own = documents.where(part.between(low, low + share - 1)).select("text")
-        total = added_up(own, 1 + Network.size(), learn)
+        total = added_up(own, 1 + len(net.weights), learn, np.float32)
+        common.destroy()
         if total[0]:
-            net = Network(total[1:] / total[0])
+            net = Network(total[1:] / total[0], words.side)
         low += share
     return net
 
@@ -374,7 +410,7 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
               "base double, score double, word binary, times bigint")
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, row = Network(weights), TaskContext.get().partitionId() << 33
+        net, row = Network(weights, words.side), TaskContext.get().partitionId() << 33
         for batch in small(parts, 4 * AT_ONCE):
             ids, rare, sums = [], [], []
             for text in map(tokens_of, texts_of(batch)):
