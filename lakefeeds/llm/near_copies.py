@@ -1,10 +1,10 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
-Each text gets a MinHash signature cut into several trees. In a tree, texts that
-share a prefix of their values lie under one node of its trie. The prefix starts
-at full depth and is shortened until a pair at the wanted similarity shares a
-node in some tree with the target probability. Texts under a common node are
-then compared by their true shingle sets.
+Each text gets a MinHash signature cut into several bands, called trees here. Texts
+with equal values in a band lie under one node. All bands have the same length: the
+longest at which a pair at the wanted similarity shares a node in some band with the
+target probability. Texts under a common node are then compared by their true
+shingle sets.
 
 Equal texts are joined first and compared once. A node with very many texts is
 cut into blocks that are compared two at a time; a task returns one row per text
