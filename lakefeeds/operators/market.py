@@ -112,6 +112,12 @@ def with_bar_start(ticks: DataFrame) -> DataFrame:
             .where(F.col("bar_key").isNotNull()).drop("bar_key"))
 
 
+def print_order() -> Column:
+    """One number that orders prints by (ts, seq); unlike a struct it fits a hash aggregate."""
+    return (F.unix_micros("ts").cast("decimal(38,0)") * F.lit(10**18).cast("decimal(38,0)")
+            + F.col("seq")).cast("decimal(38,0)")
+
+
 def bar_measures() -> list[Column]:
     """Open, high, low, close, volume of a group of ticks; splits and dividends 0.0.
 
@@ -119,9 +125,7 @@ def bar_measures() -> list[Column]:
     All are algebraic aggregates, so Spark combines them map-side and a hot
     ticker costs one partial row per task and bar.
     """
-    # One number orders by (ts, seq) and, unlike a struct, fits a hash aggregate.
-    order = (F.unix_micros("ts").cast("decimal(38,0)") * F.lit(10**18).cast("decimal(38,0)")
-             + F.col("seq")).cast("decimal(38,0)")
+    order = print_order()
     return [F.min_by("price", order).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),

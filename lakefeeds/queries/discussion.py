@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakefeeds.operators import copies, influence, mentions
 from lakefeeds.operators import discussion as D
 from lakefeeds.plans import posts as jobs
 from lakefeeds.session import new_run_dir
@@ -31,3 +32,20 @@ def job_validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.split_posts(tables.search_pages(spark, tables_dir), root)
     return jobs.read_quarantine(spark, root).select("page_id", "pos", "query", "extract_date",
                                                     "post.id", "reasons")
+
+
+def job_mention_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price of each mentioned stock or coin when it was posted about and one hour later."""
+    return mentions.mention_moves(tables.topic_pages(spark, tables_dir),
+                                  tables.price_ticks(spark, tables_dir),
+                                  tables.symbols(spark, tables_dir))
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors by the replies they get, replies from influential authors weighing more."""
+    return influence.influence(influence.reply_counts(tables.topic_pages(spark, tables_dir)))
+
+
+def job_copied_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copied and slightly edited posts, each with its earliest near copy."""
+    return copies.copied_posts(tables.topic_pages(spark, tables_dir))

@@ -85,3 +85,33 @@ SELECT page_id, pos, query, extract_date, p.id AS id, list_filter([
   ], lambda r: r IS NOT NULL) AS reasons
 FROM timed WHERE len(reasons) > 0
 """
+
+MENTION_PRICE_MOVES_SQL = LATEST_POSTS + rf""", mentions AS (
+  SELECT DISTINCT id, ticker, {INSTANT.format('created_at')} AS "at"
+  FROM (SELECT id, created_at, unnest(regexp_extract_all(text, '\$([\p{{L}}\p{{Nd}}_]+)', 1)) AS name
+        FROM latest) JOIN symbols ON lower(ticker) = lower(name)
+  WHERE {INSTANT.format('created_at')} IS NOT NULL
+), prints AS (
+  SELECT ticker, ts, arg_max(price, seq) AS price FROM price_ticks
+  WHERE price IS NOT NULL GROUP BY ticker, ts
+), moments AS (SELECT *, "at" + INTERVAL 1 HOUR AS later FROM mentions)
+SELECT m.id, m.ticker, m."at" AS created_at, b.price AS price_before, a.price AS price_after,
+       CASE WHEN b.price <> 0 THEN a.price / b.price - 1 END AS move
+FROM moments m ASOF LEFT JOIN prints b ON m.ticker = b.ticker AND m."at" >= b.ts
+     ASOF LEFT JOIN prints a ON m.ticker = a.ticker AND m.later >= a.ts
+"""
+
+COPIED_POSTS_SQL = LATEST_POSTS + rf""", posts AS (
+  SELECT id, {INSTANT.format('created_at')} AS created,
+         list_distinct(list_transform(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}_]+'),
+                                      lambda w: lower(w))) AS words
+  FROM latest
+), pairs AS (
+  SELECT a.id, b.id AS original_id, b.created, len(list_intersect(a.words, b.words)) AS shared,
+         len(a.words) + len(b.words) - shared AS either
+  FROM posts a JOIN posts b ON (b.created, b.id) < (a.created, a.id)
+  WHERE len(a.words) > 0 AND len(b.words) > 0 AND a.created IS NOT NULL AND b.created IS NOT NULL
+)
+SELECT id, original_id, shared / either AS similarity FROM pairs WHERE 5 * shared >= 4 * either
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY created, original_id) = 1
+"""

@@ -79,6 +79,9 @@ CASES = {
     "trending_terms": (discussion.trending_terms, discussion_sql.TRENDING_TERMS_SQL),
     "author_history": (discussion.job_author_history, discussion_sql.AUTHOR_HISTORY_SQL),
     "validate_posts": (discussion.job_validate_posts, discussion_sql.VALIDATE_POSTS_SQL),
+    "mention_price_moves": (discussion.job_mention_price_moves,
+                            discussion_sql.MENTION_PRICE_MOVES_SQL),
+    "copied_posts": (discussion.job_copied_posts, discussion_sql.COPIED_POSTS_SQL),
 }
 
 
