@@ -7,7 +7,7 @@ the backfill check read: a pair already recorded is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,46 @@ def write_daily_bar_files(spark: SparkSession, fetched: DataFrame, root: str) ->
     return csvfiles.read_bar_files(spark, root, DAILY_KEYS)
 
 
+def request_plan(pairs: DataFrame, pause_s: float = PAUSE_S) -> DataFrame:
+    """Number each ticker's requests by run date and time them ``pause_s`` seconds apart."""
+    nth = F.row_number().over(Window.partitionBy("ticker").orderBy("run_date"))
+    return (pairs.withColumn("request_no", nth.cast("long"))
+            .withColumn("offset_s", (pause_s * (F.col("request_no") - 1)).cast("long")))
+
+
+def catch_up(spark: SparkSession, symbols: DataFrame, load_log: DataFrame, bars: DataFrame,
+             root: str, start, end, pause_s: float = PAUSE_S) -> DataFrame:
+    """Load every scheduled day of each symbol that was never loaded successfully.
+
+    ``load_log`` holds earlier attempts; what this job loads is recorded in the
+    completion log under ``root``. ``bars`` are the provider's answers in its layout: a
+    request for run date D is answered by the bars of D-1, of which there may be none.
+    Each answer with bars becomes one file; then all answered pairs are recorded, so a
+    second run requests nothing and leaves the files alone.
+
+    Returns the requests with their number, planned start, bars and volume.
+    """
+    log_root = f"{root.rstrip('/')}/_loads"
+    earlier = load_log.select("feed", "target", "run_date", "status")
+    if _exists(spark, log_root):
+        earlier = earlier.unionByName(spark.read.schema(COMPLETION_LOG).parquet(log_root)
+                                      .select(*earlier.columns))
+    missing = C.missing_loads(C.expected_market_loads(symbols, start, end), earlier)
+    requests = materialize(request_plan(missing.withColumnRenamed("target", "ticker"), pause_s))
+    answers = materialize(
+        bars.withColumn("run_date", F.date_add("bar_date", 1)).join(requests, ["ticker", "run_date"])
+        .select("feed", "ticker", "run_date", *BAR_COLUMNS))
+    for feed in ("stocks", "crypto"):
+        csvfiles.write_bar_files(answers.where(F.col("feed") == feed), f"{root.rstrip('/')}/{feed}",
+                                 ["ticker", "run_date"])
+        record_completions(requests.where(F.col("feed") == feed), log_root, feed)
+    held = answers.groupBy("ticker", "run_date").agg(F.count(F.lit(1)).alias("bars"),
+                                                     F.sum("volume").alias("volume"))
+    return requests.join(held, ["ticker", "run_date"], "left").select(
+        "ticker", "run_date", "request_no", "offset_s",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("bars", "volume")])
+
+
 def load_from_provider(spark: SparkSession, symbols: DataFrame, asset_class: str, start, end,
                        transport, root: str, concurrency: int | None = None,
                        min_interval_s: float = PAUSE_S) -> DataFrame:

@@ -54,6 +54,16 @@ def bronze_to_silver(spark: SparkSession, src: str, dest: str,
                               f"{dest.rstrip('/')}/{table}", schema, fmt)
 
 
+def newest_to_silver(spark: SparkSession, src: str, dest: str) -> None:
+    """Flatten only the newest bronze folder of each search, as the scheduler does daily.
+
+    Each folder is the source of its own silver step, one per tracked search.
+    """
+    newest = lake.read_bronze(spark, src).groupBy("query").agg(F.max("extract_date").alias("day"))
+    for query, day in newest.collect():
+        bronze_to_silver(spark, lake.partition_leaf(src, query=query, extract_date=day), dest, day)
+
+
 def gold_snapshot(posts: DataFrame) -> DataFrame:
     """Daily engagement per (query, created_date) over the given silver posts."""
     return S.daily_engagement(posts, by=["query"])
@@ -148,6 +158,14 @@ def cumulative_snapshots(posts: DataFrame, run_dates: DataFrame, last_run,
                     *[F.col(f"n_{x}s") for x in extra]))
 
 
+def write_snapshots(gold: DataFrame, run_dates: DataFrame, root: str, fmt: str = "json") -> None:
+    """Replace the snapshots of all run dates; one without posts becomes empty."""
+    gold = materialize(gold)
+    lake.write_gold_snapshots(gold, root, fmt)
+    lake.clear_partitions(run_dates.join(gold, "process_date", "left_anti").select("process_date"),
+                          root, lake.GOLD_ROW, fmt)
+
+
 def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = False,
              fmt: str = "json") -> None:
     """Run the workflow for every extract date of ``pages``, as if in date order.
@@ -166,7 +184,7 @@ def backfill(spark: SparkSession, pages: DataFrame, root: str, landed: bool = Fa
     last_run = pages.agg(F.max("extract_date")).first()[0]
     if last_run is None:
         return
-    lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, last_run), dirs["gold"], fmt)
+    write_snapshots(cumulative_snapshots(posts, run_dates, last_run), run_dates, dirs["gold"], fmt)
 
 
 def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_url: str,
@@ -198,7 +216,7 @@ def run_from_provider(spark: SparkSession, queries: list[str], start, end, base_
              .where(F.col("process_date") <= F.to_date(F.lit(str(end))))
              .withColumnRenamed("process_date", "extract_date"))
     run_dates = days.select(F.col("extract_date").alias("process_date"))
-    lake.write_gold_snapshots(cumulative_snapshots(posts, run_dates, end), dirs["gold"])
+    write_snapshots(cumulative_snapshots(posts, run_dates, end), run_dates, dirs["gold"])
 
 
 def main(argv: list[str] | None = None) -> None:

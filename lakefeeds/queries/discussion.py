@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakefeeds.operators import copies, influence, mentions
 from lakefeeds.operators import discussion as D
+from lakefeeds.operators.social import landed_pages
 from lakefeeds.plans import posts as jobs
+from lakefeeds.plans import reports, social
+from lakefeeds.queries.social import SILVER_POST_OUTPUT
 from lakefeeds.session import new_run_dir
+from lakefeeds.sinks import lake
 from lakefeeds.sources import tables
 
 
@@ -49,3 +53,37 @@ def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_copied_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copied and slightly edited posts, each with its earliest near copy."""
     return copies.copied_posts(tables.topic_pages(spark, tables_dir))
+
+
+def job_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One up-to-date row per post over all fetches of all searches."""
+    root = new_run_dir(spark, "posts")
+    jobs.update_posts(tables.topic_pages(spark, tables_dir), root)
+    return jobs.current_posts(spark, root)
+
+
+def job_share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, authors and likes of each search day by day, and its share of the day's posts."""
+    report = reports.report_shares(tables.topic_pages(spark, tables_dir), new_run_dir(spark, "voice"))
+    return report.select("created_date", "query", "as_of", "n_posts", "n_only", "n_authors",
+                         "n_likes", "day_posts", "share")
+
+
+def job_engagement_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement at every level of search, weekday and language."""
+    return reports.engagement_levels(tables.topic_pages(spark, tables_dir))
+
+
+def job_author_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors of every period, from stored daily summaries."""
+    root = new_run_dir(spark, "reach")
+    reports.update_daily_authors(tables.topic_pages(spark, tables_dir), root)
+    return reports.author_reach(spark, root)
+
+
+def job_daily_silver_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten only the newest bronze folder of each search; returns the silver posts."""
+    dirs = social.lake_dirs(new_run_dir(spark, "lake"))
+    lake.write_bronze(landed_pages(tables.topic_pages(spark, tables_dir)), dirs["bronze"])
+    social.newest_to_silver(spark, dirs["bronze"], dirs["silver"])
+    return lake.read_silver_posts(spark, dirs["silver"]).select(*SILVER_POST_OUTPUT)

@@ -115,3 +115,89 @@ COPIED_POSTS_SQL = LATEST_POSTS + rf""", posts AS (
 SELECT id, original_id, shared / either AS similarity FROM pairs WHERE 5 * shared >= 4 * either
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY created, original_id) = 1
 """
+
+CURRENT_POSTS_SQL = """
+WITH seen AS (
+  SELECT fetched_at, page_id, query, unnest(data) AS p, generate_subscripts(data, 1) AS pos
+  FROM topic_pages
+), latest AS (
+  SELECT p.id AS id, arg_max(struct_pack(p := p), (fetched_at, page_id, pos)).p AS p,
+         min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS sightings,
+         list_sort(list(DISTINCT query)) AS queries
+  FROM seen WHERE p.id IS NOT NULL GROUP BY p.id
+)
+SELECT id, p.author_id AS author_id, p.created_at AS created_at, p.text AS text,
+       p.public_metrics.like_count AS like_count, p.public_metrics.quote_count AS quote_count,
+       p.public_metrics.reply_count AS reply_count, p.public_metrics.retweet_count AS retweet_count,
+       first_seen, last_seen, sightings, queries
+FROM latest
+"""
+
+LANDED_TOPICS = """
+WITH requests AS (
+  SELECT query, extract_date, request_id FROM topic_pages
+  GROUP BY query, extract_date, request_id
+  QUALIFY row_number() OVER (PARTITION BY query, extract_date
+                             ORDER BY max(fetched_at) DESC, request_id DESC) = 1
+), landed AS (
+  SELECT * FROM topic_pages SEMI JOIN requests USING (query, extract_date, request_id)
+  WHERE page_no <= 100
+), posts AS (
+  SELECT query, extract_date, fetched_at, page_id, unnest(data) AS p,
+         generate_subscripts(data, 1) AS pos FROM landed
+)"""
+
+CREATED_DATE = "CAST(TRY_STRPTIME(substr(p.created_at, 1, 10), '%Y-%m-%d') AS DATE)"
+
+SHARE_OF_VOICE_SQL = LANDED_TOPICS + f""", latest AS (
+  SELECT p.id AS id, p.author_id AS author_id, p.public_metrics.like_count AS likes,
+         {CREATED_DATE} AS created_date
+  FROM posts WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+), found AS (
+  SELECT DISTINCT p.id AS id, query FROM posts WHERE p.id IS NOT NULL
+), alone AS (
+  SELECT id FROM found GROUP BY id HAVING count(*) = 1
+), days AS (
+  SELECT created_date, count(*) AS day_posts FROM latest GROUP BY created_date
+), ends AS (
+  SELECT query, max(extract_date) AS as_of FROM landed GROUP BY query
+)
+SELECT l.created_date, f.query, e.as_of, count(*) AS n_posts, count(a.id) AS n_only,
+       count(DISTINCT author_id) AS n_authors, CAST(sum(likes) AS BIGINT) AS n_likes, day_posts,
+       n_posts / day_posts AS share
+FROM found f JOIN latest l USING (id) JOIN ends e USING (query) LEFT JOIN alone a ON a.id = f.id
+     JOIN days d ON d.created_date IS NOT DISTINCT FROM l.created_date
+GROUP BY l.created_date, f.query, e.as_of, day_posts
+"""
+
+DAILY_SILVER_RUN_SQL = LANDED_TOPICS + """
+SELECT query, extract_date AS process_date, p.author_id AS author_id,
+       p.conversation_id AS conversation_id, p.created_at AS created_at, p.id AS id,
+       p.public_metrics.like_count AS like_count, p.public_metrics.quote_count AS quote_count,
+       p.public_metrics.reply_count AS reply_count, p.public_metrics.retweet_count AS retweet_count,
+       p.text AS text
+FROM posts WHERE (query, extract_date) IN (SELECT (query, max(extract_date)) FROM landed GROUP BY query)
+"""
+
+ENGAGEMENT_LEVELS_SQL = f"""
+WITH seen AS (
+  SELECT fetched_at, page_id, query, unnest(data) AS p, generate_subscripts(data, 1) AS pos
+  FROM topic_pages
+), latest AS (
+  SELECT p.id AS id, p.author_id AS author_id, p.lang AS lang, p.public_metrics AS m,
+         strftime({CREATED_DATE}, '%a') AS weekday
+  FROM seen WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+), rows AS (
+  SELECT l.*, query FROM latest l JOIN (SELECT DISTINCT p.id AS id, query FROM seen) USING (id)
+  UNION ALL SELECT *, NULL FROM latest
+)
+SELECT concat_ws(',', CASE WHEN query IS NOT NULL THEN 'query' END,
+                 CASE WHEN grouping(weekday) = 0 THEN 'weekday' END,
+                 CASE WHEN grouping(lang) = 0 THEN 'lang' END) AS level,
+       query, weekday, lang, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
+       CAST(sum(m.like_count) AS BIGINT) AS n_likes, CAST(sum(m.quote_count) AS BIGINT) AS n_quote,
+       CAST(sum(m.reply_count) AS BIGINT) AS n_reply, CAST(sum(m.retweet_count) AS BIGINT) AS n_retweet
+FROM rows GROUP BY GROUPING SETS ((query), (query, weekday), (query, lang), (query, weekday, lang))
+"""

@@ -132,6 +132,14 @@ def job_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.daily_report(tables.bar_feed(spark, tables_dir), tables.symbols(spark, tables_dir))
 
 
+def job_market_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of each symbol that never completed, from bars built of the prints."""
+    symbols = tables.symbols(spark, tables_dir)
+    bars = M.provider_layout(M.hourly_bars(tables.price_ticks(spark, tables_dir), symbols))
+    return jobs.catch_up(spark, symbols, tables.load_log(spark, tables_dir), bars,
+                         new_run_dir(spark, "catchup"), RUN_START, RUN_END)
+
+
 # --- reconciliation -----------------------------------------------------------------
 
 def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,3 +215,16 @@ SELECT ticker, trade_date, asset_class, open, high, low, close, volume, change,
          ORDER BY change DESC NULLS LAST) END AS mover_rank
 FROM changed JOIN recent USING (ticker, trade_date)
 """
+
+MARKET_CATCHUP_SQL = _RUN_DAYS + f""", loaded AS (
+  SELECT feed, target, run_date FROM load_log WHERE status = 'success'
+), requests AS (
+  SELECT ticker, ds AS run_date, row_number() OVER (PARTITION BY ticker ORDER BY ds) AS request_no
+  FROM days WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.target = ticker AND l.run_date = ds
+    AND l.feed = CASE WHEN asset_class = 'stock' THEN 'stocks' ELSE 'crypto' END)
+), built AS ({JOB_TICKS_TO_BARS_SQL})
+SELECT r.ticker, r.run_date, r.request_no, 10 * (r.request_no - 1) AS offset_s,
+       count(b.ticker) AS bars, CAST(coalesce(sum(b.volume), 0) AS BIGINT) AS volume
+FROM requests r LEFT JOIN built b ON b.ticker = r.ticker AND b.bar_date = r.run_date - 1
+GROUP BY ALL
+"""

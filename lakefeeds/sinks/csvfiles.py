@@ -19,11 +19,11 @@ from lakefeeds.session import write_parallelism
 # Lake column -> provider CSV header, in file order.
 BAR_HEADER_OF = dict(zip(["bar_time", *schemas.BAR_VALUES], schemas.BAR_CSV_HEADER))
 
-# Texts keep their outer white space.
-CSV_WRITE_OPTIONS = {"header": "true", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false"}
+# Texts keep their outer white space; a quote inside a text is doubled, as other tools expect.
+CSV_WRITE_OPTIONS = {"header": "true", "emptyValue": "", "escape": '"',
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Quoted texts may hold line breaks; a weather file has eight days, so it need not be split.
-WEATHER_READ_OPTIONS = {"header": "true", "multiLine": "true"}
+WEATHER_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
 
 
 def _partitioned_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:

@@ -82,7 +82,15 @@ def partition_leaf(root: str, **values) -> str:
 def clear_partitions(partitions: DataFrame, root: str, schema: T.StructType, fmt: str = "json",
                      **options) -> None:
     """Empty the given partitions (one row of folder keys each), so that they read
-    as absent. For reruns that found nothing, which dynamic overwrite leaves alone."""
+    as absent. For reruns that found nothing, which dynamic overwrite leaves alone.
+
+    One job empties all folders of text files: a blank line holds no row there.
+    """
+    if fmt in ("json", "csv"):
+        (partitions.distinct().withColumn("_blank", F.lit(""))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions.columns).text(root))
+        return
     for row in partitions.distinct().toLocalIterator():
         empty = partitions.sparkSession.createDataFrame([], schema)
         overwrite_leaf(empty, partition_leaf(root, **row.asDict()), fmt=fmt, **options)

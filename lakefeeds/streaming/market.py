@@ -4,9 +4,8 @@
   ``seq``) is dropped even across batches, and no tick is dropped for
   lateness, so the deduplication state holds every ``seq`` seen (on the
   state store's disk, spread over partitions by ``seq``). Each batch emits
-  the bars it touched, in full, appends them to an update log and rewrites
-  the bar files of the dates it touched; :func:`current_bars` reads the
-  newest version of each bar.
+  the bars it touched, in full. They are merged into a table of bars, of which
+  only the touched dates are rewritten, as are the bar files of those dates.
 * :func:`start_watermarked_bars` bounds the state: a bar is closed and
   emitted once the watermark passes its end, and later ticks are dropped.
 """
@@ -20,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakefeeds.functions.timecols import local_minute_of_day
 from lakefeeds.operators import market as M
+from lakefeeds.session import materialize
 from lakefeeds.sinks import csvfiles
+from lakefeeds.sinks.merged import parts_of, read_parts, replace_parts
 
 TICK = T.StructType([
     T.StructField("ticker", T.StringType()),
@@ -31,6 +32,17 @@ TICK = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+BAR = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("bar_date", T.DateType()),
+    T.StructField("bar_time", T.StringType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
+    T.StructField("volume", T.LongType()),
+    T.StructField("dividends", T.DoubleType()),
+    T.StructField("stock_splits", T.DoubleType()),
+    T.StructField("bar_start", T.TimestampType()),
+])
+
 
 def _tick_stream(spark: SparkSession, landing: str, fmt: str) -> DataFrame:
     return spark.readStream.schema(TICK).format(fmt).load(landing)
@@ -39,33 +51,29 @@ def _tick_stream(spark: SparkSession, landing: str, fmt: str) -> DataFrame:
 def start_bar_updates(spark: SparkSession, landing: str, symbols: DataFrame, updates: str,
                       checkpoint: str, fmt: str = "parquet", files_root: str | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Stream ticks into bar updates (update output mode) and, with
-    ``files_root``, keep the provider-layout bar files current.
-
-    The symbol list is joined as a static table. Each micro-batch appends
-    the bars it touched, complete, to ``updates`` partitioned by (local bar
-    date, batch) — a replayed batch replaces its own files. Then the bar
-    files of the touched dates are rebuilt from the newest version of each
-    of their bars (other dates' updates are pruned by the partition filter)
-    and replace only those (ticker, bar_date) folders.
+    """Stream ticks into the table of bars under ``updates`` (update output mode) and,
+    with ``files_root``, keep the provider-layout bar files current.
+
+    The symbol list is joined as a static table. A bar of a micro-batch replaces the
+    stored one, so a replayed batch changes nothing. Then the bar files of the touched
+    dates are rebuilt and replace only those (ticker, bar_date) folders.
     """
     ticks = M.with_bar_start(M.ticks_with_symbols(_tick_stream(spark, landing, fmt), symbols))
     bars = (ticks.dropDuplicates(["seq"])
             .groupBy("ticker", "exchange_zone", "bar_start").agg(*M.bar_measures()))
 
     def apply_updates(batch: DataFrame, batch_id: int) -> None:
-        (M.provider_layout(batch).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bar_date", "batch").parquet(updates))
-        if not files_root:
+        session = batch.sparkSession
+        new = materialize(M.provider_layout(batch).withColumn("part", F.col("bar_date").cast("string")))
+        days = parts_of(new)
+        if not days:
             return
-        # The local dates this batch touched, read back from its own update
-        # files (a short list, bounded by the calendar).
-        written = batch.sparkSession.read.parquet(updates).where(F.col("batch") == batch_id)
-        days = [r[0] for r in written.select("bar_date").distinct().collect()]
-        if days:
-            csvfiles.write_bar_files(current_bars(batch.sparkSession, updates, days),
-                                     files_root, ["ticker", "bar_date"])
+        stored = read_parts(session, updates, "bars", BAR, days)
+        kept = stored.join(new, ["part", "ticker", "bar_start"], "left_anti")
+        replace_parts(session, updates, {"bars": (kept.unionByName(new), days)}, batch_id)
+        if files_root:
+            csvfiles.write_bar_files(current_bars(session, updates, days), files_root,
+                                     ["ticker", "bar_date"])
 
     writer = (bars.writeStream.outputMode("update").foreachBatch(apply_updates)
               .option("checkpointLocation", checkpoint))
@@ -73,20 +81,12 @@ def start_bar_updates(spark: SparkSession, landing: str, symbols: DataFrame, upd
     return writer.start()
 
 
-def current_bars(spark: SparkSession, updates: str, days: list | None = None) -> DataFrame:
-    """The newest version of every bar across the update batches, in the
-    provider layout (ticker, bar_date, bar_time, values, bar_start).
+def current_bars(spark: SparkSession, updates: str, days: list[str] | None = None) -> DataFrame:
+    """Every bar in the provider layout (ticker, bar_date, bar_time, values, bar_start).
 
     With ``days``, only those local bar dates are read.
     """
-    log = spark.read.parquet(updates)
-    if days is not None:
-        log = log.where(F.col("bar_date").isin(days))
-    values = ["bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
-    newest = F.max_by(F.struct(*values), F.col("batch"))
-    return (log.groupBy("ticker", "bar_date", "bar_start").agg(newest.alias("b"))
-            .select("ticker", "bar_date", *[F.col(f"b.{v}").alias(v) for v in values],
-                    "bar_start"))
+    return read_parts(spark, updates, "bars", BAR, days).drop("part")
 
 
 def with_bar_end(ticks: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@
   reruns, with its own output root.
 * :func:`start_gold_refresh` keeps the per-query daily engagement snapshot
   current as silver posts arrive. Late posts always count. Exact distinct
-  authors need every (query, day, author) seen so far; that state lives in
-  files written per micro-batch (idempotent on replay), never in one group
-  or one task, and each batch recomputes the snapshot from it.
+  authors need every (query, day, author) seen so far; that state lives in a
+  merged table, never in one group or one task, and each batch rewrites and
+  recomputes only the months it touches.
 * :func:`start_gold_watermarked` bounds the state with a watermark on the
   post time: a day closes once the watermark passes it and later posts are
   dropped.
@@ -24,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakefeeds.functions.timecols import created_date, parse_utc_instant, utc_date, weekday_name
 from lakefeeds.operators import social as S
 from lakefeeds.schemas import METRIC_NAMES, PAGE_BODY
-from lakefeeds.session import write_parallelism
+from lakefeeds.session import materialize, write_parallelism
 from lakefeeds.sinks import lake
+from lakefeeds.sinks.merged import live_list, parts_of, read_parts, replace_parts
 
 # A page as it arrives in the landing folder: envelope, folder keys and body.
 ARRIVING_PAGE = T.StructType([
@@ -71,44 +72,46 @@ def start_pages_to_silver(spark: SparkSession, landing: str, silver_root: str, c
 
 # --- gold refresh ---------------------------------------------------------------
 
-def _month(date_col):
-    return F.trunc(date_col, "month")
+# What has been seen so far per query and creation date: the authors, and the metric sums
+# with their number of non-null values.
+SEEN_AUTHOR = T.StructType([
+    T.StructField("query", T.StringType()),
+    T.StructField("created_date", T.DateType()),
+    T.StructField("author_id", T.StringType()),
+])
+SEEN_SUMS = T.StructType([
+    *SEEN_AUTHOR.fields[:2],
+    *[T.StructField(f"{kind}_{m}", T.LongType()) for kind in "sc" for m in METRIC_NAMES],
+])
+
+
+def _add_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("part", "query", "created_date").agg(
+        *[F.sum(f.name).alias(f.name) for f in SEEN_SUMS.fields[2:]])
 
 
 def _batch_partials(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-batch distinct authors and metric partial sums per (query, created_date),
-    with the ``created_month`` the state is partitioned by."""
+    """Distinct authors and metric sums of a batch, in parts by month of creation."""
+    month = F.date_format("created_date", "yyyy-MM")
     g = (posts.withColumn("created_date", created_date("created_at"))
-         .withColumn("created_month", _month(F.col("created_date"))))
+         .withColumn("part", F.coalesce(month, F.lit("undated"))))
     authors = (g.where(F.col("author_id").isNotNull())
-               .select("query", "created_month", "created_date", "author_id").distinct())
-    sums = g.groupBy("query", "created_month", "created_date").agg(
-        *[F.sum(m).alias(f"s_{m}") for m in METRIC_NAMES],
-        *[F.count(m).alias(f"c_{m}") for m in METRIC_NAMES],
-        F.count(F.lit(1)).alias("posts"))
-    return authors, sums
+               .select("part", "query", "created_date", "author_id").distinct())
+    values = [F.col(m).alias(f"s_{m}") for m in METRIC_NAMES] + [
+        F.col(m).isNotNull().cast("long").alias(f"c_{m}") for m in METRIC_NAMES]
+    return authors, _add_sums(g.select("part", "query", "created_date", *values))
 
 
-def gold_from_state(spark: SparkSession, state: str, months: list | None = None) -> DataFrame:
-    """The engagement snapshot from the batch partials written so far.
-
-    With ``months``, only creation dates in those months are read (the state
-    is partitioned by ``created_month``, so other months' files are pruned).
-    """
-    authors = spark.read.parquet(f"{state}/authors")
-    sums = spark.read.parquet(f"{state}/sums")
-    if months is not None:
-        authors, sums = (_only_months(authors, months), _only_months(sums, months))
-    n_authors = authors.groupBy("query", "created_date").agg(
-        F.count_distinct("author_id").alias("n_tweets"))
-    totals = sums.groupBy("query", "created_date").agg(
-        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in METRIC_NAMES],
-        *[F.sum(f"c_{m}").alias(f"c_{m}") for m in METRIC_NAMES])
+def gold_from_state(spark: SparkSession, state: str, months: list[str] | None = None) -> DataFrame:
+    """The engagement snapshot from all that has been seen, or only of the given months."""
+    n_authors = read_parts(spark, state, "authors", SEEN_AUTHOR, months).groupBy(
+        "query", "created_date").agg(F.count(F.lit(1)).alias("n_tweets"))
+    totals = read_parts(spark, state, "sums", SEEN_SUMS, months)
     on = [totals["query"] == n_authors["query"],
           totals["created_date"].eqNullSafe(n_authors["created_date"])]
     names = dict(zip(METRIC_NAMES, ["n_likes", "n_quote", "n_reply", "n_retweet"]))
     return (totals.join(n_authors, on, "left")
-            .select(totals["query"], _month(totals["created_date"]).alias("created_month"),
+            .select(totals["query"], F.trunc(totals["created_date"], "month").alias("created_month"),
                     totals["created_date"],
                     F.coalesce(n_authors["n_tweets"], F.lit(0)).alias("n_tweets"),
                     *[F.when(F.col(f"c_{m}") > 0, F.col(f"s_{m}")).alias(n)
@@ -116,47 +119,33 @@ def gold_from_state(spark: SparkSession, state: str, months: list | None = None)
                     weekday_name(totals["created_date"]).alias("weekday")))
 
 
-def _only_months(df: DataFrame, months: list) -> DataFrame:
-    known = [m for m in months if m is not None]
-    cond = F.col("created_month").isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("created_month").isNull()
-    return df.where(cond)
-
-
 def start_gold_refresh(spark: SparkSession, silver_root: str, gold_root: str, state: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Stream silver posts into a gold snapshot kept current after each batch.
 
-    Each micro-batch writes its partials (distinct authors and metric sums
-    per query and creation date) into the state folders, partitioned by
-    (created_month, batch): a batch replayed after a failure replaces its own
-    files, so nothing is counted twice. Then only the creation months the
-    batch touched are recomputed from the state of those months and replaced
-    in the snapshot (``<gold_root>/current``, partitioned by creation month).
-    Per-batch work grows with the months it touches, not with the history;
-    months keep the number of small files low when a batch spans many days.
+    Each micro-batch merges its distinct authors and metric sums into the tables
+    under ``state``, of which it rewrites only the creation months it touches. A batch
+    replayed after a failure is recognised by its number, so nothing is counted twice;
+    ``state`` and ``checkpoint`` belong together. Then those months are recomputed and
+    replaced in the snapshot (``<gold_root>/current``, partitioned by creation month).
     """
     posts = spark.readStream.schema(lake.SILVER_POST_READ).json(f"{silver_root.rstrip('/')}/tweet")
     current = f"{gold_root.rstrip('/')}/current"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            authors, sums = _batch_partials(batch)
-            for name, df in (("authors", authors), ("sums", sums)):
-                (df.withColumn("batch", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("created_month", "batch").parquet(f"{state}/{name}"))
-            # The creation months of one batch: a short list, bounded by the calendar.
-            months = [r[0] for r in batch.select(_month(created_date("created_at")).alias("m"))
-                      .distinct().collect()]
-        finally:
-            batch.unpersist()
+        session = batch.sparkSession
+        authors, sums = map(materialize, _batch_partials(batch))
+        months = parts_of(sums)
         if not months:
             return
-        gold = gold_from_state(batch.sparkSession, state, months)
-        (gold.repartition(write_parallelism(batch.sparkSession), "created_month")
+        if batch_id > live_list(session, state)["batch"]:
+            known = read_parts(session, state, "authors", SEEN_AUTHOR, parts_of(authors))
+            before = read_parts(session, state, "sums", SEEN_SUMS, months)
+            replace_parts(session, state, {
+                "authors": (known.unionByName(authors).distinct(), parts_of(authors)),
+                "sums": (_add_sums(before.unionByName(sums)), months)}, batch_id)
+        gold = gold_from_state(session, state, months)
+        (gold.repartition(write_parallelism(session), "created_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("created_month").json(current))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lakefeeds.operators import copies, influence, mentions
+from lakefeeds.plans import reports
 from pagesdata import page_table
 
 START = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
@@ -108,3 +109,44 @@ def test_copied_posts_equal_brute_force(spark, first):
             original = min(near, key=order.get)
             expected[a] = (original, len(words & sets[original]) / len(words | sets[original]))
     assert {r.id: (r.original_id, r.similarity) for r in found} == expected
+
+
+def test_author_reach_is_within_five_percent(spark, scratch):
+    """Every period, after fetches that repeat pages and bring more authors to known dates."""
+    rng = random.Random(3)
+    fetches = []
+    for number in range(3):
+        posts = [post(i, "t", rng.randrange(5) * 1440 * 2, author_id=f"a{rng.randrange(9000)}")
+                 for i in range(4000)]
+        posts += [post("x", "t"), {"id": "y", "author_id": "z", "created_at": "junk"}]
+        fetches.append((posts, page_table(spark, [{"data": posts}], first_page_id=number)))
+    for number in (0, 1, 0, 2):
+        reports.update_daily_authors(fetches[number][1], scratch)
+    authors = {}
+    for posts, _ in fetches:
+        for p in posts:
+            if p.get("author_id") and p["created_at"] != "junk":
+                authors.setdefault(p["created_at"][:10], set()).add(p["author_id"])
+    found = {(str(r.start_date), str(r.end_date)): r.n_authors_est
+             for r in reports.author_reach(spark, scratch).collect()}
+    assert set(found) == {(a, b) for a in authors for b in authors if a <= b}
+    for (start, end), estimate in found.items():
+        exact = len(set().union(*(ids for day, ids in authors.items() if start <= day <= end)))
+        assert estimate == pytest.approx(exact, rel=0.05)
+
+
+def test_shares_add_up_to_one_where_no_post_is_shared(spark, scratch):
+    likes = {"public_metrics": {"like_count": 2}}
+    first = page_table(spark, [{"data": [post(1, "t", author_id="a", **likes), post(2, "t")]}], query="$A: b#c")
+    second = page_table(spark, [{"data": [post(3, "t", author_id="a"), post(4, "t", 1440),
+                                          post(1, "t", 1440, author_id="b")]}],
+                        query="other", request_id=2, first_page_id=5)
+    report = reports.report_shares(first.unionByName(second), scratch)
+    rows = {(str(r.created_date), r.query): (r.n_posts, r.n_only, r.n_authors, r.n_likes, r.day_posts, r.share)
+            for r in report.collect()}
+    # Post 1 was found by both and counts with its latest sighting, a day later.
+    assert rows == {("2024-03-04", "$A: b#c"): (1, 1, 0, None, 2, 0.5),
+                    ("2024-03-04", "other"): (1, 1, 1, None, 2, 0.5),
+                    ("2024-03-05", "$A: b#c"): (1, 0, 1, None, 2, 0.5),
+                    ("2024-03-05", "other"): (2, 1, 1, None, 2, 1.0)}
+    assert spark.read.json(f"{scratch}/shares").count() == 4

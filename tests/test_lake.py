@@ -142,3 +142,19 @@ def test_empty_rerun_clears_silver_and_gold(spark, scratch):
     jobs.daily_run(spark, day(False, 2), run_date, scratch)
     assert lake.read_silver_posts(spark, dirs["silver"]).count() == 0
     assert lake.read_gold(spark, dirs["gold"]).count() == 0
+
+
+def test_an_empty_rerun_empties_silver_and_gold(spark, scratch):
+    """A date whose rerun found nothing loses its posts and its snapshot, as in daily runs."""
+    day = dict(query="only", day=date(2024, 1, 1))
+    found = page_table(spark, WORKED_CASE, request_id=1, **day)
+    nothing = page_table(spark, [{"meta": {"result_count": 0}}], request_id=2, **day)
+    for run in (jobs.backfill, lambda *a: jobs.daily_run(a[0], a[1], "2024-01-01", a[2])):
+        root = f"{scratch}/{run.__name__.strip('<>')}"
+        dirs = jobs.lake_dirs(root)
+        run(spark, found, root)
+        assert lake.read_gold(spark, dirs["gold"]).count() == 2
+        run(spark, nothing, root)
+        assert lake.read_silver_posts(spark, dirs["silver"]).count() == 0
+        assert lake.read_silver_users(spark, dirs["silver"]).count() == 0
+        assert lake.read_gold(spark, dirs["gold"]).count() == 0

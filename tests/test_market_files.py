@@ -107,3 +107,31 @@ def test_writing_daily_files_twice_gives_the_same_rows(spark, scratch):
     first = sorted(map(tuple, P.write_daily_bar_files(spark, _feed(spark), scratch).collect()))
     second = sorted(map(tuple, P.write_daily_bar_files(spark, _feed(spark), scratch).collect()))
     assert first == second and len(first) == 3
+
+
+def test_catch_up_requests_each_missing_day_once(spark, scratch):
+    symbols = spark.createDataFrame([("C", "crypto", date(2024, 1, 3)), ("S", "stock", date(2023, 1, 1))],
+                                    "ticker string, asset_class string, listed_from date")
+    log = spark.createDataFrame([("crypto", "C", date(2024, 1, 5), "success"),
+                                 ("crypto", "C", date(2024, 1, 6), "failed"),
+                                 ("crypto", "S", date(2024, 1, 6), "success")],
+                                "feed string, target string, run_date date, status string")
+    bars = spark.createDataFrame(
+        [("C", date(2024, 1, d), f"2024-01-0{d} 0{h}:00:00+00:00", *[1.0] * 4, 10 * d, 0.0, 0.0)
+         for d in (4, 5, 6) for h in (1, 2)],
+        "ticker string, bar_date date, bar_time string, open double, high double, low double, "
+        "close double, volume long, dividends double, stock_splits double")
+
+    def run(pause):
+        rows = P.catch_up(spark, symbols, log, bars, scratch, "2024-01-04", "2024-01-08", pause)
+        return sorted(map(tuple, rows.collect()))
+
+    # C runs daily after its listing, S from Tuesday to Saturday; 5 January is loaded for C.
+    assert run(5) == [("C", date(2024, 1, 4), 1, 0, 0, 0), ("C", date(2024, 1, 6), 2, 5, 2, 100),
+                      ("C", date(2024, 1, 7), 3, 10, 2, 120), ("C", date(2024, 1, 8), 4, 15, 0, 0),
+                      ("S", date(2024, 1, 4), 1, 0, 0, 0), ("S", date(2024, 1, 5), 2, 5, 0, 0),
+                      ("S", date(2024, 1, 6), 3, 10, 0, 0)]
+    files = spark.read.text(f"{scratch}/crypto").inputFiles()
+    assert len(files) == 2
+    assert run(5) == []
+    assert spark.read.text(f"{scratch}/crypto").inputFiles() == files

@@ -81,6 +81,11 @@ CASES = {
     "validate_posts": (discussion.job_validate_posts, discussion_sql.VALIDATE_POSTS_SQL),
     "mention_price_moves": (discussion.job_mention_price_moves,
                             discussion_sql.MENTION_PRICE_MOVES_SQL),
+    "current_posts": (discussion.job_current_posts, discussion_sql.CURRENT_POSTS_SQL),
+    "share_of_voice": (discussion.job_share_of_voice, discussion_sql.SHARE_OF_VOICE_SQL),
+    "engagement_levels": (discussion.job_engagement_levels, discussion_sql.ENGAGEMENT_LEVELS_SQL),
+    "daily_silver_run": (discussion.job_daily_silver_run, discussion_sql.DAILY_SILVER_RUN_SQL),
+    "market_catchup": (market.job_market_catchup, market_sql.MARKET_CATCHUP_SQL),
     "copied_posts": (discussion.job_copied_posts, discussion_sql.COPIED_POSTS_SQL),
 }
 

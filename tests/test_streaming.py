@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime, timedelta, timezone
 
 
@@ -40,8 +41,17 @@ def test_silver_stream_resumes_and_equals_batch(spark, scratch):
     batch_gold = S.daily_engagement(S.flatten_posts(both, keep=["query", "extract_date"]),
                                     by=["query"])
     got = SS.read_current_gold(spark, gold)
-    assert sorted(map(tuple, got.collect())) == sorted(
-        map(tuple, batch_gold.select(*got.columns).collect()))
+    expected = sorted(map(tuple, batch_gold.select(*got.columns).collect()))
+    assert sorted(map(tuple, got.collect())) == expected
+
+    # The last batch is replayed if its commit record was lost, and changes nothing.
+    commits = f"{ck}/gold/commits".removeprefix("file:")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    SS.start_gold_refresh(spark, silver, gold, state, f"{ck}/gold").awaitTermination()
+    assert last in os.listdir(commits)
+    assert sorted(map(tuple, SS.read_current_gold(spark, gold).collect())) == expected
 
 
 def test_tick_stream_counts_redelivered_tick_once(spark, scratch):

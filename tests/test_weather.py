@@ -1,5 +1,9 @@
+import glob
+import os
 from datetime import date, datetime, timedelta, timezone
 
+import pandas as pd
+
 from lakefeeds import schemas
 from lakefeeds.operators import weather as W
 from lakefeeds.plans import weather as jobs
@@ -74,7 +78,6 @@ def test_rerun_replaces_only_its_week(spark, scratch):
 
 def test_reads_provider_week_folders(spark, scratch):
     root = scratch.removeprefix("file:")
-    import os
     os.makedirs(f"{root}/week=2023-01-04")
     with open(f"{root}/week=2023-01-04/temperatures.csv", "w", newline="") as fh:
         fh.write(",datetime,tempmin,temp,tempmax\r\n0,2023-01-04,-1.5,0.8,3.0\r\n"
@@ -92,3 +95,19 @@ def test_texts_survive_the_csv_files(spark, scratch):
     csvfiles.write_weather_table(W.weekly_rows(days), scratch, "raw")
     back = csvfiles.read_weather_table(spark, scratch, "raw").collect()
     assert len(back) == 8 and {r["description"] for r in back} == {text}
+
+
+def test_other_tools_read_and_write_the_same_files(spark, scratch):
+    """Quotes are doubled, so pandas reads what the library writes, and the other way round."""
+    text = 'He said "hi", then\nleft "early"'
+    days = _days(spark, "Northport, ZZ", date(2024, 1, 8), 1,
+                 datetime(2024, 1, 8, tzinfo=timezone.utc), desc=text)
+    csvfiles.write_weather_table(W.weekly_rows(days), scratch, "conditions")
+    path, = glob.glob(f"{scratch.removeprefix('file:')}/conditions/*/*/*.csv")
+    read = pd.read_csv(path, index_col=0)
+    assert list(read["description"]) == [text] * 8 and list(read["icon"]) == ["snow"] * 8
+    week = f"{scratch}/provider/week=2024-01-08"
+    os.makedirs(week.removeprefix("file:"))
+    read.to_csv(f"{week.removeprefix('file:')}/conditions.csv")
+    back = csvfiles.read_weather_week_files(spark, f"{scratch}/provider", "conditions").collect()
+    assert [(r["description"], r["icon"]) for r in back] == [(text, "snow")] * 8
