@@ -7,12 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeeds.llm import (curve_search, html_text, near_copies, packing, pieces, pivot_search,
-                           pseudonyms, quality, recurrent_lm, secrets)
+from lakefeeds.llm import (collocations, curve_search, html_text, near_copies, packing, pieces,
+                           pivot_search, pseudonyms, quality, recurrent_lm, secrets, url_filters)
 from lakefeeds.session import materialize
 
 GOOD = 0.3
 
+# Sites and sections known to be wanted or unwanted.
+URL_RULES = [url_filters.Rule("com", "/", "allow"),
+             url_filters.Rule("example.com", "/en/", "block"),
+             url_filters.Rule("www.example.com", "/en/", "allow"),
+             url_filters.Rule("net", "/es/", "block"),
+             url_filters.Rule("net", "/fr/", "block")]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -114,3 +121,14 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = F.floor(fold("doc_id", 150) / 10)
     return recurrent_lm.score_documents(_table(spark, tables_dir, "documents"),
                                         fold("doc_id", 10) == 0, part)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the address of every web page, by rules and by path templates."""
+    urls = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(urls, URL_RULES).drop("url")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
