@@ -21,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -30,9 +31,8 @@ from lakefeeds.llm.batches import list_column, map_columns, texts_of
 SPACE = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNKNOWN_TEXT = " ⁇ "
-# Distinct stretches kept per worker; the store starts afresh beyond this. Encoding
-# whole tables keeps more than counting, which often runs beside other steps.
-KEPT_STRETCHES, KEPT_WHEN_COUNTING = 600_000, 200_000
+# Distinct stretches kept per worker; the store starts afresh beyond this.
+KEPT_STRETCHES = 600_000
 # Characters up to which scanning all neighbours beats keeping a queue of them.
 SHORT = 64
 NEVER = float("inf")
@@ -235,10 +235,6 @@ class PieceModel:
         return (np.concatenate([[self.begin], merged[:, 0], [self.end]]).astype("<u4"),
                 np.concatenate([[0], at[:-1], last]), np.concatenate([[0], at[1:], last]))
 
-    def count(self, text: str) -> int:
-        """Number of ids of a text, begin and end marks included."""
-        return 2 + len(self._merge_all(self.normalize(text)[0]))
-
     def decode(self, ids: list[int]) -> str:
         """Text of the ids, without the space put before the first piece."""
         text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
@@ -251,6 +247,11 @@ def load(proto: bytes, kept: int = KEPT_STRETCHES) -> PieceModel:
     return PieceModel(proto, kept)
 
 
+@lru_cache(maxsize=2)
+def _library(proto: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=proto)
+
+
 def read_model(path: str) -> bytes:
     """Bytes of a vocabulary file on the submitting machine (under a megabyte),
     sent to the tasks with the function that uses them."""
@@ -311,11 +312,14 @@ def round_trip(df: DataFrame, model: bytes, key: str = "doc_id",
 
 def count_pieces(df: DataFrame, model: bytes, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """``key`` and ``n_tokens``, the ids of each text with its begin and end marks."""
+    """``key`` and ``n_tokens``, the ids of each text with its begin and end marks.
+
+    Only numbers are needed here, no source bytes, so the tokenizer library counts.
+    """
     def build():
-        pieces = load(model, KEPT_WHEN_COUNTING)
-        return lambda batch: {"key": batch.column("key"),
-                              "n_tokens": [pieces.count(t) for t in texts_of(batch)]}
+        library = _library(model)
+        return lambda batch: {"key": batch.column("key"), "n_tokens": [
+            len(ids) + 2 for ids in library.encode(texts_of(batch), num_threads=1)]}
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
