@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefeeds.llm.batches import map_columns
-from lakefeeds.llm.vectors import (best_in_blocks, clean_vectors, distances, matrix, one_per_copy,
-                                   ranked, squares)
+from lakefeeds.llm.vectors import (best_in_blocks, clean_vectors, distances, for_each_length, matrix,
+                                   one_per_copy, ranked, squares)
 from lakefeeds.session import materialize
 
 CURVES, DIMENSIONS, BITS = 24, 8, 6
@@ -93,11 +93,14 @@ def nearest(embeddings: DataFrame, asking: Column, k: int, curves: int = CURVES,
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean
     distance in double precision; ties go to the smaller ``vec_id``. Null, zero and
     non-finite vectors take no part, repeated rows count once, and a query never
-    finds its own id. Every row is on every curve.
+    finds its own id. Every row is on every curve. Vectors of different lengths are
+    searched apart.
     """
-    rows = clean_vectors(embeddings, lambda v: v).where(
-        F.exists("vector", lambda x: x != 0))
+    rows = clean_vectors(embeddings, lambda v: v).where(F.exists("vector", lambda x: x != 0))
+    return for_each_length(rows, lambda own: _nearest(own, asking, k, curves, seed))
 
+
+def _nearest(rows: DataFrame, asking: Column, k: int, curves: int, seed: int) -> DataFrame:
     def build():
         def step(batch):
             vectors = matrix(batch.column("vector"))
@@ -111,12 +114,13 @@ def nearest(embeddings: DataFrame, asking: Column, k: int, curves: int = CURVES,
     indexed = materialize(map_columns(one_per_copy(rows, k), schema, build))
     queries = map_columns(rows.where(asking), schema, build)
     count = indexed.count()
-    blocks = max(BLOCKS, -(-count // BLOCK_ROWS))
+    # Blocks hold more than k rows, so that every query finds k; fewer rows are one block.
+    blocks = max(BLOCKS, -(-count // BLOCK_ROWS)) if count > BLOCKS * (k + 1) else 1
     # Cut points of each curve: a bounded number of quantiles, whatever the row count.
     columns = [f"c{i}" for i in range(curves)]
     cuts = indexed.select(*(F.col("places")[i].alias(c) for i, c in enumerate(columns))
                           ).approxQuantile(columns, [i / blocks for i in range(1, blocks)],
-                                           0.1 / blocks) if count else [[]] * curves
+                                           0.1 / blocks) if blocks > 1 else [[]] * curves
     reach = -(-(blocks * (2 * REACH + 1) - BLOCKS) // (2 * BLOCKS))
 
     def located(frame: DataFrame, around: int) -> DataFrame:

@@ -10,6 +10,8 @@ class or id never take part.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -40,37 +42,48 @@ DROPPED_WORDS = frozenset("""ad ads adbox advert adverts advertisement advertisi
     gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager
     pagination popup promo promotion recommended related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+# Words that say which part of the furniture a name means. A name with any other word,
+# such as "social-policy" or "share-of-market", tells what the text is about.
+PART_WORDS = frozenset("""area article articles bar block body bottom box button buttons container
+    content entry form google group header icons inner item items left link links list main more
+    page panel post posts right section site slot space text thread title top unit user wrap
+    wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # First words of names that only tell what else the page has, as in "has-sidebar".
 ABOUT = frozenset("has have no not with without hide show enable disable".split())
 # Elements that such a word never removes: they hold the page or its article.
 KEPT = frozenset("html body main article".split())
 PARAGRAPHS = frozenset("p pre blockquote li td th dd dt h1 h2 h3 h4 h5 h6 figcaption".split())
-# An opening tag ends the open elements of these kinds, up to the listed scope.
-CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-          "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+# Elements that a later opening tag may end, unless one of the listed kinds lies between.
+SCOPES = {"p": {"table", "td", "th", "button"}, "li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"},
+          "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+
+
+@lru_cache(maxsize=None)
+def _within_reach(outside: frozenset, tag: str) -> frozenset:
+    """Kinds of open elements that an opening tag inside an element can end."""
+    return frozenset(t for t in outside if tag not in SCOPES[t]) | ({tag} & SCOPES.keys())
 
 
 class Element:
-    """One element: its place in the tree, and the text and links found below it."""
+    """One element: its place in the tree, and the text and links found in it."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "length", "linked", "holds_article")
+    __slots__ = ("tag", "parent", "dropped", "in_article", "reach", "points", "passed", "length",
+                 "linked", "kept")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points = 0.0
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
+        self.reach = _within_reach(parent.reach if parent else frozenset(), tag)
+        self.points = self.passed = 0.0
         self.length = self.linked = 0
-        self.holds_article = False
+        self.kept = False
 
     def link_density(self) -> float:
         return self.linked / self.length if self.length else 0.0
 
-    def ancestors(self):
-        element = self
-        while element is not None:
-            yield element
-            element = element.parent
-
 
 def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     """Whether an element is left out with everything in it."""
@@ -83,18 +96,31 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style \
             or values.get("role", "").lower() in DROPPED_ROLES:
         return True
-    names = [[w.lower() for w in WORD.findall(name)]
-             for name in f"{values.get('class', '')} {values.get('id', '')}".split()]
-    words = {w for name in names if name and name[0] not in ABOUT for w in name}
+    # The id of a heading is an anchor made from its text.
+    named = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
+    names = [[w.lower() for w in WORD.findall(name)] for name in named.split()]
     if tag in KEPT:
-        return tag == "article" and "comment" in words
-    return bool(words & DROPPED_WORDS)
+        return tag == "article" and any("comment" in name for name in names)
+    return any(name and name[0] not in ABOUT and not DROPPED_WORDS.isdisjoint(name) and all(
+        w in DROPPED_WORDS or w in PART_WORDS or w.isdigit() or len(w) == 1 for w in name) for name in names)
 
 
-def _blocks(html: str) -> list[tuple[Element, str]]:
-    """Text blocks in page order with the element that holds each."""
-    root = Element("html", None, False)
-    here, blocks = root, []
+def _end_of(tag: str, html: str, at: int) -> int:
+    """Where an element whose content starts at ``at`` ends, elements of its kind inside included."""
+    depth = 1
+    for mark in re.compile(f"<(/?){re.escape(tag)}(?=[\\s/>])[^>]*>", re.I).finditer(html, at):
+        depth += -1 if mark[1] else 1
+        if not depth:
+            return mark.end()
+    return len(html)
+
+
+def _blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, float]]]:
+    """All elements, outer ones first, and the text blocks in page order: the element that
+    holds each, its text and the share of it inside links."""
+    here = Element("html", None, False)
+    elements, blocks = [here], []
+    opened = Counter()
     text: list[str] = []
     linked = links = 0
 
@@ -102,9 +128,8 @@ def _blocks(html: str) -> list[tuple[Element, str]]:
         nonlocal linked
         joined = " ".join("".join(text).split())
         if joined:
-            for element in here.ancestors():
-                element.length += len(joined)
-                element.linked += min(linked, len(joined))
+            here.length += len(joined)
+            here.linked += min(linked, len(joined))
             blocks.append((here, joined, min(linked, len(joined)) / len(joined)))
         text.clear()
         linked = 0
@@ -116,15 +141,14 @@ def _blocks(html: str) -> list[tuple[Element, str]]:
             text.append(raw)
             linked += len(raw) if links else 0
 
-    def close(names, scope=frozenset()):
-        """End the innermost open element of these names, unless the scope ends first."""
+    def close(names):
+        """End the innermost open element of these names with all elements inside it."""
         nonlocal here
-        for element in here.ancestors():
-            if element.parent is None or element.tag in scope:
-                return
-            if element.tag in names:
-                here = element.parent
-                return
+        while here.tag not in names:
+            opened[here.tag] -= 1
+            here = here.parent
+        opened[here.tag] -= 1
+        here = here.parent
 
     at, end = 0, len(html)
     while at < end:
@@ -141,74 +165,86 @@ def _blocks(html: str) -> list[tuple[Element, str]]:
                 links = 0
             if tag not in INLINE:
                 close_block()
-                close({tag})
+                if opened[tag]:
+                    close({tag})
             continue
         if tag in RAW:
             found = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
             at = found.start() if found else end
             continue
-        if tag == "a":
-            links = 1
-        if tag in INLINE and not (mark[3] and _is_furniture(tag, mark[3], True)):
+        if tag in INLINE:
+            if mark[3] and _is_furniture(tag, mark[3], True):
+                at = _end_of(tag, html, at)
+            elif tag == "a":
+                links = 1
             continue
         close_block()
         if tag in VOID:
             continue
-        if tag not in INLINE:
-            close({"p"}, {"table", "td", "th", "button"})
-        if tag in CLOSES:
-            closed, scope = CLOSES[tag]
-            close(closed, scope)
-            if tag == "tr":
-                close(closed, scope)
-        inside = here.holds_article or any(e.tag in ("article", "main") for e in here.ancestors())
-        here = Element(tag, here, here.dropped or _is_furniture(tag, mark[3], inside))
-        here.holds_article = inside
-        if tag in INLINE:
-            # An inline element that is furniture ends with its own end tag.
-            found = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
-            at = found.end() if found else end
-            here = here.parent
+        if "p" in here.reach:
+            close({"p"})
+        while not here.reach.isdisjoint(CLOSES.get(tag, ())):
+            close(CLOSES[tag])
+        here = Element(tag, here, here.dropped or _is_furniture(tag, mark[3], here.in_article))
+        elements.append(here)
+        opened[tag] += 1
     close_block()
-    return blocks
+    for element in reversed(elements[1:]):
+        element.parent.length += element.length
+        element.parent.linked += element.linked
+    return elements, blocks
 
 
-def _award(blocks) -> None:
+def _award(elements: list[Element], blocks: list[tuple[Element, str, float]]) -> None:
     """Pass each paragraph's points to the elements around it."""
     for holder, text, density in blocks:
         if len(text) < 25:
             continue
         points = (1 + text.count(",") + text.count("、") + min(len(text) / 100, 3)) * (1 - density)
-        start = holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder
-        for level, element in enumerate(start.ancestors()):
-            element.points += points / (1, 2, 6, 9, 12)[min(level, 4)]
+        element = holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder
+        for part in (1, 2, 6, 9):
+            if element is None:
+                break
+            element.points += points / part
+            element = element.parent
+        if element is not None:
+            element.passed += points / 12
+    # All elements further up get the same part.
+    for element in reversed(elements):
+        element.points += element.passed
+        if element.parent is not None:
+            element.parent.passed += element.passed
+
+
+def _belongs(element: Element) -> bool:
+    """Whether a neighbour of the best container reads like part of the article."""
+    return element.link_density() < 0.25 and (element.tag in PARAGRAPHS or element.tag in ("ul", "ol", "dl")
+                                              or element.length >= 25)
 
 
 def main_text(html: str) -> str:
     """The article of a page as blocks joined by one space; empty if it has none."""
-    blocks = _blocks(html)
+    elements, blocks = _blocks(html)
     if not blocks:
         return ""
-    _award(blocks)
-    elements = {id(e): e for holder, _, _ in blocks for e in holder.ancestors()}.values()
-    best = max(elements, key=lambda e: e.points * (1 - e.link_density()))
+    _award(elements, blocks)
+    best = max((e for e in elements if e.length), key=lambda e: e.points * (1 - e.link_density()))
     for tag in ("article", "main"):
-        inside = [e for e in best.ancestors() if e.tag == tag]
+        inside, around = [], best
+        while around is not None:
+            inside += [around] if around.tag == tag else []
+            around = around.parent
         if not inside and best.points == 0:
             inside = sorted((e for e in elements if e.tag == tag), key=lambda e: e.length)
         if inside:
             best = inside[-1]
             break
-    if best.parent is None or best.points == 0:
-        kept = {id(best)}
-    else:
-        least = max(10, best.points * 0.2)
-        kept = {id(e) for e in elements if e.parent is best.parent and (
-            e is best or e.points * (1 - e.link_density()) >= least
-            or e.tag == "p" and e.length > 80 and e.link_density() < 0.25
-            or e.tag in ("h1", "h2") and e.link_density() < 0.25)}
-    return " ".join(text for holder, text, _ in blocks
-                    if any(id(e) in kept for e in holder.ancestors()))
+    best.kept = True
+    for element in elements[1:]:
+        if element.parent is best.parent and best.points and not best.in_article:
+            element.kept = element.kept or _belongs(element)
+        element.kept = element.kept or element.parent.kept
+    return " ".join(text for holder, text, _ in blocks if holder.kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -260,16 +260,15 @@ def keep_one(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     The row with the smallest ``doc_id`` stays; of rows repeated in full, one.
     """
-    kept = join_texts(documents, similarity).select(
-        F.col("first_id").alias("_id"), F.col("first_key").alias("_key")).distinct()
     columns = documents.columns
+    # Names that the table does not use.
+    first, key, own, copy = (f"{name}{'_' * max(map(len, columns))}" for name in ("id", "key", "own", "copy"))
+    kept = join_texts(documents, similarity).select(
+        F.col("first_id").alias(first), F.col("first_key").alias(key)).distinct()
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    keyed = map_columns(documents, f"{kinds}, _own binary", lambda: lambda batch: {
+    keyed = map_columns(documents, f"{kinds}, {own} binary", lambda: lambda batch: {
         **dict(zip(columns, batch.columns, strict=True)),
-        "_own": [key_of(w) for w in split_words(batch)]})
-    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.col("_own") == F.col("_key")), "left_semi")
-    order = Window.partitionBy("doc_id", "_own").orderBy("n_chars" if "n_chars" in columns
-                                                         else "doc_id")
-    return found.withColumn("_copy", F.row_number().over(order)).where(
-        F.col("_copy") == 1).select(*columns)
+        own: [key_of(w) for w in split_words(batch)]})
+    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col(first)) & (F.col(own) == F.col(key)), "left_semi")
+    order = Window.partitionBy("doc_id", own).orderBy("n_chars" if "n_chars" in columns else "doc_id")
+    return found.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1).select(*columns)

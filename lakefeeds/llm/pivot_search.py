@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefeeds.llm.batches import map_columns
-from lakefeeds.llm.vectors import (best_in_blocks, clean_vectors, matrix, one_per_copy, products,
-                                   ranked)
+from lakefeeds.llm.vectors import (best_in_blocks, clean_vectors, for_each_length, matrix,
+                                   one_per_copy, products, ranked, whole_products)
 from lakefeeds.session import materialize
 
 PIVOTS, ANNULI = 16, 8
@@ -44,10 +44,15 @@ def largest_products(embeddings: DataFrame, asking: Column, k: int,
     Components are first turned into whole numbers, floor(scale * x). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``. Null and non-finite vectors take no part, repeated rows count once,
-    and a query never finds its own id.
+    and a query never finds its own id. Vectors of different lengths are searched
+    apart. Scores must fit 64 bits.
     """
     rows = clean_vectors(embeddings, lambda v: F.transform(
         v, lambda x: F.floor(x * scale).cast("double")))
+    return for_each_length(rows, lambda own: _largest(own, asking, k))
+
+
+def _largest(rows: DataFrame, asking: Column, k: int) -> DataFrame:
     rows = rows.withColumn("squares", F.aggregate("vector", F.lit(0.0), lambda t, x: t + x * x))
     indexed = one_per_copy(rows, k)
     longest = indexed.agg(F.max("squares")).first()[0] or 0.0
@@ -110,9 +115,10 @@ def largest_products(embeddings: DataFrame, asking: Column, k: int,
                 early = np.zeros(bound.shape, bool)
                 np.put_along_axis(early, order, before <= k, 1)
                 if not first:
-                    best = (np.square(wanted).sum(1)[:, None] + longest - bound**2) / 2
-                    # A unit of slack covers rounding; scores are whole numbers.
-                    early = ~early & (best + 1 >= batch.column("least").to_numpy()[:, None])
+                    square = np.square(wanted).sum(1)[:, None] + longest
+                    # Distances near a pivot lose half of their digits to rounding.
+                    best = (square - bound**2) / 2 + 1 + 1e-7 * square
+                    early = ~early & (best >= batch.column("least").to_numpy()[:, None])
                 query, chosen = np.nonzero(early)
                 again = np.repeat(np.arange(len(query)), parts[chosen])
                 begin = np.cumsum(parts[chosen]) - parts[chosen]
@@ -133,11 +139,13 @@ def largest_products(embeddings: DataFrame, asking: Column, k: int,
     # Very many queries meet each block in several groups.
     shared = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     by = ["cell", "part", "share"]
-    near = materialize(ranked(best_in_blocks(shared, map_columns(asked, schema, visits(True)), by,
-                                             k, products), k))
-    least = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("reached"))
+
+    def best(visiting: DataFrame) -> DataFrame:
+        return best_in_blocks(shared, visiting, by, k, whole_products, products, "bigint")
+
+    near = materialize(ranked(best(map_columns(asked, schema, visits(True))), k))
+    least = near.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("reached"))
     bounded = asked.join(least, "query_id", "left").select(
         "query_id", "query", F.coalesce("reached", "least").alias("least"), "share")
-    rest = best_in_blocks(shared, map_columns(bounded, schema, visits(False)), by, k, products)
-    return ranked(near.select("query_id", "vec_id", "score").unionByName(rest), k).withColumn(
-        "score", F.col("score").cast("long"))
+    rest = best(map_columns(bounded, schema, visits(False)))
+    return ranked(near.select("query_id", "vec_id", "score").unionByName(rest), k)

@@ -17,9 +17,10 @@ ROUNDS = 8
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (27, 5411)
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-# Kinds in order of preference where two could start at the same place.
+# Kinds in order of preference where two could start at the same place. An address starts
+# where its run of characters does, so that a long run is read once; leading dots are kept.
 PATTERNS = {
-    "email": r"[A-Za-z0-9_%+][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[.-]*+[A-Za-z0-9_%+][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "address": rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]"
@@ -92,13 +93,16 @@ def _refill(template: Column, digits: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """Kind of a matched value; null for a number with the form of a date that is none."""
+    """Kind of a matched value; null for what only has its form: an impossible date, or a long
+    number with a wrong check digit."""
     kinds = F.lit(None).cast("string")
     for kind in reversed(PATTERNS):
         kinds = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind).otherwise(kinds)
     day = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
     known = day.between(F.lit(FIRST_DAY).cast("date"), F.lit("2199-12-31").cast("date"))
-    return F.when((kinds == "date") & ~F.coalesce(known, F.lit(False)), None).otherwise(kinds)
+    return (F.when((kinds == "date") & ~F.coalesce(known, F.lit(False)), None)
+            .when((kinds == "account") & (check_sum(F.regexp_replace(value, "[^0-9]", "")) != 0), None)
+            .otherwise(kinds))
 
 
 def pseudonym(value: Column, kind: Column, key: Column) -> Column:
@@ -107,8 +111,7 @@ def pseudonym(value: Column, kind: Column, key: Column) -> Column:
     payload = F.left(digits, F.length(digits) - 1)
     swapped = permute_digits(payload, key, F.lit("card"))
     check = (10 - check_sum(F.concat(swapped, F.lit("0")))) % 10
-    account = F.when(check_sum(digits) == 0, F.concat(swapped, check.cast("string"))).otherwise(
-        permute_digits(digits, key, F.lit("number")))
+    account = F.concat(swapped, check.cast("string"))
     local = F.concat(F.left(digits, F.length(digits) - 10),
                      permute_digits(F.right(digits, F.lit(10)), key, F.lit("phone")))
 
@@ -121,7 +124,8 @@ def pseudonym(value: Column, kind: Column, key: Column) -> Column:
     first = F.lit(FIRST_DAY).cast("date")
     day = permute(F.date_diff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first)
                   .cast("long"), tuple(map(F.lit, DAY_FACTORS)), key, F.lit("date"))
-    name = F.left(F.sha2(F.concat_ws(":", key, F.lit("email"), F.lower(value)).cast("binary"),
+    mailbox = F.regexp_replace(value, r"\A[.-]+", "")
+    name = F.left(F.sha2(F.concat_ws(":", key, F.lit("email"), F.lower(mailbox)).cast("binary"),
                          256), F.lit(12))
     return (F.when(kind == "account", _refill(value, account))
             .when(kind == "phone", _refill(value, local))
@@ -130,24 +134,28 @@ def pseudonym(value: Column, kind: Column, key: Column) -> Column:
             .when(kind == "address", address)
             .when(kind == "date", F.date_format(F.date_add(first, day.cast("int")),
                                                 "yyyy-MM-dd"))
-            .when(kind == "email", F.concat(name, F.lit("@"), F.substring_index(value, "@", -1)))
+            .when(kind == "email", F.concat(F.regexp_extract(value, r"\A[.-]*", 0), name, F.lit("@"), F.substring_index(value, "@", -1)))
             .otherwise(value))
 
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with pseudonyms in place of personal values, and ``kinds``.
 
-    ``kinds`` lists the kind of each replaced value in text order. The rest of a
-    text is unchanged; a null text stays null with no kinds. Long numbers count
-    as account numbers whether or not their check digit is right; a right one
-    stays right.
+    ``kinds`` lists the kind of each replaced value in text order. The rest of a text is
+    unchanged, impossible dates and numbers with a wrong check digit included; a null
+    text stays null with no kinds.
+
+    The key comes from a table of one row, so that no query plan or event log shows it.
     """
-    text, secret = F.col("text"), F.lit(key)
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    text = F.col("text")
+    secret = documents.sparkSession.createDataFrame([(key,)], "secret string").scalar()
     found = F.when(text.rlike("[0-9]|@"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    rows = documents.select("doc_id", "text", F.transform(
+    rows = documents.select("doc_id", "text", secret.alias("secret"), F.transform(
         F.coalesce(found, F.array().cast("array<string>")),
         lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind"))).alias("found"))
-    replaced = F.transform("found", lambda f: pseudonym(f["value"], f["kind"], secret))
+    replaced = F.transform("found", lambda f: pseudonym(f["value"], f["kind"], F.col("secret")))
     joined = F.array_join(F.zip_with(
         F.split("text", ANY, -1), replaced,
         lambda between, value: F.concat(between, F.coalesce(value, F.lit("")))), "")

@@ -86,10 +86,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses under pseudonyms.
 
-    PSEUDONYM_KEY holds the key; without it the pseudonyms are not secret.
+    PSEUDONYM_KEY must hold the secret key.
     """
-    key = os.environ.get("PSEUDONYM_KEY", "unkeyed")
-    found = pseudonyms.pseudonymize(_table(spark, tables_dir, "documents"), key)
+    found = pseudonyms.pseudonymize(_table(spark, tables_dir, "documents"), os.environ["PSEUDONYM_KEY"])
     counts = [(F.size("kinds") - F.size(F.array_remove("kinds", kind))).alias(f"n_{kind}")
               for kind in pseudonyms.PATTERNS]
     return found.select("doc_id", "text", *counts)

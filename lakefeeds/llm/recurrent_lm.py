@@ -389,7 +389,7 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
     words = read_vocabulary(counts)
     net = train(learnt, words, F.col("part"))
     weights = net.weights
-    everything = words.tokens + SMOOTH * (words.kinds + 1)
+    everything = words.tokens + SMOOTH * ((words.kinds if words.tokens else 0) + 1)
     rare_tokens = words.counts[words.rare]
     rare_total = rare_tokens + SMOOTH * (words.rare_kinds + 1)
     # Words with known counts: those of the network, then further ones by frequency.

@@ -163,14 +163,16 @@ def redact_live(documents: DataFrame, owner: str = "source",
     Only rows with candidates are held back for the corpus-wide count; all
     others pass straight through. Copied examples stay as they are.
     """
-    columns = documents.columns
-    marked = documents.withColumn("candidates", find_candidates("text"))
-    quiet = marked.where(F.size("candidates") == 0).select(*columns)
-    judged = judge(materialize(marked.where(F.size("candidates") > 0)), owner, repository)
+    # The table may use any name itself, so its columns travel as one.
+    marked = documents.select(F.struct("*").alias("document"), F.col(owner).alias("_owner"),
+                              F.col(repository).alias("_repository"), find_candidates("text").alias("candidates"))
+    quiet = marked.where(F.size("candidates") == 0).select("document.*")
+    judged = judge(materialize(marked.where(F.size("candidates") > 0)), "_owner", "_repository")
     live = F.filter("secrets", lambda s: s["verdict"] == "live")
-    text = F.when(F.size(live) > 0, blank_out("text", F.transform(
-        live, lambda s: F.struct(s["start"], s["end"])))).otherwise(F.col("text"))
-    return quiet.unionByName(judged.withColumn("text", text).select(*columns))
+    text = F.when(F.size(live) > 0, blank_out("document.text", F.transform(
+        live, lambda s: F.struct(s["start"], s["end"])))).otherwise(F.col("document.text"))
+    return quiet.unionByName(judged.select(F.col("document").withField("text", text).alias("document"))
+                             .select("document.*"))
 
 
 def of_kind(*kinds: str) -> Column:

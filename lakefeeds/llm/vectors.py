@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +15,25 @@ AT_ONCE = 512
 
 
 def clean_vectors(embeddings: DataFrame, vector: Callable[[Column], Column]) -> DataFrame:
-    """Distinct (``vec_id``, ``vector``) rows with finite vectors of the usual length.
+    """Distinct (``vec_id``, ``vector``) rows with finite vectors.
 
     ``vector`` turns the array of doubles into the one to search. Null vectors,
     vectors with a null or non-finite component and null ids are left out.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = (embeddings.select(F.col("vec_id").cast("long").alias("vec_id"),
-                              values.alias("vector"))
-            .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return (rows.where(F.size("vector") == (usual.n if usual else 0))
+    return (embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("vector"))
+            .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
             .select("vec_id", vector(F.col("vector")).alias("vector")).distinct())
 
 
+def for_each_length(rows: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search vectors among those of their own length; a table usually has one length."""
+    lengths = [r.n for r in rows.select(F.size("vector").alias("n")).distinct().collect()]
+    found = [search(rows.where(F.size("vector") == n)) for n in sorted(lengths)]
+    return reduce(DataFrame.unionByName, found) if found else search(rows)
+
+
 def one_per_copy(rows: DataFrame, k: int) -> DataFrame:
     """Rows that can be among the k best of some query.
 
@@ -51,10 +56,15 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products; exact for whole numbers below 2**53."""
+    """Inner products in floating point: fast, not exact."""
     return queries @ rows.T
 
 
+def whole_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers that fit 64 bits."""
+    return queries.astype(np.int64) @ rows.astype(np.int64).T
+
+
 def distances(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Negated Euclidean distances, taken from the differences themselves."""
     return -np.sqrt(np.square(rows[None] - queries[:, None]).sum(2))
@@ -66,40 +76,43 @@ def squares(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def best_in_blocks(rows: DataFrame, queries: DataFrame, block: list[str], k: int,
-                   score: Callable, rough: Callable | None = None) -> DataFrame:
+                   score: Callable, rough: Callable, kind: str = "double") -> DataFrame:
     """Each query's k best rows of every block it asks for.
 
     ``rows`` (block columns, ``vec_id``, ``vector``) and ``queries`` (block columns,
     ``query_id``, ``query``, ``least``) meet block by block, so one task holds one
-    block at a time. Scores below ``least`` are not returned. ``rough`` finds
-    candidates that ``score`` then ranks; it may be off by rounding only.
+    block at a time. Scores below ``least`` need not be returned. ``rough`` finds
+    candidates that ``score``, of the given ``kind``, then ranks; it may be off by
+    rounding only, which is in proportion to the squared lengths.
     """
+    numbers = {"double": pa.float64(), "bigint": pa.int64()}[kind]
+
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if left.num_rows and right.num_rows:
             ids, vectors = left.column("vec_id").to_numpy(), matrix(left.column("vector"))
             asking, wanted = right.column("query_id").to_numpy(), matrix(right.column("query"))
             least = right.column("least").to_numpy()
+            size = np.sqrt(np.square(vectors).sum(1).max())
+            slack = 1e-12 * (np.sqrt(np.square(wanted).sum(1)) + size)**2
             for at in range(0, len(asking), AT_ONCE):
-                block_scores = (rough or score)(wanted[at:at + AT_ONCE], vectors)
+                block_scores = rough(wanted[at:at + AT_ONCE], vectors)
                 block_scores[asking[at:at + AT_ONCE, None] == ids] = -np.inf
                 for i, scores in enumerate(block_scores, at):
                     edge = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-                    near = np.flatnonzero((scores >= edge - 1e-9 * abs(edge)
-                                           if np.isfinite(edge) else scores > edge))
-                    exact = scores[near] if rough is None else score(wanted[i:i + 1],
-                                                                     vectors[near])[0]
+                    near = np.flatnonzero((scores >= edge - slack[i]) & (scores > -np.inf))
+                    exact = score(wanted[i:i + 1], vectors[near])[0]
                     order = np.lexsort((ids[near], -exact))[:k]
-                    order = order[exact[order] >= least[i]]
+                    order = order[exact[order] >= least[i] - slack[i]]
                     found.append((np.full(len(order), asking[i]), ids[near][order],
                                   exact[order]))
         columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])
-        kinds = (pa.int64(), pa.int64(), pa.float64())
+        kinds = (pa.int64(), pa.int64(), numbers)
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                         names=["query_id", "vec_id", "score"])
 
     return rows.groupBy(*block).cogroup(queries.groupBy(*block)).applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double")
+        search, f"query_id bigint, vec_id bigint, score {kind}")
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:

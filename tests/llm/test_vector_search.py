@@ -76,3 +76,26 @@ def test_pivot_search_is_exact(table):
         mine = found[found.query_id == query].sort_values("rank")
         assert list(mine.vec_id) == list(best) and list(mine.score) == list(products[best])
     assert pivot_search.largest_products(rows.limit(0), F.lit(True), k=3).count() == 0
+
+
+def test_large_numbers_and_mixed_lengths(spark):
+    """Products beyond the whole numbers of doubles, and vectors of three lengths."""
+    rng = np.random.default_rng(7)
+    vectors = [rng.normal(size=n) * 1e6 + 3e6 for n in [8] * 150 + [3] * 80 + [1] * 4]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                 "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(x * 256)) for x in v] for v in vectors]
+    products, gaps = {}, {}
+    for i, v in enumerate(vectors):
+        if i % 10 == 0:
+            others = [j for j, w in enumerate(vectors) if len(w) == len(v) and j != i]
+            products[i] = sorted((-sum(a * b for a, b in zip(whole[i], whole[j], strict=True)), j)
+                                 for j in others)[:5]
+            gaps[i] = sorted((float(np.linalg.norm(v - vectors[j])), j) for j in others)[:3]
+    found = pivot_search.largest_products(rows, F.col("vec_id") % 10 == 0, k=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
+        (i, n, j, -score) for i, best in products.items() for n, (score, j) in enumerate(best, 1)]
+    near = curve_search.nearest(rows, F.col("vec_id") % 10 == 0, k=3).collect()
+    expected = {(i, j) for i, best in gaps.items() for _, j in best}
+    assert len(near) == len(expected)
+    assert len(expected & {(r.query_id, r.vec_id) for r in near}) >= 0.9 * len(expected)
