@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from lakefeeds import schemas
 from lakefeeds.operators import market as M
+from lakefeeds.operators import prints as P
 from lakefeeds.operators import schedule as C
 from lakefeeds.session import materialize
 from lakefeeds.sinks import csvfiles
@@ -225,3 +226,16 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# --- prints far off the market ------------------------------------------------------------
+
+def set_aside_bad_prints(ticks: DataFrame, root: str, most: float = 0.2) -> None:
+    """Write sound prints to ``<root>/sound`` and bad ones to ``<root>/bad``, each print once.
+
+    A print is bad if its price is more than ``most`` above or below the usual price around it.
+    """
+    judged = materialize(P.with_deviation(P.with_usual_price(ticks)))
+    bad = F.coalesce(F.abs("deviation") > most, F.lit(False))
+    judged.where(~bad).select(*P.PRINT).write.mode("overwrite").parquet(f"{root}/sound")
+    judged.where(bad).write.mode("overwrite").parquet(f"{root}/bad")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakefeeds.operators import copies, influence, mentions
+from lakefeeds.operators import audience, copies, influence, mentions
 from lakefeeds.operators import discussion as D
 from lakefeeds.operators.social import landed_pages
 from lakefeeds.plans import posts as jobs
-from lakefeeds.plans import reports, social
+from lakefeeds.plans import privacy, reports, social, topics
 from lakefeeds.queries.social import SILVER_POST_OUTPUT
 from lakefeeds.session import new_run_dir
 from lakefeeds.sinks import lake
@@ -87,3 +87,34 @@ def job_daily_silver_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake.write_bronze(landed_pages(tables.topic_pages(spark, tables_dir)), dirs["bronze"])
     social.newest_to_silver(spark, dirs["bronze"], dirs["silver"])
     return lake.read_silver_posts(spark, dirs["silver"]).select(*SILVER_POST_OUTPUT)
+
+
+def author_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the authors who first posted in a week, how many post again in each later week."""
+    return audience.author_retention(tables.topic_pages(spark, tables_dir))
+
+
+def search_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and authors that each pair of searches shares, per day."""
+    return audience.search_overlap(tables.topic_pages(spark, tables_dir))
+
+
+def job_standout_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten posts with most likes for their age."""
+    return audience.standout_posts(tables.topic_pages(spark, tables_dir))
+
+
+def job_forget_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages changed by removing the authors who asked to be forgotten.
+
+    Authors whose id ends in 7 stand in for those who asked.
+    """
+    pages, root = tables.topic_pages(spark, tables_dir), new_run_dir(spark, "pages")
+    privacy.store_pages(pages, root)
+    return privacy.forget_authors(spark, root, pages.schema, lambda author: author.endswith("7")).select(
+        "page_id", "query", "extract_date", "posts_removed", "users_removed", "replies_blanked")
+
+
+def job_post_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with its topic, named by the topic's typical words."""
+    return topics.post_topics(tables.topic_pages(spark, tables_dir))

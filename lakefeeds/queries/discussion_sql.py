@@ -201,3 +201,71 @@ SELECT concat_ws(',', CASE WHEN query IS NOT NULL THEN 'query' END,
        CAST(sum(m.reply_count) AS BIGINT) AS n_reply, CAST(sum(m.retweet_count) AS BIGINT) AS n_retweet
 FROM rows GROUP BY GROUPING SETS ((query), (query, weekday), (query, lang), (query, weekday, lang))
 """
+
+AUTHOR_RETENTION_SQL = f"""
+WITH posts AS (
+  SELECT DISTINCT p.author_id AS author_id, CAST(date_trunc('week', {CREATED_DATE}) AS DATE) AS week
+  FROM (SELECT unnest(data) AS p FROM topic_pages) WHERE p.author_id IS NOT NULL AND week IS NOT NULL
+), firsts AS (
+  SELECT author_id, min(week) AS first_week FROM posts GROUP BY author_id
+), sizes AS (
+  SELECT first_week, count(*) AS n_authors FROM firsts GROUP BY first_week
+), weeks AS (
+  SELECT first_week, n_authors, CAST(unnest(generate_series(CAST(first_week AS TIMESTAMP),
+           (SELECT CAST(max(week) AS TIMESTAMP) FROM posts), INTERVAL 7 DAY)) AS DATE) AS week
+  FROM sizes
+)
+SELECT w.first_week, w.week, n_authors, count(p.author_id) AS n_active, n_active / n_authors AS share
+FROM weeks w LEFT JOIN (posts JOIN firsts USING (author_id)) p
+  ON p.first_week = w.first_week AND p.week = w.week
+GROUP BY w.first_week, w.week, n_authors
+"""
+
+SEARCH_OVERLAP_SQL = LANDED_TOPICS + f""", latest AS (
+  SELECT p.id AS id, p.author_id AS author_id, {CREATED_DATE} AS created_date
+  FROM posts WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+), found AS (
+  SELECT DISTINCT l.*, query FROM posts JOIN latest l ON l.id = p.id
+), shared AS (
+  SELECT a.created_date, a.query AS query_a, b.query AS query_b, a.id, NULL AS author_id
+  FROM found a JOIN found b ON a.id = b.id AND a.query < b.query
+  UNION ALL
+  SELECT a.created_date, a.query, b.query, NULL, a.author_id
+  FROM found a JOIN found b ON a.author_id = b.author_id AND a.query < b.query
+    AND a.created_date IS NOT DISTINCT FROM b.created_date
+)
+SELECT created_date, query_a, query_b, count(DISTINCT id) AS shared_posts,
+       count(DISTINCT author_id) AS shared_authors
+FROM shared GROUP BY created_date, query_a, query_b
+"""
+
+STANDOUT_POSTS_SQL = f"""
+WITH latest AS (
+  SELECT p.id AS id, p.author_id AS author_id, p.public_metrics.like_count AS like_count,
+         {INSTANT.format('p.created_at')} AS created, fetched_at
+  FROM (SELECT fetched_at, page_id, unnest(data) AS p, generate_subscripts(data, 1) AS pos FROM topic_pages)
+  WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+), aged AS (
+  SELECT *, least(24, CAST(floor((epoch_us(fetched_at) - epoch_us(created)) / 3600000000) AS BIGINT)) AS age
+  FROM latest WHERE created <= fetched_at AND like_count IS NOT NULL
+), rated AS (
+  SELECT CAST(created AS DATE) AS created_date, id, author_id, like_count, age,
+         avg(like_count) OVER (PARTITION BY age) AS usual_likes, like_count / usual_likes AS lift
+  FROM aged
+)
+SELECT created_date, row_number() OVER (PARTITION BY created_date
+         ORDER BY lift DESC, like_count DESC, id) AS place, id, author_id, like_count, age, usual_likes, lift
+FROM rated WHERE like_count > 0 QUALIFY place <= 10
+"""
+
+# Authors whose id ends in 7 asked to be forgotten.
+FORGET_AUTHORS_SQL = """
+SELECT page_id, query, extract_date,
+       coalesce(len(list_filter(data, lambda p: p.author_id LIKE '%7')), 0) AS posts_removed,
+       coalesce(len(list_filter(includes.users, lambda u: u.id LIKE '%7')), 0) AS users_removed,
+       coalesce(len(list_filter(data, lambda p: p.in_reply_to_user_id LIKE '%7'
+                                AND NOT coalesce(p.author_id LIKE '%7', false))), 0) AS replies_blanked
+FROM topic_pages WHERE posts_removed + users_removed + replies_blanked > 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakefeeds.functions.timecols import local_date
 from lakefeeds.operators import market as M
+from lakefeeds.operators import returns
 from lakefeeds.operators import schedule as C
 from lakefeeds.plans import market as jobs
 from lakefeeds.session import new_run_dir
@@ -140,6 +141,24 @@ def job_market_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
                          new_run_dir(spark, "catchup"), RUN_START, RUN_END)
 
 
+def job_bad_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints far off the market, set aside before bars are built from the others."""
+    root = new_run_dir(spark, "prints")
+    jobs.set_aside_bad_prints(tables.price_ticks(spark, tables_dir), root)
+    return spark.read.parquet(f"{root}/bad").select("seq", "ticker", "ts", "price", "usual_price", "deviation")
+
+
+def job_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hourly bars adjusted for later splits and dividends."""
+    return returns.adjusted_bars(tables.bar_feed(spark, tables_dir), tables.symbols(spark, tables_dir))
+
+
+def symbol_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the daily price changes of every pair of stocks and coins."""
+    return returns.correlations(returns.daily_changes(tables.bar_feed(spark, tables_dir),
+                                                      tables.symbols(spark, tables_dir)))
+
+
 # --- reconciliation -----------------------------------------------------------------
 
 def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,3 +228,62 @@ SELECT r.ticker, r.run_date, r.request_no, 10 * (r.request_no - 1) AS offset_s,
 FROM requests r LEFT JOIN built b ON b.ticker = r.ticker AND b.bar_date = r.run_date - 1
 GROUP BY ALL
 """
+
+BAD_PRINTS_SQL = """
+WITH prints AS (
+  SELECT DISTINCT ON (seq) seq, ticker, ts, price FROM price_ticks WHERE price IS NOT NULL
+), compared AS (
+  SELECT *, list_concat(
+           coalesce(list(price) OVER (PARTITION BY ticker ORDER BY ts, seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), []),
+           coalesce(list(price) OVER (PARTITION BY ticker ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING), []))
+         AS near
+  FROM prints
+)
+SELECT seq, ticker, ts, price, list_aggregate(near, 'median') AS usual_price, price / usual_price - 1 AS deviation
+FROM compared WHERE usual_price <> 0 AND abs(price / usual_price - 1) > 0.2
+"""
+
+_CURRENT_BARS = LATEST_BARS + """, bars AS (
+  SELECT l.*, s.asset_class, CAST(substr(bar_time, 1, 10) AS DATE) AS trade_date,
+         CAST(bar_time AS TIMESTAMPTZ) AS bar_start
+  FROM latest l JOIN symbols s USING (ticker)
+  QUALIFY row_number() OVER (PARTITION BY ticker, CAST(bar_time AS TIMESTAMPTZ)
+                             ORDER BY run_date DESC, fetch_id DESC) = 1
+)"""
+
+ADJUSTED_PRICES_SQL = _CURRENT_BARS + """, days AS (
+  SELECT ticker, trade_date, product(coalesce(nullif(stock_splits, 0), 1)) AS split,
+         sum(coalesce(dividends, 0)) AS dividend,
+         arg_max(close, bar_start) FILTER (WHERE close IS NOT NULL) AS last
+  FROM bars GROUP BY ticker, trade_date
+), steps AS (
+  SELECT d.ticker, d.trade_date, d.split, d.dividend, nullif((SELECT arg_max(e.last, e.trade_date) FROM days e
+           WHERE e.ticker = d.ticker AND e.trade_date < d.trade_date AND e.last IS NOT NULL), 0) AS prior
+  FROM days d
+), factors AS (
+  SELECT s.ticker, s.trade_date, coalesce((
+           SELECT product(coalesce(1 - l.dividend / l.prior, 1) / l.split) FROM steps l
+           WHERE l.ticker = s.ticker AND l.trade_date > s.trade_date), 1) AS factor
+  FROM steps s
+)
+SELECT ticker, bar_time, trade_date, factor, open * factor AS open, high * factor AS high,
+       low * factor AS low, close * factor AS close
+FROM bars JOIN factors USING (ticker, trade_date)
+"""
+
+SYMBOL_CORRELATIONS_SQL = _CURRENT_BARS + """, closes AS (
+  SELECT ticker, trade_date, arg_max(close, bar_start) AS close FROM bars
+  WHERE close IS NOT NULL AND (asset_class <> 'stock' OR substr(bar_time, 12, 5) BETWEEN '09:30' AND '15:59')
+  GROUP BY ticker, trade_date
+), changes AS (
+  SELECT ticker, trade_date, lag(trade_date) OVER days AS previous,
+         close / nullif(lag(close) OVER days, 0) - 1 AS change
+  FROM closes WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days,
+       CASE WHEN count(*) >= 20 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+            THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.trade_date = b.trade_date AND a.previous = b.previous AND a.ticker < b.ticker
+WHERE a.change IS NOT NULL AND b.change IS NOT NULL
+GROUP BY a.ticker, b.ticker
+"""

@@ -87,6 +87,13 @@ CASES = {
     "daily_silver_run": (discussion.job_daily_silver_run, discussion_sql.DAILY_SILVER_RUN_SQL),
     "market_catchup": (market.job_market_catchup, market_sql.MARKET_CATCHUP_SQL),
     "copied_posts": (discussion.job_copied_posts, discussion_sql.COPIED_POSTS_SQL),
+    "author_retention": (discussion.author_retention, discussion_sql.AUTHOR_RETENTION_SQL),
+    "search_overlap": (discussion.search_overlap, discussion_sql.SEARCH_OVERLAP_SQL),
+    "standout_posts": (discussion.job_standout_posts, discussion_sql.STANDOUT_POSTS_SQL),
+    "forget_authors": (discussion.job_forget_authors, discussion_sql.FORGET_AUTHORS_SQL),
+    "bad_prints": (market.job_bad_prints, market_sql.BAD_PRINTS_SQL),
+    "adjusted_prices": (market.job_adjusted_prices, market_sql.ADJUSTED_PRICES_SQL),
+    "symbol_correlations": (market.symbol_correlations, market_sql.SYMBOL_CORRELATIONS_SQL),
 }
 
 
