@@ -21,7 +21,7 @@ def store_pages(pages: DataFrame, root: str) -> None:
 
 def stored_pages(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The stored pages. ``schema`` keeps queries such as ``2024`` texts."""
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 
 def forget_authors(spark: SparkSession, root: str, schema: T.StructType,
@@ -54,7 +54,6 @@ def forget_authors(spark: SparkSession, root: str, schema: T.StructType,
     # Computed before the write, which replaces the files that it comes from.
     cleaned = materialize(pages.join(changed.select(*FOLDERS).distinct(), FOLDERS, "left_semi")
                           .withColumn("data", blanked)
-                          .withColumn("includes", F.col("includes").withField("users", profiles))
-                          .select(*schema.names))
+                          .withColumn("includes", F.col("includes").withField("users", profiles)))
     write_partitions(cleaned, root, FOLDERS, fmt="parquet")
     return changed
