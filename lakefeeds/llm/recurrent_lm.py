@@ -32,12 +32,14 @@ from lakefeeds.llm.batches import AT_ONCE, added_up, map_columns, small, texts_o
 from lakefeeds.session import materialize
 
 HIDDEN = 16
-# Most outputs of the network, which has as many classes as words in each. With its
+# Most outputs of the network. With its
 # gradients and averages it then takes some 100 MB per task; a number fits in 16 bits.
 OUTPUTS = 1 << 16
 # Most documents read side by side, steps between weight updates, and tokens that
 # a lane should hold at least, so that small inputs still give many updates.
 LANES, WINDOW, LANE_TOKENS = 1024, 16, 2048
+# Tokens whose classes are predicted at once: their scores then fit a processor's cache.
+PIECE = 1024
 # Tokens laid out in memory at once; a longer document is laid out alone.
 LAID_OUT = 1 << 22
 # Share of the training documents (of 15) and learning rate of each round.
@@ -50,6 +52,14 @@ LISTED = 1 << 18
 END = b""
 
 
+def class_starts(outputs: int) -> np.ndarray:
+    """First output of each class. Classes widen with the square root of their words' rank,
+    which costs least if words follow Zipf's law: frequent ones have few neighbours."""
+    steps = np.arange(math.isqrt(outputs) + 2)
+    starts = np.unique((1.65 * steps).astype(int)**2)
+    return starts[starts < outputs]
+
+
 def tokens_of(text: str) -> list[bytes]:
     """Words between ASCII white space with A-Z in lower case, then the end."""
     return [*text.encode().lower().split(), END]
@@ -69,11 +79,6 @@ class Vocabulary:
     def rare_kinds(self) -> int:
         return self.kinds - len(self.ids)
 
-    @property
-    def side(self) -> int:
-        """Number of classes, and of words in each."""
-        return math.isqrt(len(self.counts))
-
     def numbers(self, text: list[bytes]) -> np.ndarray:
         """Outputs of the words of a text."""
         return np.fromiter(map(self.ids.get, text, repeat(self.rare)), np.int32, len(text))
@@ -108,7 +113,7 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     rare = total[0] - known
     at = sum(n >= rare for _, n in top)
     ids = {word: i + (i >= at) for i, (word, _) in enumerate(top)}
-    seen = np.zeros((math.isqrt(len(top)) + 1)**2)
+    seen = np.zeros(len(top) + 1)
     for word, n in top:
         seen[ids[word]] = n
     seen[at] = rare
@@ -118,30 +123,32 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 class Network:
     """Weights as one vector with a named view of each part."""
 
-    def __init__(self, weights: np.ndarray, side: int):
-        self.weights, self.side = weights.astype(np.float32), side
-        h = HIDDEN
+    def __init__(self, weights: np.ndarray, outputs: int):
+        self.weights, self.outputs = weights.astype(np.float32), outputs
+        self.starts = class_starts(outputs)
+        h, classes = HIDDEN, len(self.starts)
         at = 0
-        for name, shape in (("inputs", (side * side, 3 * h)), ("turn", (h, 3 * h)),
-                            ("to_class", (h, side)), ("class_bias", (side,)),
-                            ("to_word", (side, h, side)), ("word_bias", (side, side))):
+        for name, shape in (("inputs", (outputs, 3 * h)), ("turn", (h, 3 * h)),
+                            ("to_class", (classes, h)), ("class_bias", (classes,)),
+                            ("to_word", (outputs, h)), ("word_bias", (outputs,))):
             size = int(np.prod(shape))
             setattr(self, name, self.weights[at:at + size].reshape(shape))
             at += size
 
     @classmethod
-    def size(cls, side: int) -> int:
+    def size(cls, outputs: int) -> int:
         h = HIDDEN
-        return side * side * (4 * h + 1) + side * (h + 1) + 3 * h * h
+        return outputs * (4 * h + 1) + len(class_starts(outputs)) * (h + 1) + 3 * h * h
 
     @classmethod
     def fresh(cls, counts: np.ndarray, seed: int = 3) -> Network:
         """Small random weights with biases that give the words' own frequencies."""
-        side = math.isqrt(len(counts))
-        net = cls(np.random.default_rng(seed).normal(0, 0.1, cls.size(side)), side)
-        seen = counts.reshape(side, side) + SMOOTH
-        net.class_bias[:] = np.log(seen.sum(1) / seen.sum())
-        net.word_bias[:] = np.log(seen / seen.sum(1, keepdims=True))
+        size = len(counts)
+        net = cls(np.random.default_rng(seed).normal(0, 0.1, cls.size(size)), size)
+        seen = counts + SMOOTH
+        classes = np.add.reduceat(seen, net.starts)
+        net.class_bias[:] = np.log(classes / seen.sum())
+        net.word_bias[:] = np.log(seen / np.repeat(classes, np.diff([*net.starts, size])))
         return net
 
     def read(self, inputs, starts, state):
@@ -178,16 +185,18 @@ class Network:
     def predict(self, states, targets, slopes: dict | None = None):
         """Log probability of each target; with ``slopes``, also their gradients."""
         targets = targets.ravel()
-        group = targets // self.side
         # Short integers are sorted by their digits.
-        order = np.argsort(group.astype(np.uint16), kind="stable")
+        order = np.argsort(targets.astype(np.uint16), kind="stable")
         near = states.transpose(0, 2, 1).reshape(-1, HIDDEN)[order]
-        group, word = group[order], (targets % self.side)[order]
+        targets = targets[order]
+        group = np.searchsorted(self.starts, targets, "right") - 1
         weight = None if slopes is None else slopes["weight"][order]
 
         def softmax(low, high, layer, bias, wanted):
             """Log probabilities of the wanted outputs, and the slopes of the scores."""
-            scores = layer.T @ near[low:high].T
+            # The longer side is one run of memory.
+            read = near[low:high]
+            scores = layer @ read.T if high - low > len(layer) else (read @ layer.T).T
             scores += bias[:, None]
             scores -= scores.max(0)
             at = wanted, np.arange(high - low)
@@ -200,23 +209,31 @@ class Network:
                 chance[at] -= weight[low:high]
             return found, chance
 
-        found, chance = softmax(0, len(near), self.to_class, self.class_bias, group)
+        found = np.empty(len(near), np.float32)
         if slopes is not None:
-            slopes["to_class"] = near.T @ chance.T
-            slopes["class_bias"] = chance.sum(1)
-            slopes["to_word"] = np.zeros_like(self.to_word)
-            slopes["word_bias"] = np.zeros_like(self.word_bias)
-            back = chance.T @ self.to_class.T
-        ends = np.cumsum(np.bincount(group, minlength=self.side))
+            back = np.empty_like(near)
+            for name in ("to_class", "class_bias", "to_word", "word_bias"):
+                slopes[name] = np.zeros_like(getattr(self, name))
+        for low in range(0, len(near), PIECE):
+            high = min(low + PIECE, len(near))
+            found[low:high], chance = softmax(low, high, self.to_class, self.class_bias, group[low:high])
+            if slopes is not None:
+                slopes["to_class"] += chance @ near[low:high]
+                slopes["class_bias"] += chance.sum(1)
+                back[low:high] = chance.T @ self.to_class
+        ends = np.cumsum(np.bincount(group, minlength=len(self.starts)))
         for c, (low, high) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
             if low == high:
                 continue
-            own, chance = softmax(low, high, self.to_word[c], self.word_bias[c], word[low:high])
+            begin = self.starts[c]
+            words = slice(begin, self.starts[c + 1] if c + 1 < len(self.starts) else None)
+            own, chance = softmax(low, high, self.to_word[words], self.word_bias[words],
+                                  targets[low:high] - begin)
             found[low:high] += own
             if slopes is not None:
-                slopes["to_word"][c] = near[low:high].T @ chance.T
-                slopes["word_bias"][c] = chance.sum(1)
-                back[low:high] += chance.T @ self.to_word[c].T
+                slopes["to_word"][words] = chance @ near[low:high]
+                slopes["word_bias"][words] = chance.sum(1)
+                back[low:high] += chance.T @ self.to_word[words]
         chances = np.empty_like(found)
         chances[order] = found
         if slopes is not None:
@@ -225,7 +242,7 @@ class Network:
         return chances
 
     def slope(self, inputs, starts, targets, valid, state):
-        """Gradient of a window's mean loss, cut off at its first step, and the last state.
+        """Gradient of a window's mean loss, cut off every ``WINDOW`` steps, and the last state.
 
         The gradient comes as the words read, their rows of ``inputs``, and all other weights.
         """
@@ -252,7 +269,9 @@ class Network:
             turn += before @ turned.T
             later = self.turn @ turned
             later += kept
-            if starts[t].any():
+            if t % WINDOW == 0:
+                later[:] = 0
+            elif starts[t].any():
                 later[:, starts[t]] = 0
         flat = inputs.ravel()
         order = np.argsort(flat.astype(np.uint16), kind="stable")
@@ -269,7 +288,7 @@ class Pace:
 
     def __init__(self, net: Network):
         self.net, self.steps = net, 0
-        self.mean, self.spread = (Network(np.zeros_like(net.weights), net.side) for _ in range(2))
+        self.mean, self.spread = (Network(np.zeros_like(net.weights), net.outputs) for _ in range(2))
 
     def move(self, words: np.ndarray, into: np.ndarray, rest: np.ndarray, rate: float) -> None:
         """Move the weights against a gradient, cut to a length of one."""
@@ -310,7 +329,8 @@ def lay_out(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
 def windows(documents: list[np.ndarray], end: int) -> Iterator[tuple]:
     """Windows of (inputs, starts, targets, valid, document) over documents laid in lanes.
 
-    Lanes that have ended are left out, so later windows may be narrower.
+    Lanes that have ended are left out. Where few are left, a window has more steps, as its
+    cost hardly depends on its width.
     """
     sizes = [len(d) for d in documents]
     lane, first = lay_out(sizes)
@@ -325,9 +345,16 @@ def windows(documents: list[np.ndarray], end: int) -> Iterator[tuple]:
         owner[place, lane[i]] = i
         starts[first[i], lane[i]] = True
     inputs = np.vstack([np.full((1, shape[1]), end, np.int32), targets[:-1]])
-    for t in range(0, length, WINDOW):
-        w = slice(t, t + WINDOW), slice(int((owner[t] >= 0).sum()))
+    widths = (owner >= 0).sum(1)
+    t = 0
+    while t < length:
+        steps = WINDOW * -(-shape[1] // widths[t])
+        # A window ends where half of its lanes have.
+        half = int(np.searchsorted(-widths, -widths[t] / 2, "right"))
+        end_at = min(t + steps, max(half, t + WINDOW))
+        w = slice(t, end_at), slice(int(widths[t]))
         yield inputs[w], starts[w], targets[w], owner[w] >= 0, owner[w]
+        t = end_at
 
 
 def groups(documents: list[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -350,7 +377,7 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
         common = documents.sparkSession.sparkContext.broadcast(net.weights)
 
         def learn(parts, common=common, rate=rate):
-            net, seen = Network(common.value, words.side), 0
+            net, seen = Network(common.value, len(words.counts)), 0
             pace = Pace(net)
             for batch in parts:
                 ids = [words.numbers(tokens_of(text)) for text in texts_of(batch)]
@@ -368,7 +395,7 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
         total = added_up(own, 1 + len(net.weights), learn, np.float32)
         common.destroy()
         if total[0]:
-            net = Network(total[1:] / total[0], words.side)
+            net = Network(total[1:] / total[0], len(words.counts))
         low += share
     return net
 
@@ -410,7 +437,7 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
               "base double, score double, word binary, times bigint")
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, row = Network(weights, words.side), TaskContext.get().partitionId() << 33
+        net, row = Network(weights, len(words.counts)), TaskContext.get().partitionId() << 33
         for batch in small(parts, 4 * AT_ONCE):
             ids, rare, sums = [], [], []
             for text in map(tokens_of, texts_of(batch)):
