@@ -150,3 +150,13 @@ def test_shares_add_up_to_one_where_no_post_is_shared(spark, scratch):
                     ("2024-03-05", "$A: b#c"): (1, 0, 1, None, 2, 0.5),
                     ("2024-03-05", "other"): (2, 1, 1, None, 2, 1.0)}
     assert spark.read.json(f"{scratch}/shares").count() == 4
+
+
+def test_posts_that_share_one_rare_word_are_not_compared(spark):
+    """Else the comparisons would grow with the square of the posts."""
+    texts = ["rare " + " ".join(f"w{i}x{j}" for j in range(9)) for i in range(20)]
+    edited = texts[3].replace("w3x8", "other")
+    pages = page_table(spark, [{"data": [post(i, t, i) for i, t in enumerate([*texts, edited])]}])
+    sets = copies.word_sets(pages)
+    assert {int(r.post.id) for r in copies._postings(sets).collect()} == {3, 20}
+    assert [(r.id, r.original_id) for r in copies.copied_posts(pages).collect()] == [("20", "3")]
