@@ -2,8 +2,10 @@
 
 Files are written in folders per key (``ticker=.../run_date=...``) with a
 header in every file; each folder receives one file, because rows are
-clustered by the folder keys before the write. A rewrite replaces only the
-folders it writes (dynamic partition overwrite, committed at job end).
+clustered by the folder keys before the write. Each task writes a range of
+neighbouring folders, so that few tasks make the same parent folder. A rewrite
+replaces only the folders it writes (dynamic partition overwrite, committed at
+job end).
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakefeeds import schemas
 from lakefeeds.functions.timecols import parse_bar_time
-from lakefeeds.session import write_parallelism
+from lakefeeds.session import MANY_FILES, write_parallelism
 
 # Lake column -> provider CSV header, in file order.
 BAR_HEADER_OF = dict(zip(["bar_time", *schemas.BAR_VALUES], schemas.BAR_CSV_HEADER))
@@ -27,10 +29,10 @@ WEATHER_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
 
 
 def _partitioned_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:
-    (df.repartition(write_parallelism(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    (df.repartitionByRange(write_parallelism(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
      .drop(*[c for c in order if isinstance(c, str) and c.startswith("_")])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy(*keys).csv(root))
+     .options(**CSV_WRITE_OPTIONS, **MANY_FILES).partitionBy(*keys).csv(root))
 
 
 def write_bar_files(bars: DataFrame, root: str, keys: list[str]) -> None:

@@ -135,3 +135,18 @@ def test_catch_up_requests_each_missing_day_once(spark, scratch):
     assert len(files) == 2
     assert run(5) == []
     assert spark.read.text(f"{scratch}/crypto").inputFiles() == files
+
+
+def test_bar_files_of_a_ticker_come_from_few_tasks_and_have_no_side_files(spark, scratch):
+    """Bars made up for the test: eight tickers on eight days."""
+    bars = spark.range(64).selectExpr(
+        "concat('T', id % 8) AS ticker", "date_add(date'2024-01-01', cast(id / 8 AS int)) AS run_date",
+        "'2024-01-02 09:30:00-05:00' AS bar_time", "1.0D AS open", "1.0D AS high", "1.0D AS low",
+        "1.0D AS close", "id AS volume", "0.0D AS dividends", "0.0D AS stock_splits")
+    csvfiles.write_bar_files(bars, scratch, ["ticker", "run_date"])
+    files = glob.glob(_local(scratch) + "/ticker=*/run_date=*/*", include_hidden=True)
+    assert len(files) == 64
+    tasks = {(f.split("/ticker=")[1][:2], os.path.basename(f)[:10]) for f in files}
+    # Four tasks split the eight tickers at three places at most.
+    assert len(tasks) <= 8 + 3
+    assert csvfiles.read_bar_files(spark, scratch, P.DAILY_KEYS).count() == 64
