@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakefeeds import schemas
-from lakefeeds.session import write_parallelism
+from lakefeeds.session import MANY_FILES, write_parallelism
 
 # A landed page: the provider's body plus the envelope that says which
 # request and page it was. query and extract_date come from the folders.
@@ -53,7 +53,7 @@ def write_partitions(df: DataFrame, root: str, partition_cols: list[str],
     written by several tasks.
     """
     (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**options).partitionBy(*partition_cols).format(fmt).save(root))
+     .options(**options, **MANY_FILES).partitionBy(*partition_cols).format(fmt).save(root))
 
 
 def overwrite_leaf(df: DataFrame, leaf: str, fmt: str = "json", single_file: bool = False,
@@ -88,7 +88,7 @@ def clear_partitions(partitions: DataFrame, root: str, schema: T.StructType, fmt
     """
     if fmt in ("json", "csv"):
         (partitions.distinct().withColumn("_blank", F.lit(""))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**MANY_FILES)
          .partitionBy(*partitions.columns).text(root))
         return
     for row in partitions.distinct().toLocalIterator():
@@ -189,7 +189,7 @@ def write_gold_snapshots(gold: DataFrame, root: str, fmt: str = "json") -> None:
     """Write many snapshots at once (column ``process_date``), one file each."""
     (gold.select(*[f.name for f in GOLD_ROW.fields], "process_date")
      .repartition(write_parallelism(gold.sparkSession), "process_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**MANY_FILES)
      .partitionBy("process_date").format(fmt).save(root))
 
 

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
@@ -158,3 +159,10 @@ def test_an_empty_rerun_empties_silver_and_gold(spark, scratch):
         assert lake.read_silver_posts(spark, dirs["silver"]).count() == 0
         assert lake.read_silver_users(spark, dirs["silver"]).count() == 0
         assert lake.read_gold(spark, dirs["gold"]).count() == 0
+
+
+def test_lake_folders_hold_no_checksum_files(spark, scratch):
+    jobs.backfill(spark, _pages(spark), scratch)
+    top = scratch.removeprefix("file:")
+    names = [n for folder, _, files in os.walk(top) if "=" in folder for n in files]
+    assert names and all(n.startswith("part-") for n in names)
