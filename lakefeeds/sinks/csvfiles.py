@@ -5,18 +5,22 @@ header in every file; each folder receives one file, because rows are
 clustered by the folder keys before the write. Each task writes a range of
 neighbouring folders, so that few tasks make the same parent folder. A rewrite
 replaces only the folders it writes (dynamic partition overwrite, committed at
-job end).
+job end). New folders of a local file system are written without Hadoop, which
+starts a process for each of them (see :mod:`lakefeeds.sinks.localfiles`).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakefeeds import schemas
 from lakefeeds.functions.timecols import parse_bar_time
-from lakefeeds.session import MANY_FILES, write_parallelism
+from lakefeeds.session import MANY_FILES, materialize, write_parallelism
+from lakefeeds.sinks.localfiles import has_folder, local_folder, write_new_folders
 
 # Lake column -> provider CSV header, in file order.
 BAR_HEADER_OF = dict(zip(["bar_time", *schemas.BAR_VALUES], schemas.BAR_CSV_HEADER))
@@ -29,7 +33,32 @@ WEATHER_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
 
 
 def _partitioned_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:
-    (df.repartitionByRange(write_parallelism(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    folder = local_folder(df.sparkSession, root)
+    if folder and os.path.isdir(folder):
+        # Folders that are there are replaced by Spark's writer, the others made anew.
+        df = materialize(df)
+        there = has_folder(folder, keys)
+        _replace_csv(df.where(there), root, keys, order)
+        df = df.where(~there)
+    if not folder:
+        _replace_csv(df, root, keys, order)
+        return
+    names = [c for c in df.columns if c not in keys and not c.startswith("_")]
+    line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in names]), CSV_WRITE_OPTIONS)
+    write_new_folders(_by_folder(df, keys, order).select(*keys, line.alias("line")), folder, keys,
+                      ",".join(names), ".csv")
+
+
+def _by_folder(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    # An empty text shares the folder of a null.
+    texts = [k for k, kind in df.dtypes if k in keys and kind == "string"]
+    df = df.withColumns({k: F.nullif(F.col(k), F.lit("")) for k in texts})
+    return (df.repartitionByRange(write_parallelism(df.sparkSession), *keys)
+            .sortWithinPartitions(*keys, *order))
+
+
+def _replace_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None:
+    (_by_folder(df, keys, order)
      .drop(*[c for c in order if isinstance(c, str) and c.startswith("_")])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS, **MANY_FILES).partitionBy(*keys).csv(root))

@@ -2,6 +2,8 @@ import glob
 import os
 from datetime import date, datetime, timezone
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakefeeds.plans import market as P
@@ -150,3 +152,44 @@ def test_bar_files_of_a_ticker_come_from_few_tasks_and_have_no_side_files(spark,
     # Four tasks split the eight tickers at three places at most.
     assert len(tasks) <= 8 + 3
     assert csvfiles.read_bar_files(spark, scratch, P.DAILY_KEYS).count() == 64
+
+
+def _bars(spark, days, price="1.0D"):
+    """Bars made up for the test: eight tickers, one of them without a name, on each day."""
+    return spark.range(8 * days).selectExpr(
+        "if(id % 8 = 0, if(id % 16 = 0, '', null), concat('T: ', id % 8)) AS ticker",
+        "date_add(date'2024-01-01', cast(id / 8 AS int)) AS run_date",
+        "'2024-01-02 09:30:00-05:00' AS bar_time", f"{price} AS open", "1.0D AS high", "1.0D AS low",
+        "1.0D AS close", "id AS volume", "0.0D AS dividends", "0.0D AS stock_splits")
+
+
+def test_new_bar_files_start_no_processes(spark, scratch):
+    """On a local folder, a process for each file or folder would take most of the time."""
+    def faults_of_ended_processes():
+        pid = spark.sparkContext._jvm.java.lang.ProcessHandle.current().pid()
+        with open(f"/proc/{pid}/stat", encoding="utf-8") as stat:
+            return int(stat.read().rsplit(")", 1)[1].split()[8])
+
+    before = faults_of_ended_processes()
+    csvfiles.write_bar_files(_bars(spark, 10), scratch, ["ticker", "run_date"])
+    assert faults_of_ended_processes() - before < 80
+    assert len(glob.glob(_local(scratch) + "/ticker=*/run_date=*/*", include_hidden=True)) == 80
+
+
+def test_a_write_replaces_its_own_bar_files_and_adds_new_ones(spark, scratch):
+    csvfiles.write_bar_files(_bars(spark, 3), scratch, ["ticker", "run_date"])
+    later = _bars(spark, 4, "2.0D").where("run_date > '2024-01-02'")
+    csvfiles.write_bar_files(later, scratch, ["ticker", "run_date"])
+    rows = csvfiles.read_bar_files(spark, scratch, P.DAILY_KEYS)
+    found = {(r.run_date.day, r.open): r.n for r in
+             rows.groupBy("run_date", "open").agg(F.countDistinct("volume").alias("n")).collect()}
+    assert found == {(1, 1.0): 8, (2, 1.0): 8, (3, 2.0): 8, (4, 2.0): 8}
+    assert {r.ticker for r in rows.collect()} == {None, *(f"T: {i}" for i in range(1, 8))}
+    assert len(glob.glob(_local(scratch) + "/*/*/*.csv")) == rows.count() == 32
+
+
+def test_a_failed_write_leaves_no_bar_files(spark, scratch):
+    failing = _bars(spark, 3, "if(id = 20, cast(raise_error('made up for the test') AS double), 1.0D)")
+    with pytest.raises(Exception, match="made up for the test"):
+        csvfiles.write_bar_files(failing, scratch, ["ticker", "run_date"])
+    assert glob.glob(_local(scratch) + "/*") == []
