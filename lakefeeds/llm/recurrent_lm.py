@@ -370,9 +370,13 @@ def groups(documents: list[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]
 
 
 def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
-    """Learn from rows of ``text``; ``part`` (0..14) deals them out to the rounds."""
+    """Learn from rows of ``text``; ``part`` (0..14) deals them out to the rounds.
+
+    A round has as many tasks as its share of the rows asks for: each task sends all weights,
+    which stay on disk for a while, and needs many tokens to be worth its updates.
+    """
     net = Network.fresh(words.counts)
-    low = 0
+    low, most = 0, documents.rdd.getNumPartitions()
     for share, rate in ROUNDS:
         common = documents.sparkSession.sparkContext.broadcast(net.weights)
 
@@ -391,7 +395,8 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
                         seen += int(valid.sum())
             return np.concatenate([[seen], net.weights.astype(np.float64) * seen])
 
-        own = documents.where(part.between(low, low + share - 1)).select("text")
+        own = (documents.where(part.between(low, low + share - 1)).select("text")
+               .coalesce(max(1, math.ceil(most * share / ROUNDS[-1][0]))))
         total = added_up(own, 1 + len(net.weights), learn, np.float32)
         common.destroy()
         if total[0]:
