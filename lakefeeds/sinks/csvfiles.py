@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,28 @@ def _replace_csv(df: DataFrame, root: str, keys: list[str], order: list) -> None
      .options(**CSV_WRITE_OPTIONS, **MANY_FILES).partitionBy(*keys).csv(root))
 
 
+def _read_folders(spark: SparkSession, root: str, columns: list[T.StructField],
+                  keys: list[T.StructField], options: dict) -> DataFrame:
+    """All files below ``root``, with the folder keys after the ``columns`` of the files.
+
+    Every row takes its keys from the path of its file. Spark's own discovery of partitions
+    takes time that grows with the square of the number of folders.
+    """
+    def decode(text: Column) -> Column:
+        # A plus sign stands for itself here, not for a space.
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    def value(key: T.StructField) -> Column:
+        name = F.regexp_extract("_metadata.file_path", f"^.*/{key.name}=([^/]*)/", 1)
+        # The path is encoded as an address, and the value in it as the name of a folder.
+        text = decode(decode(name))
+        return F.when(~text.isin("", "__HIVE_DEFAULT_PARTITION__"), text).cast(key.dataType)
+
+    df = (spark.read.options(**options).option("recursiveFileLookup", "true")
+          .schema(T.StructType(columns)).csv(root))
+    return df.select("*", *[value(k).alias(k.name) for k in keys])
+
+
 def write_bar_files(bars: DataFrame, root: str, keys: list[str]) -> None:
     """One CSV per ``keys`` value (e.g. ticker and run date) with the provider
     header ``Datetime,Open,High,Low,Close,Volume,Dividends,Stock Splits``,
@@ -77,8 +99,7 @@ def write_bar_files(bars: DataFrame, root: str, keys: list[str]) -> None:
 def read_bar_files(spark: SparkSession, root: str, key_schema: list[T.StructField]) -> DataFrame:
     """Bar files written by :func:`write_bar_files`, keys restored from folders,
     in lake column names."""
-    schema = T.StructType([*schemas.BAR_CSV.fields, *key_schema])
-    df = spark.read.option("header", "true").schema(schema).csv(root)
+    df = _read_folders(spark, root, schemas.BAR_CSV.fields, key_schema, {"header": "true"})
     return df.select(*[f.name for f in key_schema],
                      *[F.col(f"`{h}`").alias(c) for c, h in BAR_HEADER_OF.items()])
 
@@ -123,12 +144,11 @@ def read_weather_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A weather table written by :func:`write_weather_table`, typed by the
     declared schema; empty cells read as null."""
     by_name = {f.name: f for f in schemas.WEATHER_DAY.fields}
-    schema = T.StructType([T.StructField("idx", T.IntegerType()),
-                           *[by_name[c] for c in WEATHER_TABLES[table]],
-                           T.StructField("city", T.StringType()),
-                           T.StructField("week", T.DateType())])
-    return (spark.read.options(**WEATHER_READ_OPTIONS).schema(schema)
-            .csv(f"{root.rstrip('/')}/{table}"))
+    return _read_folders(spark, f"{root.rstrip('/')}/{table}",
+                         [T.StructField("idx", T.IntegerType()),
+                          *[by_name[c] for c in WEATHER_TABLES[table]]],
+                         [T.StructField("city", T.StringType()), T.StructField("week", T.DateType())],
+                         WEATHER_READ_OPTIONS)
 
 
 def read_weather_week_files(spark: SparkSession, root: str, table: str) -> DataFrame:

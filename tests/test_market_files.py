@@ -193,3 +193,21 @@ def test_a_failed_write_leaves_no_bar_files(spark, scratch):
     with pytest.raises(Exception, match="made up for the test"):
         csvfiles.write_bar_files(failing, scratch, ["ticker", "run_date"])
     assert glob.glob(_local(scratch) + "/*") == []
+
+
+def test_reading_bar_files_takes_the_keys_from_paths(spark, scratch):
+    """Tickers made up for the test, with characters that folder names escape."""
+    tickers = ["A/B", "A+B", "5%", "%2B", "a b", "Ü=1", "x:y", None]
+    bars = spark.createDataFrame(
+        [(t, date(2024, 1, 3), "2024-01-02 09:30:00-05:00", *[1.0] * 4, i, 0.0, 0.0)
+         for i, t in enumerate(tickers)],
+        "ticker string, run_date date, bar_time string, open double, high double, low double, "
+        "close double, volume long, dividends double, stock_splits double")
+    csvfiles.write_bar_files(bars, scratch, ["ticker", "run_date"])
+    back = csvfiles.read_bar_files(spark, scratch, P.DAILY_KEYS)
+    assert back.schema["run_date"].dataType == T.DateType()
+    assert {(r.ticker, r.run_date, r.volume) for r in back.collect()} == {
+        (t, date(2024, 1, 3), i) for i, t in enumerate(tickers)}
+    # Spark discovers no partitions, for which it would go through all folders for each of them.
+    files = back._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    assert files.partitionSchema().isEmpty()
