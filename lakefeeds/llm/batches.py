@@ -85,9 +85,9 @@ def added_up(df: DataFrame, size: int,
              kind: type = np.float64) -> np.ndarray:
     """Sum over all tasks of the float vector that ``fold`` makes of a task's batches.
 
-    The tasks' vectors are added in a tree, so the submitting process receives a
-    few of them however many tasks there are. They travel as floats of the given
-    ``kind``. An empty table gives zeros.
+    Each task cuts its vector into as many pieces as there are tasks, and equal pieces
+    meet to be added, so the submitting process receives one vector however many tasks
+    there are. They travel as floats of the given ``kind``. An empty table gives zeros.
     """
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = fold(small(parts, 4 * AT_ONCE))
@@ -95,10 +95,17 @@ def added_up(df: DataFrame, size: int,
                                                               pa.binary())})
 
     totals = df.mapInArrow(run, "total binary").rdd
-    # At most about eight vectors meet at once, also in the submitting process.
-    depth = max(2, math.ceil(math.log(max(totals.getNumPartitions(), 1), 8)))
-    return np.zeros(size) + totals.treeAggregate(
-        0.0, lambda total, row: total + np.frombuffer(row.total, kind), np.add, depth)
+    step = max(1 << 10, math.ceil(size / max(totals.getNumPartitions(), 1)))
+
+    def cut(row):
+        total = np.frombuffer(row.total, kind)
+        return [(at // step, total[at:at + step]) for at in range(0, len(total), step)]
+
+    pieces = totals.flatMap(cut).reduceByKey(np.add)
+    total = np.zeros(size)
+    for piece, part in pieces.collect():
+        total[piece * step:(piece + 1) * step] = part
+    return total
 
 
 def summed(df: DataFrame, size: int, build: Callable[[], Callable]) -> np.ndarray:

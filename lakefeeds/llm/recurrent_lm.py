@@ -400,7 +400,8 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
         total = added_up(own, 1 + len(net.weights), learn, np.float32)
         common.destroy()
         if total[0]:
-            net = Network(total[1:] / total[0], len(words.counts))
+            total /= total[0]
+            net = Network(total[1:], len(words.counts))
         low += share
     return net
 
