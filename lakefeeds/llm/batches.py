@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame
 
 # Bytes of a batch that a function gets at once; a longer row comes alone.
 AT_ONCE = 4 << 20
+# Bytes of a vector that travel as one row.
+PIECE_BYTES = 1 << 18
 
 
 def small(parts: Iterator[pa.RecordBatch], size: int = AT_ONCE) -> Iterator[pa.RecordBatch]:
@@ -85,26 +86,31 @@ def added_up(df: DataFrame, size: int,
              kind: type = np.float64) -> np.ndarray:
     """Sum over all tasks of the float vector that ``fold`` makes of a task's batches.
 
-    Each task cuts its vector into as many pieces as there are tasks, and equal pieces
-    meet to be added, so the submitting process receives one vector however many tasks
-    there are. They travel as floats of the given ``kind``. An empty table gives zeros.
+    Each task cuts its vector into small pieces, and equal pieces meet to be added, so the
+    submitting process receives one vector however many tasks there are, and no process
+    holds a vector's copies. They travel as floats of the given ``kind``. An empty table
+    gives zeros.
     """
+    step = PIECE_BYTES // np.dtype(kind).itemsize
+
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = fold(small(parts, 4 * AT_ONCE))
-        yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(kind).tobytes()],
-                                                              pa.binary())})
-
-    totals = df.mapInArrow(run, "total binary").rdd
-    step = max(1 << 10, math.ceil(size / max(totals.getNumPartitions(), 1)))
-
-    def cut(row):
-        total = np.frombuffer(row.total, kind)
-        return [(at // step, total[at:at + step]) for at in range(0, len(total), step)]
-
-    pieces = totals.flatMap(cut).reduceByKey(np.add)
+        for at in range(0, len(total), step):
+            piece = total[at:at + step].astype(kind).tobytes()
+            yield pa.RecordBatch.from_pydict({"at": pa.array([at], pa.int64()),
+                                              "piece": pa.array([piece], pa.binary())})
+
+    def add(rows):
+        totals = {}
+        for at, piece in rows:
+            part = np.frombuffer(piece, kind)
+            totals[at] = totals[at] + part if at in totals else part
+        return totals.items()
+
+    pieces = df.mapInArrow(run, "at bigint, piece binary").repartition("at")
     total = np.zeros(size)
-    for piece, part in pieces.collect():
-        total[piece * step:(piece + 1) * step] = part
+    for at, part in pieces.rdd.mapPartitions(add).collect():
+        total[at:at + len(part)] += part
     return total
 
 

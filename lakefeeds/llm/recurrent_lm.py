@@ -40,6 +40,8 @@ OUTPUTS = 1 << 16
 LANES, WINDOW, LANE_TOKENS = 1024, 16, 2048
 # Tokens whose classes are predicted at once: their scores then fit a processor's cache.
 PIECE = 1024
+# Weights moved at once.
+BLOCK = 1 << 14
 # Tokens laid out in memory at once; a longer document is laid out alone.
 LAID_OUT = 1 << 22
 # Share of the training documents (of 15) and learning rate of each round.
@@ -81,7 +83,7 @@ class Vocabulary:
 
     def numbers(self, text: list[bytes]) -> np.ndarray:
         """Outputs of the words of a text."""
-        return np.fromiter(map(self.ids.get, text, repeat(self.rare)), np.int32, len(text))
+        return np.fromiter(map(self.ids.get, text, repeat(self.rare)), np.uint16, len(text))
 
 
 def count_words(documents: DataFrame, training: Column) -> DataFrame:
@@ -121,10 +123,10 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 class Network:
-    """Weights as one vector with a named view of each part."""
+    """Weights as one vector with a named view of each part; single floats are not copied."""
 
     def __init__(self, weights: np.ndarray, outputs: int):
-        self.weights, self.outputs = weights.astype(np.float32), outputs
+        self.weights, self.outputs = weights.astype(np.float32, copy=False), outputs
         self.starts = class_starts(outputs)
         h, classes = HIDDEN, len(self.starts)
         at = 0
@@ -302,10 +304,15 @@ class Pace:
         self.step(*(n.weights[begin:] for n in nets), rest * scale, rate)
 
     def step(self, weights, mean, spread, slope, rate) -> None:
-        mean += 0.1 * (slope - mean)
-        spread += 0.01 * (slope * slope - spread)
-        weights -= rate * (mean / (1 - 0.9**self.steps)) / (
-            np.sqrt(spread / (1 - 0.99**self.steps)) + 1e-5)
+        """Update the averages and the weights, a block at a time to need little memory."""
+        rows = max(1, BLOCK * len(weights) // max(weights.size, 1))
+        vectors = weights, mean, spread, slope
+        for at in range(0, len(slope), rows):
+            weights, mean, spread, slope = (v[at:at + rows] for v in vectors)
+            mean += 0.1 * (slope - mean)
+            spread += 0.01 * (slope * slope - spread)
+            weights -= rate * (mean / (1 - 0.9**self.steps)) / (
+                np.sqrt(spread / (1 - 0.99**self.steps)) + 1e-5)
 
 
 def lane_count(sizes: list[int]) -> int:
@@ -330,30 +337,31 @@ def windows(documents: list[np.ndarray], end: int) -> Iterator[tuple]:
     """Windows of (inputs, starts, targets, valid, document) over documents laid in lanes.
 
     Lanes that have ended are left out. Where few are left, a window has more steps, as its
-    cost hardly depends on its width.
+    cost hardly depends on its width. Lanes are kept one after the other, so memory grows
+    with the tokens and not with the longest document times the lanes.
     """
-    sizes = [len(d) for d in documents]
-    lane, first = lay_out(sizes)
-    length = int(max(f + n for f, n in zip(first, sizes, strict=True)))
-    shape = (length, lane_count(sizes))
-    targets = np.full(shape, end, np.int32)
-    owner = np.full(shape, -1, np.int32)
-    starts = np.zeros(shape, bool)
-    for i, ids in enumerate(documents):
-        place = slice(first[i], first[i] + sizes[i])
-        targets[place, lane[i]] = ids
-        owner[place, lane[i]] = i
-        starts[first[i], lane[i]] = True
-    inputs = np.vstack([np.full((1, shape[1]), end, np.int32), targets[:-1]])
-    widths = (owner >= 0).sum(1)
+    sizes = np.array([len(d) for d in documents])
+    lane, first = lay_out(sizes.tolist())
+    order = np.lexsort((first, lane))
+    # An end comes before each document: the first, or that of the document before.
+    words = np.concatenate([[end], *[documents[i] for i in order]], dtype=documents[0].dtype,
+                           casting="unsafe")
+    owners = np.repeat(np.array([-1, *order], np.int32), [1, *sizes[order]])
+    lengths = np.bincount(lane, sizes).astype(int)
+    begins = np.cumsum(lengths) - lengths
     t = 0
-    while t < length:
-        steps = WINDOW * -(-shape[1] // widths[t])
+    while t < lengths[0]:
+        width = int(np.searchsorted(-lengths, -t))
+        steps = WINDOW * -(-len(lengths) // width)
         # A window ends where half of its lanes have.
-        half = int(np.searchsorted(-widths, -widths[t] / 2, "right"))
-        end_at = min(t + steps, max(half, t + WINDOW))
-        w = slice(t, end_at), slice(int(widths[t]))
-        yield inputs[w], starts[w], targets[w], owner[w] >= 0, owner[w]
+        half = int(lengths[(width + 1) // 2 - 1])
+        end_at = min(t + steps, max(half, t + WINDOW), int(lengths[0]))
+        step = np.arange(t, end_at)[:, None]
+        valid = step < lengths[:width]
+        at = np.where(valid, begins[:width] + step, 0)
+        owner = np.where(valid, owners[at + 1], -1)
+        yield (np.where(valid, words[at], end), valid & (owners[at] != owner),
+               np.where(valid, words[at + 1], end), valid, owner)
         t = end_at
 
 
@@ -369,6 +377,22 @@ def groups(documents: list[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]
         yield begin, documents[begin:]
 
 
+def learn(net: Network, words: Vocabulary, parts: Iterator[pa.RecordBatch], rate: float) -> int:
+    """Train on rows of ``text``; returns their number of tokens."""
+    pace, seen = Pace(net), 0
+    for ids in ([words.numbers(tokens_of(text)) for part in small([batch]) for text in texts_of(part)]
+                for batch in parts):
+        for _, run in groups(ids):
+            state = np.zeros((HIDDEN, len(run)), np.float32)
+            full = lane_count([len(i) for i in run]) * WINDOW
+            for inputs, starts, targets, valid, _ in windows(run, words.ids[END]):
+                *slope, state = net.slope(inputs, starts, targets, valid, state)
+                # A narrow window says less, so it moves the weights less.
+                pace.move(*slope, rate * valid.sum() / full)
+                seen += int(valid.sum())
+    return seen
+
+
 def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
     """Learn from rows of ``text``; ``part`` (0..14) deals them out to the rounds.
 
@@ -380,24 +404,16 @@ def train(documents: DataFrame, words: Vocabulary, part: Column) -> Network:
     for share, rate in ROUNDS:
         common = documents.sparkSession.sparkContext.broadcast(net.weights)
 
-        def learn(parts, common=common, rate=rate):
-            net, seen = Network(common.value, len(words.counts)), 0
-            pace = Pace(net)
-            for batch in parts:
-                ids = [words.numbers(tokens_of(text)) for text in texts_of(batch)]
-                for _, run in groups(ids):
-                    state = np.zeros((HIDDEN, len(run)), np.float32)
-                    full = lane_count([len(i) for i in run]) * WINDOW
-                    for inputs, starts, targets, valid, _ in windows(run, words.ids[END]):
-                        *slope, state = net.slope(inputs, starts, targets, valid, state)
-                        # A narrow window says less, so it moves the weights less.
-                        pace.move(*slope, rate * valid.sum() / full)
-                        seen += int(valid.sum())
-            return np.concatenate([[seen], net.weights.astype(np.float64) * seen])
+        def weighted(parts, common=common, rate=rate):
+            """Tokens learnt from, then the weights times that number, in the weights' own memory."""
+            total = np.concatenate([np.zeros(1, np.float32), common.value])
+            total[0] = learn(Network(total[1:], len(words.counts)), words, parts, rate)
+            total[1:] *= total[0]
+            return total
 
         own = (documents.where(part.between(low, low + share - 1)).select("text")
                .coalesce(max(1, math.ceil(most * share / ROUNDS[-1][0]))))
-        total = added_up(own, 1 + len(net.weights), learn, np.float32)
+        total = added_up(own, 1 + len(net.weights), weighted, np.float32)
         common.destroy()
         if total[0]:
             total /= total[0]
@@ -432,21 +448,22 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
             if w not in words.ids}
     listed = [*words.ids, *more]
     places = {word: i for i, word in enumerate(listed)}
-    outputs = np.array([*words.ids.values(), *[words.rare] * (len(more) + 1)], np.int32)
+    outputs = np.array([*words.ids.values(), *[words.rare] * (len(more) + 1)], np.uint16)
     times = np.array([*words.counts[outputs[:len(words.ids)]], *more.values(), 0])
     base = np.log10((times + SMOOTH) / everything)
     own = np.log10((times + SMOOTH) / rare_total)
     own[:len(words.ids)] = 0
     base[-1] = own[-1] = 0
 
+    end, size = words.ids[END], len(words.counts)
     schema = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
               "base double, score double, word binary, times bigint")
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, row = Network(weights, len(words.counts)), TaskContext.get().partitionId() << 33
+        net, row = Network(weights, size), TaskContext.get().partitionId() << 33
         for batch in small(parts, 4 * AT_ONCE):
             ids, rare, sums = [], [], []
-            for text in map(tokens_of, texts_of(batch)):
+            for text in (tokens_of(t) for part in small([batch]) for t in texts_of(part)):
                 place = np.fromiter(map(places.get, text, repeat(-1)), np.int32, len(text))
                 other = np.flatnonzero(place < 0)
                 ids.append(outputs[place])
@@ -457,7 +474,7 @@ def score_documents(documents: DataFrame, held_out: Column, part: Column) -> Dat
             found = np.zeros(len(ids))
             for begin, run in groups(ids):
                 state = np.zeros((HIDDEN, len(run)), np.float32)
-                for inputs, starts, targets, valid, owner in windows(run, words.ids[END]):
+                for inputs, starts, targets, valid, owner in windows(run, end):
                     states, _ = net.read(inputs, starts, state)
                     state = states[-1]
                     chances = net.predict(states, targets)
